@@ -8,13 +8,26 @@ lazy DataFrame; jobs that write a table return the table as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from folioscope.operators import activity as act
+from folioscope.operators import daily
 from folioscope.operators import features as feat
+from folioscope.operators import lifecycle as life
+from folioscope.operators import market_analytics as ma
+from folioscope.operators import profiling as prof
+from folioscope.operators import timeseries as ts
+from folioscope.operators import validation as val
+from folioscope.plans import build
 from folioscope.plans import feature_matrix as fm
-from folioscope.session import bounded_broadcast
+from folioscope.plans import market_ingest as mi
+from folioscope.plans import upsert as up
+from folioscope.session import bounded_broadcast, work_path
 from folioscope.sources import labels as lab
 from folioscope.sources import market as mkt
+from folioscope.sources import quotes
 from folioscope.sources import snapshots as snap
+from folioscope.sources.tables import read_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -72,3 +85,286 @@ def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return fm.feature_matrix(
         prepared_daily(spark, base_dir), prepared_labels(spark, base_dir), prepared_market(spark, base_dir)
     )
+
+
+# ---------------------------------------------------------------- data quality
+
+def _raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return read_table(spark, base_dir, name)
+
+
+def rule_violation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return val.rule_violation_report(
+        _raw(spark, base_dir, "portfolio_snapshots"), _raw(spark, base_dir, "user_states"),
+        _raw(spark, base_dir, "market_data"),
+    )
+
+
+def schema_coercion_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return val.schema_coercion_report(
+        _raw(spark, base_dir, "portfolio_snapshots"), _raw(spark, base_dir, "user_states"),
+        _raw(spark, base_dir, "market_data"),
+    )
+
+
+def date_gap_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return val.date_gap_check(_raw(spark, base_dir, "portfolio_snapshots"), _raw(spark, base_dir, "market_data"))
+
+
+def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return val.duplicate_key_report(
+        _raw(spark, base_dir, "portfolio_snapshots"), _raw(spark, base_dir, "user_states"),
+        _raw(spark, base_dir, "market_data"),
+    )
+
+
+def snapshot_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snap.quarantine_snapshots(snap.read_raw_snapshots(spark, base_dir))
+
+
+def quarantine_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return val.quarantine_daily_summary(snapshot_quarantine(spark, base_dir))
+
+
+def late_snapshot_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return val.late_snapshot_report(snap.read_raw_snapshots(spark, base_dir))
+
+
+def label_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return val.label_coverage_gaps(prepared_daily(spark, base_dir), prepared_labels(spark, base_dir))
+
+
+def snapshot_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return val.snapshot_completeness(prepared_daily(spark, base_dir))
+
+
+def approx_distinct_users_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return act.approx_distinct_users_by_month(snap.read_raw_snapshots(spark, base_dir))
+
+
+# ---------------------------------------------------------------- market
+
+def _landed(spark: SparkSession, base_dir: str):
+    main = _raw(spark, base_dir, "quote_batch_main")
+    retry = _raw(spark, base_dir, "quote_batch_retry")
+    basket = _raw(spark, base_dir, "ticker_basket")
+    return main, retry, basket
+
+
+def ingested_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    main, retry, basket = _landed(spark, base_dir)
+    bars, _ = quotes.ingest_bars(main, retry, basket)
+    return bars
+
+
+def ingest_market_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reshape, merge, clean, validate and write the market table; return it as written."""
+    main, retry, basket = _landed(spark, base_dir)
+    out = work_path(spark, base_dir, "market_data")
+    return mi.ingest_market_bars(main, retry, basket, out)
+
+
+def missing_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
+    main, retry, basket = _landed(spark, base_dir)
+    bars, status = quotes.ingest_bars(main, retry, basket)
+    return quotes.missing_tickers(bars, status, basket)
+
+
+def ticker_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quotes.ticker_coverage(ingested_bars(spark, base_dir))
+
+
+def ticker_daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ts.ticker_daily_returns(prepared_market(spark, base_dir))
+
+
+def benchmark_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ts.benchmark_returns(prepared_market(spark, base_dir))
+
+
+def benchmark_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ts.benchmark_moments(ts.benchmark_returns(prepared_market(spark, base_dir))).select(
+        "date", "bench_mean", "bench_var"
+    )
+
+
+def ticker_rolling_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ma.ticker_rolling_volatility(ticker_daily_returns(spark, base_dir))
+
+
+def ticker_beta_to_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ma.ticker_beta_to_benchmark(ticker_daily_returns(spark, base_dir), benchmark(spark, base_dir))
+
+
+def asset_class_monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ma.asset_class_monthly_returns(prepared_market(spark, base_dir), _raw(spark, base_dir, "ticker_basket"))
+
+
+def ticker_return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ma.ticker_return_correlation(ticker_daily_returns(spark, base_dir))
+
+
+# ---------------------------------------------------------------- daily series
+
+def daily_hhi(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily.daily_hhi(prepared_daily(spark, base_dir))
+
+
+def calendar_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily.calendar_returns(prepared_daily(spark, base_dir))
+
+
+def deposit_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily.deposit_events(prepared_daily(spark, base_dir))
+
+
+def trading_day_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily.trading_day_returns(prepared_daily(spark, base_dir), benchmark(spark, base_dir))
+
+
+def daily_risk_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily.daily_risk_series(prepared_daily(spark, base_dir), benchmark(spark, base_dir))
+
+
+def daily_panel_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily.daily_panel_fill(prepared_daily(spark, base_dir))
+
+
+def sample_users(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
+    """Every prepared row of the ``n`` smallest user ids (whole users, never part)."""
+    rows = prepared_daily(spark, base_dir)
+    first = rows.select("user_id").distinct().orderBy("user_id").limit(n)
+    return rows.join(F.broadcast(first), "user_id", "left_semi")
+
+
+# ---------------------------------------------------------------- matrix profiles
+
+def matrix_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.matrix_shape(feature_matrix(spark, base_dir))
+
+
+def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.null_profile(feature_matrix(spark, base_dir))
+
+
+def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.feature_summary(feature_matrix(spark, base_dir))
+
+
+def ordered_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.ordered_preview(feature_matrix(spark, base_dir))
+
+
+def monthly_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.monthly_feature_drift(feature_matrix(spark, base_dir))
+
+
+def archetype_feature_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.archetype_feature_means(feature_matrix(spark, base_dir))
+
+
+def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.approx_feature_quantiles(feature_matrix(spark, base_dir))
+
+
+# ---------------------------------------------------------------- lifecycle and activity
+
+def archetype_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.archetype_prevalence(prepared_labels(spark, base_dir))
+
+
+def transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.transition_matrix(prepared_labels(spark, base_dir))
+
+
+def archetype_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.archetype_dwell_times(prepared_labels(spark, base_dir))
+
+
+def churn_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.churn_survival_curve(prepared_labels(spark, base_dir))
+
+
+def archetype_mix_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.archetype_mix_forecast(prepared_labels(spark, base_dir))
+
+
+def archetype_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.archetype_profile(prepared_daily(spark, base_dir), prepared_labels(spark, base_dir))
+
+
+def cohort_aum_decay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.cohort_aum_decay(prepared_daily(spark, base_dir), prepared_labels(spark, base_dir))
+
+
+def approx_aum_percentiles_by_archetype(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.approx_aum_percentiles_by_archetype(prepared_daily(spark, base_dir), prepared_labels(spark, base_dir))
+
+
+def top_traders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return act.top_traders(prepared_daily(spark, base_dir))
+
+
+def monthly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return act.monthly_active_users(prepared_daily(spark, base_dir), prepared_labels(spark, base_dir))
+
+
+def account_lifespans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return act.account_lifespans(prepared_daily(spark, base_dir))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return act.cohort_retention(prepared_daily(spark, base_dir))
+
+
+def monthly_benchmark_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return act.monthly_benchmark_comparison(
+        portfolio_features(spark, base_dir), mkt.benchmark_bars(prepared_market(spark, base_dir))
+    )
+
+
+# ---------------------------------------------------------------- matrix builds
+
+# Load cutoff separating the stored matrix from late and restated rows.
+DEFAULT_CUTOFF = "2023-12-01 00:00:00"
+
+
+def build_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate inputs, write prepared and quarantined rows, write and check the matrix."""
+    report = build.build_feature_matrix(
+        spark,
+        snap.read_raw_snapshots(spark, base_dir),
+        lab.read_raw_labels(spark, base_dir),
+        mkt.read_raw_market(spark, base_dir),
+        work_dir=work_path(spark, base_dir, "build"),
+        matrix_path=work_path(spark, base_dir, "feature_matrix"),
+    )
+    return report.matrix
+
+
+def check_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Output checks of the matrix as written by :func:`build_feature_matrix`."""
+    return fm.check_feature_matrix(build_feature_matrix(spark, base_dir))
+
+
+def feature_matrix_changes(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return up.feature_matrix_changes(
+        snap.read_raw_snapshots(spark, base_dir), lab.read_raw_labels(spark, base_dir),
+        mkt.read_raw_market(spark, base_dir), cutoff,
+    )
+
+
+def feature_matrix_upsert(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Store the matrix of rows loaded by ``cutoff``, then merge in everything loaded later."""
+    raw = snap.read_raw_snapshots(spark, base_dir)
+    raw_labels = lab.read_raw_labels(spark, base_dir)
+    raw_market = mkt.read_raw_market(spark, base_dir)
+    stored_path = work_path(spark, base_dir, "upsert", "feature_matrix")
+    fm.write_matrix(
+        fm.feature_matrix(snap.prepare_snapshots(up.loaded_by(raw, cutoff)), lab.prepare_labels(raw_labels),
+                          mkt.prepare_market(raw_market)),
+        stored_path,
+    )
+    return up.upsert_feature_matrix(
+        spark, stored_path, work_path(spark, base_dir, "upsert", "staging"), raw, raw_labels, raw_market, cutoff
+    )

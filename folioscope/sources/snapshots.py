@@ -92,17 +92,18 @@ def load_portfolio_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare_snapshots(read_raw_snapshots(spark, base_dir))
 
 
-def quarantine_snapshots(raw: DataFrame) -> DataFrame:
+def quarantine_snapshots(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Every distinct stored row the loader does not use, with its reason.
 
     Reasons, the first that applies: ``superseded`` (a later ``loaded_at``
     exists for the user-day), ``conflict`` (a differing row shares the latest
     ``loaded_at``), then the contract reasons of the chosen row.  ``copies``
     says how many times the row is stored.  Repeats of a kept row are not
-    listed.
+    listed.  ``versions`` may pass an already written result of
+    :func:`snapshot_versions` to avoid resolving the versions twice.
     """
     distinct_rows = raw.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    versions = snapshot_versions(raw).select(
+    versions = (versions if versions is not None else snapshot_versions(raw)).select(
         "user_id", "date", F.col("loaded_at").alias("latest_loaded_at"), "conflict"
     )
     joined = distinct_rows.join(versions, ["user_id", "date"], "left")
