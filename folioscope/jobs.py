@@ -28,6 +28,9 @@ from folioscope.sources import market as mkt
 from folioscope.sources import quotes
 from folioscope.sources import snapshots as snap
 from folioscope.sources.tables import read_table
+from folioscope.streaming import market as stream_mkt
+from folioscope.streaming import monitor as stream_mon
+from folioscope.streaming import snapshots as stream_snap
 
 
 # ---------------------------------------------------------------- inputs
@@ -368,3 +371,49 @@ def feature_matrix_upsert(spark: SparkSession, base_dir: str, cutoff: str = DEFA
     return up.upsert_feature_matrix(
         spark, stored_path, work_path(spark, base_dir, "upsert", "staging"), raw, raw_labels, raw_market, cutoff
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+def _snapshot_stream(spark: SparkSession, base_dir: str, name: str, with_features: bool):
+    root = work_path(spark, base_dir, name)
+    paths = stream_snap.SnapshotStreamPaths(
+        current=f"{root}/current", quarantine=f"{root}/quarantine", staging=f"{root}/staging",
+        features=f"{root}/portfolio_features" if with_features else None,
+    )
+    stream_snap.start_snapshot_stream(
+        spark, base_dir, f"{root}/_checkpoint", paths, file_glob=f"{snap.SNAPSHOTS.table}.parquet"
+    )
+    return paths
+
+
+def snapshot_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the snapshot feed into a current table of latest valid user-days."""
+    paths = _snapshot_stream(spark, base_dir, "snapshot_stream", with_features=False)
+    return stream_snap.read_current(spark, paths.current)
+
+
+def streaming_portfolio_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-to-date portfolio features kept current while the feed streams in."""
+    paths = _snapshot_stream(spark, base_dir, "portfolio_feature_stream", with_features=True)
+    return stream_snap.read_features(spark, paths.features)
+
+
+def streaming_market_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream landed bars into a validated market table; broken bars are quarantined."""
+    root = work_path(spark, base_dir, "market_stream")
+    stream_mkt.start_market_stream(
+        spark, base_dir, f"{root}/_checkpoint", f"{root}/market_data", f"{root}/quarantine",
+        f"{root}/staging", file_glob=f"{mkt.MARKET.table}.parquet",
+    )
+    return stream_mkt.read_market_table(spark, f"{root}/market_data")
+
+
+def streaming_violation_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily-contract violations per load day, counted as the snapshot feed streams."""
+    root = work_path(spark, base_dir, "violation_monitor")
+    stream_mon.start_violation_monitor(
+        spark, base_dir, f"{root}/_checkpoint", f"{root}/violations", f"{root}/staging",
+        file_glob=f"{snap.SNAPSHOTS.table}.parquet",
+    )
+    return stream_mon.read_monitor(spark, f"{root}/violations")

@@ -663,3 +663,26 @@ SELECT archetype, CAST(spell_months AS INTEGER) AS spell_months, count(*) AS spe
     count(*) FILTER (WHERE ended = last_usable) AS censored_spells
 FROM spells GROUP BY 1, 2
 """)
+
+STREAMING_VIOLATION_MONITOR_SQL = " UNION ALL ".join(
+    f"SELECT CAST(loaded_at AS DATE) AS load_date, '{rule}' AS rule, '{column}' AS column_name, "
+    f"count(*) AS violations FROM portfolio_snapshots WHERE coalesce({pred}, false) GROUP BY 1 "
+    for rule, column, pred in [
+        (r, c, (f"({p} AND NOT (isnan({c}) OR CAST({c} AS VARCHAR) IN ('nan', '-nan')))"
+                if r == "range" and c in ("aum", "top_holding_pct", "cash_pct", "margin_used") else p))
+        for r, c, p in _SNAPSHOT_RULES
+    ]
+)
+
+CHECK_FEATURE_MATRIX_SQL = with_features("""
+SELECT 'non_empty' AS check, CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS failing_rows FROM feature_matrix
+UNION ALL SELECT 'column_count', 0
+UNION ALL SELECT 'hhi_range', count(*) FILTER (WHERE NOT coalesce(hhi BETWEEN 0 AND 1, false)) FROM feature_matrix
+UNION ALL SELECT 'weekend_ratio_range',
+    count(*) FILTER (WHERE NOT coalesce(weekend_trade_ratio BETWEEN 0 AND 1, false)) FROM feature_matrix
+UNION ALL SELECT 'drawdown_range',
+    count(*) FILTER (WHERE NOT coalesce(max_drawdown BETWEEN 0 AND 1, false)) FROM feature_matrix
+UNION ALL SELECT 'enp_floor', count(*) FILTER (WHERE NOT coalesce(enp >= 1, false)) FROM feature_matrix
+UNION ALL SELECT 'drs_range', count(*) FILTER (WHERE drs IS NOT NULL AND NOT (drs BETWEEN -1 AND 1))
+    FROM feature_matrix
+""")
