@@ -79,15 +79,18 @@ def calendar_history(daily: DataFrame) -> DataFrame:
     """
     wu = _by_user()
     before = wu.rowsBetween(Window.unboundedPreceding, -1)
-    prev_aum = F.lag("aum").over(wu)
-    step1 = daily.select(
+    step0 = daily.select(
         *[c for c in daily.columns],
         month_start("date").alias("month"),
-        simple_return(F.col("aum"), prev_aum).alias("daily_return"),
-        rise_from_zero(F.col("aum"), prev_aum).alias("jump"),
+        F.lag("aum").over(wu).alias("_prev_aum"),
         F.lead("num_trades_today").over(wu).alias("next_day_trades"),
         F.row_number().over(wu).cast("long").alias("row_number"),
     )
+    prev_aum = F.col("_prev_aum")
+    step1 = step0.withColumns({
+        "daily_return": simple_return(F.col("aum"), prev_aum),
+        "jump": rise_from_zero(F.col("aum"), prev_aum),
+    }).drop("_prev_aum")
     deposit = F.coalesce(F.col("daily_return") > DEPOSIT_THRESHOLD, F.lit(False)) | F.col("jump")
     step2 = step1.withColumns({
         "deposit": deposit,
@@ -114,6 +117,26 @@ def with_deposit_regularity(history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- trading rows
 
+def _earlier(running: str, by_index, back: int) -> Column:
+    """A running total as it stood ``back`` trading rows earlier; 0 before the first.
+
+    The range frame holds exactly the rows whose trading index is ``back``
+    less: that trading row and the calendar-only rows after it, which all
+    carry the same running total.
+    """
+    return F.coalesce(F.max(running).over(by_index.rangeBetween(-back, -back)), F.lit(0))
+
+
+def _trailing(running: str, by_index, window: int) -> Column:
+    """Total over the current and ``window - 1`` preceding trading rows.
+
+    A difference of running totals, so it costs one pass over the rows rather
+    than one pass per frame.  Counts are exact; sums carry only the rounding
+    of the running total.
+    """
+    return F.col(running) - _earlier(running, by_index, window)
+
+
 def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
     """Adds the benchmark and the trading-row returns and rolling ratios.
 
@@ -126,20 +149,24 @@ def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
 
     Rolling frames count trading rows: ``trading_index`` numbers them, and a
     range frame over it holds exactly the current and preceding trading rows
-    (calendar-only rows carry no values, so they add nothing).
+    (calendar-only rows carry no values, so they add nothing).  Counts and
+    means come from running totals; only the two volatilities slide.
     """
     wu = _by_user()
     before = wu.rowsBetween(Window.unboundedPreceding, -1)
     upto = wu.rowsBetween(Window.unboundedPreceding, 0)
     trading = F.col("benchmark_return").isNotNull()
     joined = history.join(bench, "date", "left").withColumn("is_trading", trading)
-    prev_trading_aum = F.last(F.when(F.col("is_trading"), F.col("aum")), ignorenulls=True).over(before)
-    step1 = joined.select(
+    step0 = joined.select(
         "*",
-        F.when(F.col("is_trading"), simple_return(F.col("aum"), prev_trading_aum)).alias("trading_return"),
-        (F.col("is_trading") & rise_from_zero(F.col("aum"), prev_trading_aum)).alias("from_zero"),
+        F.last(F.when(F.col("is_trading"), F.col("aum")), ignorenulls=True).over(before).alias("_prev_trading_aum"),
         F.sum(F.col("is_trading").cast("long")).over(upto).alias("trading_index"),
     )
+    prev_trading_aum = F.col("_prev_trading_aum")
+    step1 = step0.withColumns({
+        "trading_return": F.when(F.col("is_trading"), simple_return(F.col("aum"), prev_trading_aum)),
+        "from_zero": F.col("is_trading") & rise_from_zero(F.col("aum"), prev_trading_aum),
+    }).drop("_prev_trading_aum")
     tr = F.col("trading_return")
     step2 = step1.withColumns({
         "excess_return": tr - RISK_FREE_ANNUAL / PERIODS_PER_YEAR,
@@ -148,32 +175,53 @@ def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
         "product": tr * F.col("benchmark_return"),
     })
     by_index = Window.partitionBy("user_id").orderBy("trading_index")
-    f90 = by_index.rangeBetween(1 - SHARPE_WINDOW, 0)
-    f60 = by_index.rangeBetween(1 - BETA_WINDOW, 0)
+    running = by_index.rangeBetween(Window.unboundedPreceding, 0)
     ex, dn, pr = F.col("excess_return"), F.col("downside"), F.col("product")
-    n_ex, n_tr, n_dn = F.count(ex).over(f90), F.count(tr).over(f90), F.count(dn).over(f90)
+    step3 = step2.withColumns({
+        "_n_tr": F.count(tr).over(running),
+        "_n_dn": F.count(dn).over(running),
+        "_s_ex": F.coalesce(F.sum(ex).over(running), F.lit(0.0)),
+        "_s_tr": F.coalesce(F.sum(tr).over(running), F.lit(0.0)),
+        "_s_pr": F.coalesce(F.sum(pr).over(running), F.lit(0.0)),
+    })
+    # Volatilities use exact sliding frames: a difference of running sums of
+    # squares would lose precision near the denominator floor.  Each window
+    # result is a column of its own, so that it is evaluated once.
+    f90 = by_index.rangeBetween(1 - SHARPE_WINDOW, 0)
+    step4 = step3.withColumns({
+        "_n90": _trailing("_n_tr", by_index, SHARPE_WINDOW),
+        "_n_dn90": _trailing("_n_dn", by_index, SHARPE_WINDOW),
+        "_n60": _trailing("_n_tr", by_index, BETA_WINDOW),
+        "_sum_ex90": _trailing("_s_ex", by_index, SHARPE_WINDOW),
+        "_sum_tr60": _trailing("_s_tr", by_index, BETA_WINDOW),
+        "_sum_pr60": _trailing("_s_pr", by_index, BETA_WINDOW),
+        "_sd_tr90": F.stddev_samp(tr).over(f90),
+        "_sd_dn90": F.stddev_samp(dn).over(f90),
+    })
+    n90, n_dn, n60 = F.col("_n90"), F.col("_n_dn90"), F.col("_n60")
+    mean_ex = F.col("_sum_ex90") / n90
     sharpe = enforce_min_count(
-        math.sqrt(PERIODS_PER_YEAR) * F.avg(ex).over(f90)
-        / floor_at(F.stddev_samp(tr).over(f90), DENOMINATOR_FLOOR),
-        n_ex, n_tr, minimum=SHARPE_MIN_PERIODS,
+        math.sqrt(PERIODS_PER_YEAR) * mean_ex / floor_at(F.col("_sd_tr90"), DENOMINATOR_FLOOR),
+        n90, minimum=SHARPE_MIN_PERIODS,
     )
     sortino = enforce_min_count(
-        math.sqrt(PERIODS_PER_YEAR) * F.avg(ex).over(f90)
-        / floor_at(F.stddev_samp(dn).over(f90), DENOMINATOR_FLOOR),
-        n_ex, n_dn, minimum=SHARPE_MIN_PERIODS,
+        math.sqrt(PERIODS_PER_YEAR) * mean_ex / floor_at(F.col("_sd_dn90"), DENOMINATOR_FLOOR),
+        n90, n_dn, minimum=SHARPE_MIN_PERIODS,
     )
-    mean_p = enforce_min_count(F.avg(pr).over(f60), F.count(pr).over(f60), minimum=BETA_MIN_PERIODS)
-    mean_r = enforce_min_count(F.avg(tr).over(f60), F.count(tr).over(f60), minimum=BETA_MIN_PERIODS)
+    mean_p = enforce_min_count(F.col("_sum_pr60") / n60, n60, minimum=BETA_MIN_PERIODS)
+    mean_r = enforce_min_count(F.col("_sum_tr60") / n60, n60, minimum=BETA_MIN_PERIODS)
     beta = clip(
         (mean_p - mean_r * F.col("bench_mean")) / floor_at(F.col("bench_var"), DENOMINATOR_FLOOR),
         -5.0, 5.0,
     )
     on_trading = F.col("is_trading")
-    return step2.withColumns({
+    helpers = ["_n_tr", "_n_dn", "_s_ex", "_s_tr", "_s_pr", "_n90", "_n_dn90", "_n60", "_sum_ex90",
+               "_sum_tr60", "_sum_pr60", "_sd_tr90", "_sd_dn90"]
+    return step4.withColumns({
         "sharpe_ratio": F.when(on_trading, sharpe),
         "sortino_ratio": F.when(on_trading, sortino),
         "portfolio_beta": F.when(on_trading, beta),
-    })
+    }).drop(*helpers)
 
 
 # ---------------------------------------------------------------- monthly aggregates
