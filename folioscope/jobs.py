@@ -242,6 +242,15 @@ def sample_users(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
 
 # ---------------------------------------------------------------- matrix profiles
 
+def checkpointed_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled matrix computed once and written to the checkpoint folder.
+
+    A profile that reads the matrix more than once uses it, so the whole
+    feature plan is not recomputed for each read.
+    """
+    return feature_matrix(spark, base_dir).checkpoint(eager=True)
+
+
 def matrix_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.matrix_shape(feature_matrix(spark, base_dir))
 
@@ -251,7 +260,7 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prof.feature_summary(feature_matrix(spark, base_dir))
+    return prof.feature_summary(checkpointed_matrix(spark, base_dir))
 
 
 def ordered_preview(spark: SparkSession, base_dir: str) -> DataFrame:

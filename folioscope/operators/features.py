@@ -4,7 +4,7 @@ The three groups are written as column expressions over one daily frame so
 that the labelled feature matrix is a single plan:
 
     prepared rows -> broadcast benchmark -> shuffle by user_id -> windows
-    (calendar history, then trading-row frames) -> one monthly aggregate
+    (trading-row frames, then calendar history) -> one monthly aggregate
 
 Partitioning by ``user_id`` satisfies both the windows and the
 ``(user_id, month)`` aggregate, so the whole feature computation costs one
@@ -349,9 +349,11 @@ def monthly_features(daily: DataFrame, bench: DataFrame) -> DataFrame:
     Risk columns are NULL on user-months without a trading row, exactly as a
     full join of the three groups would leave them.
     """
-    hist = with_deposit_regularity(calendar_history(daily.select(*_DAILY_INPUTS)))
-    traded = trading_history(hist, bench)
+    # The trading-row windows run first, over the narrow input: their sliding
+    # frames buffer fewer columns than they would after the calendar history.
+    traded = trading_history(daily.select(*_DAILY_INPUTS), bench)
+    hist = with_deposit_regularity(calendar_history(traded))
     aggs = portfolio_aggs() + behavior_aggs() + risk_aggs()
-    return traded.groupBy(*KEY).agg(*aggs).select(
+    return hist.groupBy(*KEY).agg(*aggs).select(
         *KEY, *portfolio_projection(), *behavior_projection(), *risk_projection()
     )

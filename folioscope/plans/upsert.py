@@ -93,7 +93,8 @@ def upsert_feature_matrix(spark: SparkSession, stored_path: str, staging_path: s
     market = mkt.prepare_market(raw_market)
     users = arriving_users(raw, cutoff)
     stored = fm.read_matrix(spark, stored_path)
-    fresh = matrix_for_users(raw, labels, market, users)
+    # Read twice below (to find changed months and to stage them): computed once.
+    fresh = matrix_for_users(raw, labels, market, users).checkpoint(eager=True)
     old = stored.join(users, "user_id", "left_semi")
     months = compare_matrices(old, fresh).select("month").distinct()
     keep = stored.join(users, "user_id", "left_anti").join(months, "month", "left_semi")

@@ -34,6 +34,30 @@ def read_or_none(spark: SparkSession, path: str, schema: StructType | None = Non
         return None
 
 
+def stage_batch(batch: DataFrame, staging: str) -> DataFrame:
+    """Write a micro-batch once and read it back.
+
+    A ``foreachBatch`` DataFrame is recomputed by every action on it; the
+    upsert reads its rows several times, so it works from this written copy
+    (overwritten when the batch is replayed).
+    """
+    path = staging.rstrip("/") + "_batch"
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+
+
+def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Dynamic partition overwrite with one writer per partition (one file each)."""
+    (
+        df.repartition(*partition_by)
+        .sortWithinPartitions(*partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition_by: list[str],
            staging: str, schema: StructType) -> None:
     """Replace the rows of ``updates``' keys in the table at ``path``.
@@ -41,32 +65,35 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     ``updates`` holds the table's columns and a boolean ``_delete``; rows with
     ``_delete`` true remove their key.  ``partition_by`` columns must be
     functions of the key, so that a key never moves between partitions.
+    ``updates`` is read several times, so it should be a written table
+    (see :func:`stage_batch`).
     """
     columns = [f.name for f in schema.fields]
     touched = updates.select(*partition_by).distinct()
+    touched_parts = {tuple(r) for r in touched.collect()}
+    if not touched_parts:
+        return
     current = read_or_none(spark, path, schema)
     kept_new = updates.filter(~F.col(DELETE_FLAG)).select(*columns)
     if current is None:
-        merged = kept_new
-    else:
-        untouched_keys = current.join(touched, partition_by, "left_semi").join(
-            updates.select(*keys), keys, "left_anti"
-        )
-        merged = untouched_keys.select(*columns).unionByName(kept_new)
-    overwrite(merged, staging, partition_by)
+        _write_partitions(kept_new, path, partition_by)
+        return
+    untouched_keys = current.join(touched, partition_by, "left_semi").join(
+        updates.select(*keys), keys, "left_anti"
+    )
+    merged = untouched_keys.select(*columns).unionByName(kept_new)
+    _write_partitions(merged, staging, partition_by)
     staged = spark.read.schema(schema).parquet(staging)
-    touched_parts = {tuple(r) for r in touched.collect()}
     staged_parts = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
-    if current is not None and touched_parts - staged_parts:
+    if touched_parts - staged_parts:
         # A partition lost all its rows: rebuild the table from a staged full copy.
         full = staging.rstrip("/") + "_full"
         overwrite(current.join(touched, partition_by, "left_anti").select(*columns).unionByName(staged), full,
                   partition_by)
         overwrite(spark.read.schema(schema).parquet(full), path, partition_by)
-    elif touched_parts:
+    else:
         (
-            staged.sortWithinPartitions(*partition_by)
-            .write.mode("overwrite")
+            staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)

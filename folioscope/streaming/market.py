@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from folioscope.functions.columns import month_start
 from folioscope.sources.contracts import MARKET
 from folioscope.sources.market import BAR_COLUMNS, bar_reason
-from folioscope.sources.sinks import DELETE_FLAG, read_or_none, upsert
+from folioscope.sources.sinks import DELETE_FLAG, read_or_none, stage_batch, upsert
 from folioscope.sources.snapshots import row_fingerprint
 from folioscope.sources.tables import coerce
 
@@ -51,8 +51,8 @@ class MarketUpsertSink:
         self.staging = staging
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        updates = changed.select(*BAR_COLUMNS, month_start("date").alias("month"),
-                                 F.col("conflict").alias(DELETE_FLAG))
+        updates = stage_batch(changed.select(*BAR_COLUMNS, month_start("date").alias("month"),
+                                             F.col("conflict").alias(DELETE_FLAG)), self.staging)
         upsert(changed.sparkSession, self.table, updates, ["ticker", "date"], ["month"], self.staging,
                TABLE_SCHEMA)
 

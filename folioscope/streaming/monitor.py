@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from folioscope.sources.contracts import SNAPSHOTS
-from folioscope.sources.sinks import DELETE_FLAG, read_or_none, upsert
+from folioscope.sources.sinks import DELETE_FLAG, read_or_none, stage_batch, upsert
 from folioscope.sources.tables import coerce
 from folioscope.streaming.snapshots import read_feed_stream
 
@@ -47,7 +47,9 @@ class MonitorSink:
         self.staging = staging
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        updates = changed.select(*[f.name for f in MONITOR_SCHEMA.fields], F.lit(False).alias(DELETE_FLAG))
+        updates = stage_batch(
+            changed.select(*[f.name for f in MONITOR_SCHEMA.fields], F.lit(False).alias(DELETE_FLAG)), self.staging
+        )
         upsert(changed.sparkSession, self.table, updates, KEY, ["load_date"], self.staging, MONITOR_SCHEMA)
 
 
