@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioscope.models import next_archetype as nxt
 from folioscope.operators import activity as act
 from folioscope.operators import daily
 from folioscope.operators import features as feat
@@ -335,6 +336,13 @@ def monthly_benchmark_comparison(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
+# ---------------------------------------------------------------- models
+
+def next_archetype_model(spark: SparkSession, base_dir: str, score_from: str = nxt.SCORE_FROM) -> DataFrame:
+    """Next-month archetype probabilities for user-months from ``score_from``, trained on earlier months."""
+    return nxt.next_archetype_model(feature_matrix(spark, base_dir), score_from)
+
+
 # ---------------------------------------------------------------- matrix builds
 
 # Load cutoff separating the stored matrix from late and restated rows.
