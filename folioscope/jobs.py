@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioscope.models import churn_risk as churn
+from folioscope.models import lifetime_value as ltv
 from folioscope.models import next_archetype as nxt
+from folioscope.models import segmentation as seg
 from folioscope.operators import activity as act
 from folioscope.operators import daily
 from folioscope.operators import features as feat
@@ -343,6 +346,21 @@ def next_archetype_model(spark: SparkSession, base_dir: str, score_from: str = n
     return nxt.next_archetype_model(feature_matrix(spark, base_dir), score_from)
 
 
+def investor_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behavioural segment of every user-month from a Gaussian mixture of up to eight components."""
+    return seg.investor_segmentation(feature_matrix(spark, base_dir))
+
+
+def churn_risk_30_90(spark: SparkSession, base_dir: str) -> DataFrame:
+    """30- and 90-day churn risk of every user not churned at its latest labelled month."""
+    return churn.churn_risk_30_90(feature_matrix(spark, base_dir))
+
+
+def lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """12- and 24-month discounted management fees on each user's forecast AUM."""
+    return ltv.lifetime_value(feature_matrix(spark, base_dir))
+
+
 # ---------------------------------------------------------------- matrix builds
 
 # Load cutoff separating the stored matrix from late and restated rows.

@@ -32,6 +32,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioscope.models.inputs import (
+    FEATURE_INPUTS,
+    MISSING_INPUTS,
+    feature_ranges,
+    imputed,
+    signed_log,
+    single_archetype_months,
+)
 from folioscope.operators.features import FEATURE_COLUMNS
 from folioscope.sources.contracts import ARCHETYPES
 
@@ -48,31 +56,15 @@ def archetype_examples(matrix: DataFrame) -> DataFrame:
     ``label`` is NULL when the next calendar month has no row or more than one
     archetype.
     """
-    per_month = Window.partitionBy("user_id", "month")
-    single = (
-        matrix.withColumn("_rows", F.count(F.lit(1)).over(per_month))
-        .withColumn("_labelled", F.count("archetype").over(per_month))
-        .withColumn("_first", F.min("archetype").over(per_month))
-        .withColumn("_last", F.max("archetype").over(per_month))
-        .withColumn("_pick", F.row_number().over(per_month.orderBy(F.col("initial_archetype").asc_nulls_last())))
-        .filter((F.col("_rows") == F.col("_labelled")) & (F.col("_first") == F.col("_last")) & (F.col("_pick") == 1))
-        .drop("_rows", "_labelled", "_first", "_last", "_pick", "initial_archetype")
-    )
     by_user = Window.partitionBy("user_id").orderBy("month")
     next_month = F.lead("month").over(by_user)
     next_archetype = F.lead("archetype").over(by_user)
-    return single.withColumn(
+    return single_archetype_months(matrix).withColumn(
         "label_archetype",
         F.when(next_month == F.add_months(F.col("month"), 1), next_archetype),
     )
 
 
-def _signed_log(c: str):
-    x = F.col(c)
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(finite, F.signum(x) * F.log1p(F.abs(x)))
-
-
 def model_inputs(examples: DataFrame) -> DataFrame:
     """Transformed features, archetype indicators and the numeric label.
 
@@ -87,44 +79,16 @@ def model_inputs(examples: DataFrame) -> DataFrame:
         "user_id",
         "month",
         "archetype",
-        *[_signed_log(c).alias(f"x_{c}") for c in FEATURE_COLUMNS],
+        *[signed_log(c).alias(f"x_{c}") for c in FEATURE_COLUMNS],
         *[(F.col("archetype") == a).cast("double").alias(f"is_{a}") for a in ARCHETYPES],
         label_index.alias("label", metadata={"ml_attr": {"type": "nominal", "name": "label",
                                                           "num_vals": len(ARCHETYPES)}}),
     )
 
 
-def training_ranges(train_rows: DataFrame) -> dict[str, tuple[float, float, float]]:
-    """Mean, minimum and maximum of each transformed feature over the training rows (one small row)."""
-    aggs = []
-    for c in FEATURE_COLUMNS:
-        x = F.col(f"x_{c}")
-        aggs += [F.avg(x).alias(f"avg_{c}"), F.min(x).alias(f"min_{c}"), F.max(x).alias(f"max_{c}")]
-    row = train_rows.agg(*aggs).first()
-    return {c: (row[f"avg_{c}"], row[f"min_{c}"], row[f"max_{c}"]) for c in FEATURE_COLUMNS}
-
-
-def _imputed(inputs: DataFrame, ranges: dict[str, tuple[float, float, float]]) -> DataFrame:
-    """Clip each feature to its training range, fill missing values with the mean and mark them.
-
-    Clipping keeps the linear scores of rows with values beyond anything seen
-    in training from extrapolating to near-certain probabilities.
-    """
-    cols = []
-    for c in FEATURE_COLUMNS:
-        mean, low, high = ranges.get(c, (None, None, None))
-        x = F.col(f"x_{c}")
-        clipped = F.least(F.greatest(x, F.lit(low)), F.lit(high)) if low is not None else x
-        cols.append(F.coalesce(clipped, F.lit(mean if mean is not None else 0.0)).alias(f"x_{c}"))
-        cols.append(x.isNull().cast("double").alias(f"m_{c}"))
-    keep = [c for c in inputs.columns if not c.startswith("x_")]
-    return inputs.select(*keep, *cols)
-
-
 ARCHETYPE_INPUTS = [f"is_{a}" for a in ARCHETYPES]
-FEATURE_INPUTS = [f"x_{c}" for c in FEATURE_COLUMNS] + [f"m_{c}" for c in FEATURE_COLUMNS]
 # Candidate inputs: the current archetype alone, or with the monthly features.
-INPUT_SETS = {"archetype": ARCHETYPE_INPUTS, "archetype_and_features": ARCHETYPE_INPUTS + FEATURE_INPUTS}
+INPUT_SETS = {"archetype": ARCHETYPE_INPUTS, "archetype_and_features": ARCHETYPE_INPUTS + FEATURE_INPUTS + MISSING_INPUTS}
 
 
 def _fit(train: DataFrame, inputs: list[str], reg: float):
@@ -171,11 +135,11 @@ def next_archetype_model(matrix: DataFrame, score_from: str = SCORE_FROM) -> Dat
     inputs = model_inputs(archetype_examples(matrix)).checkpoint(eager=True)
     cutoff = F.lit(score_from).cast("date")
     train_rows = inputs.filter((F.col("month") < cutoff) & F.col("label").isNotNull())
-    ranges = training_ranges(train_rows)
-    train = _imputed(train_rows, ranges)
+    ranges = feature_ranges(train_rows)
+    train = imputed(train_rows, ranges)
     name, reg = choose_model(train, score_from)
     model = _fit(train, INPUT_SETS[name], reg)
-    scored = model.transform(_imputed(inputs.filter(F.col("month") >= cutoff), ranges))
+    scored = model.transform(imputed(inputs.filter(F.col("month") >= cutoff), ranges))
     probs = vector_to_array("probability")
     return scored.select(
         "user_id", "month", *[probs[i].alias(p) for i, p in enumerate(PROBABILITY_COLUMNS)]
