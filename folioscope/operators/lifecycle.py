@@ -173,40 +173,33 @@ def archetype_mix_forecast(labels: DataFrame, steps: int = FORECAST_STEPS) -> Da
 
     ``v0`` is the share of users by the archetype of their latest usable month;
     each step multiplies by the 4 x 4 matrix (a from-archetype without
-    transitions keeps its share).  The matrix is 16 rows, so each step is a
-    broadcast join of a 4-row vector.
+    transitions keeps its share).  Spark reduces the labels to the two small
+    summaries, user counts per archetype (4 rows) and transition
+    probabilities (at most 16 rows).  The steps then multiply 4 x 4 matrices,
+    so the labels are read once, however many steps are asked for.
     """
     spark = labels.sparkSession
     usable = usable_months(labels)
     latest = usable.withColumn("_last", F.max("month").over(Window.partitionBy("user_id"))).filter(
         F.col("month") == F.col("_last")
     )
-    v0_counts = latest.groupBy("archetype").agg(F.count(F.lit(1)).alias("_c"))
-    v0 = (
-        archetype_values(spark)
-        .join(v0_counts, "archetype", "left")
-        .fillna(0, subset=["_c"])
-        .select("archetype", (F.col("_c") / F.sum("_c").over(Window.partitionBy(F.lit(0)))).alias("share"))
-    )
-    observed = transition_matrix(labels).select("from_archetype", "to_archetype", "probability")
-    with_rows = observed.select("from_archetype").distinct()
-    missing = archetype_values(spark, "from_archetype").join(with_rows, "from_archetype", "left_anti")
-    keep = missing.select("from_archetype", F.col("from_archetype").alias("to_archetype"),
-                          F.lit(1.0).alias("probability"))
-    matrix = F.broadcast(observed.unionByName(keep))
-    out = v0.select(F.lit(0).alias("step"), "archetype", "share")
-    current = v0
+    index = {a: i for i, a in enumerate(ARCHETYPES)}
+    counts = [0.0] * len(ARCHETYPES)
+    for r in latest.groupBy("archetype").agg(F.count(F.lit(1)).alias("_c")).collect():  # at most 4 rows
+        counts[index[r["archetype"]]] = float(r["_c"])
+    total = sum(counts)
+    share = [c / total if total else 0.0 for c in counts]
+    matrix = [[1.0 if i == j else 0.0 for j in range(len(ARCHETYPES))] for i in range(len(ARCHETYPES))]
+    observed = transition_matrix(labels).select("from_archetype", "to_archetype", "probability").collect()
+    for i in {index[r["from_archetype"]] for r in observed}:
+        matrix[i] = [0.0] * len(ARCHETYPES)
+    for r in observed:  # at most 16 rows
+        matrix[index[r["from_archetype"]]][index[r["to_archetype"]]] = float(r["probability"])
+    rows = [(0, a, share[i]) for i, a in enumerate(ARCHETYPES)]
     for k in range(1, steps + 1):
-        nxt = (
-            current.join(matrix, current["archetype"] == matrix["from_archetype"])
-            .groupBy("to_archetype")
-            .agg(F.sum(F.col("share") * F.col("probability")).alias("share"))
-            .withColumnRenamed("to_archetype", "archetype")
-        )
-        nxt = archetype_values(spark).join(nxt, "archetype", "left").fillna(0.0, subset=["share"])
-        out = out.unionByName(nxt.select(F.lit(k).alias("step"), "archetype", "share"))
-        current = nxt
-    return out.select(F.col("step").cast("int").alias("step"), "archetype", "share")
+        share = [sum(share[i] * matrix[i][j] for i in range(len(ARCHETYPES))) for j in range(len(ARCHETYPES))]
+        rows += [(k, a, share[j]) for j, a in enumerate(ARCHETYPES)]
+    return spark.createDataFrame(rows, "step int, archetype string, share double")
 
 
 def _month_of(c: str = "date") -> Column:

@@ -1,10 +1,13 @@
 """Reports, day-level series, profiles and lifecycle jobs agree with their SQL statements."""
 
+import datetime as dt
+
 import pytest
 
-from conftest import assert_same_rows, data_dir, oracle_rows
+from conftest import assert_same_rows, data_dir, duck, oracle_rows
 from folioscope import jobs
 from folioscope.operators import sql as q
+from folioscope.sources import sql as ssql
 
 CASES = {
     "rule_violation_report": q.RULE_VIOLATION_REPORT_SQL,
@@ -54,3 +57,36 @@ def test_job_matches_sql(spark, folder, name):
     base = data_dir(folder)
     df = getattr(jobs, name)(spark, base)
     assert_same_rows(df, oracle_rows(base, CASES[name], df.columns), rel=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_archetype_mix_forecast_by_repeated_products(spark, folder):
+    base = data_dir(folder)
+    labels = {}
+    for user, month, archetype in duck(base).execute(
+        f"SELECT user_id, month, archetype FROM ({ssql.PREPARED_LABELS_SQL})"
+    ).fetchall():
+        labels.setdefault((user, month), set()).add(archetype)
+    usable = {k: next(iter(v)) for k, v in labels.items() if len(v) == 1}
+    latest = {}
+    for (user, month), a in usable.items():
+        if user not in latest or month > latest[user][0]:
+            latest[user] = (month, a)
+    names = ["casual", "active", "high_value", "churned"]
+    v = [sum(1 for _, a in latest.values() if a == n) / len(latest) for n in names]
+    counts = {}
+    for (user, month), a in usable.items():
+        nxt = dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
+        if (user, nxt) in usable:
+            counts.setdefault(a, {}).setdefault(usable[(user, nxt)], 0)
+            counts[a][usable[(user, nxt)]] += 1
+    p = [[(counts[f].get(t, 0) / sum(counts[f].values())) if f in counts else float(f == t) for t in names]
+         for f in names]
+    want = [(0, n, v[i]) for i, n in enumerate(names)]
+    for k in range(1, 13):
+        v = [sum(v[i] * p[i][j] for i in range(4)) for j in range(4)]
+        want += [(k, n, v[j]) for j, n in enumerate(names)]
+    df = jobs.archetype_mix_forecast(spark, base)
+    assert_same_rows(df, want, ["step", "archetype", "share"], rel=1e-9)
+    for k in range(13):
+        assert abs(sum(r.share for r in df.filter(df.step == k).collect()) - 1.0) <= 1e-9
