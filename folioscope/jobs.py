@@ -381,8 +381,14 @@ def build_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Output checks of the matrix as written by :func:`build_feature_matrix`."""
-    return fm.check_feature_matrix(build_feature_matrix(spark, base_dir))
+    """Output checks of the matrix as written by :func:`build_feature_matrix`.
+
+    Raises :class:`~folioscope.plans.feature_matrix.FeatureMatrixCheckError`,
+    naming every failed check and its failing rows, when any check fails.
+    """
+    checks = fm.check_feature_matrix(build_feature_matrix(spark, base_dir))
+    fm.enforce_checks(checks)
+    return checks
 
 
 def feature_matrix_changes(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

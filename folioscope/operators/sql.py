@@ -675,7 +675,8 @@ STREAMING_VIOLATION_MONITOR_SQL = " UNION ALL ".join(
 )
 
 CHECK_FEATURE_MATRIX_SQL = with_features("""
-SELECT 'non_empty' AS check, CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS failing_rows FROM feature_matrix
+SELECT "check", failing_rows, failing_rows = 0 AS passed FROM (
+SELECT 'non_empty' AS "check", CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS failing_rows FROM feature_matrix
 UNION ALL SELECT 'column_count', 0
 UNION ALL SELECT 'hhi_range', count(*) FILTER (WHERE NOT coalesce(hhi BETWEEN 0 AND 1, false)) FROM feature_matrix
 UNION ALL SELECT 'weekend_ratio_range',
@@ -685,4 +686,6 @@ UNION ALL SELECT 'drawdown_range',
 UNION ALL SELECT 'enp_floor', count(*) FILTER (WHERE NOT coalesce(enp >= 1, false)) FROM feature_matrix
 UNION ALL SELECT 'drs_range', count(*) FILTER (WHERE drs IS NOT NULL AND NOT (drs BETWEEN -1 AND 1))
     FROM feature_matrix
+) AS checks
 """)
+
