@@ -24,6 +24,7 @@ from folioscope.operators import timeseries as ts
 from folioscope.operators import validation as val
 from folioscope.plans import build
 from folioscope.plans import feature_matrix as fm
+from folioscope.plans import load
 from folioscope.plans import market_ingest as mi
 from folioscope.plans import upsert as up
 from folioscope.session import bounded_broadcast, work_path
@@ -59,18 +60,26 @@ def benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loaders
 
 def load_portfolio_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest valid version of every user-day of the snapshot feed."""
-    return prepared_daily(spark, base_dir)
+    """Latest valid version of every user-day of the snapshot feed.
+
+    Writes the quarantined rows and the users whose largest gap between
+    loaded dates exceeds one day.
+    """
+    return load.load_snapshots(snap.read_raw_snapshots(spark, base_dir), work_path(spark, base_dir, "load"))
 
 
 def load_user_states(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct valid monthly labels, aligned to the first of the month."""
-    return prepared_labels(spark, base_dir)
+    """Distinct valid monthly labels, aligned to the first of the month; rejected rows are written."""
+    return load.load_labels(lab.read_raw_labels(spark, base_dir), work_path(spark, base_dir, "load"))
 
 
 def load_market_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usable, unambiguous daily bars, one per ticker and date."""
-    return prepared_market(spark, base_dir)
+    """Usable, unambiguous daily bars, one per ticker and date.
+
+    Writes the rejected bars and the tickers whose largest gap between
+    trading dates exceeds five days.
+    """
+    return load.load_market(mkt.read_raw_market(spark, base_dir), work_path(spark, base_dir, "load"))
 
 
 # ---------------------------------------------------------------- features
