@@ -23,7 +23,14 @@ from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.models.inputs import FEATURE_INPUTS, MISSING_INPUTS, feature_ranges, imputed, single_archetype_months, signed_log
+from folioscope.models.inputs import (
+    FEATURE_INPUTS,
+    MISSING_INPUTS,
+    feature_ranges,
+    imputed,
+    signed_log,
+    single_archetype_months,
+)
 from folioscope.operators.features import FEATURE_COLUMNS
 from folioscope.sources.contracts import ARCHETYPES
 
