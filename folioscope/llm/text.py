@@ -8,7 +8,6 @@ equal hashes, on every executor.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,6 @@ import pyarrow as pa
 SLICE_BYTES = 3_000_000
 
 BASE = 0x9E3779B97F4A7C15 | 1
-MASK = (1 << 64) - 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -45,17 +43,11 @@ def blank_table() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(n, BASE, dtype=np.uint64)
-    down = np.full(n, pow(BASE, -1, 1 << 64), dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
-
-
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the hash base and of its inverse."""
-    return _powers(1 << max(22, int(n - 1).bit_length()))
+def powers(n: int, base: int = BASE) -> np.ndarray:
+    """The first ``n`` powers of ``base``, as 64-bit integers that wrap around."""
+    out = np.full(max(n, 1), base, dtype=np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -106,12 +98,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     if lower:
         codes = codes[lower_table()]
-    up, down = powers(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     values = codes[data]
-    values *= up[: len(data)]
+    values *= powers(len(data))
     np.cumsum(values, out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    return mix((total[ends] - total[starts]) * powers(len(data), pow(BASE, -1, 1 << 64))[starts])
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
