@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from folioscope.llm.storage import shared
 from folioscope.llm.text import flat, lower_table, mix, slices
@@ -113,11 +114,17 @@ def fit_languages(docs: DataFrame) -> LanguageFilter:
 
 
 def identify(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every document, from its whole text alone.
+    """``doc_id``, ``lang_pred`` and ``score`` of every document; see :func:`label`."""
+    return label(docs.select("doc_id", "text"), learned, "lang_pred", "score").select("doc_id", "lang_pred", "score")
 
-    The score is the winner's share of all languages' corrected hits.  Null texts and texts
-    without a letter are ``und`` with score 0; so is everything if no language was learned.
-    Ties, and texts without any known n-gram, go to the language most common in training.
+
+def label(docs: DataFrame, learned: LanguageFilter, column: str, score: str = "lang_score_") -> DataFrame:
+    """``docs`` with the language of every whole text in new columns for it and its score.
+
+    Only the text decides.  The score is the winner's share of all languages' corrected hits.
+    Null texts and texts without a letter are ``und`` with score 0; so is everything if no
+    language was learned.  Ties, and texts without any known n-gram, go to the language most
+    common in training.  Repeated rows stay repeated.
     """
     learned_filter = shared(docs.sparkSession, learned)
 
@@ -142,10 +149,11 @@ def identify(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
                 best = share.argmax(axis=0) if len(languages) else None
                 named = [bool(languages) and t.is_valid and letter.search(t.as_py()) is not None for t in texts]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").cast(pa.int64()),
+                    *batch.columns,
                     pa.array([languages[best[k]] if ok else UNDECIDED for k, ok in enumerate(named)], pa.string()),
                     pa.array([float(share[best[k], k] / total[k]) if ok and total[k] else 0.0
                               for k, ok in enumerate(named)], pa.float64()),
-                ], ["doc_id", "lang_pred", "score"])
+                ], [*batch.schema.names, column, score])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    schema = StructType([*docs.schema.fields, StructField(column, StringType()), StructField(score, DoubleType())])
+    return docs.mapInArrow(predict, schema)
