@@ -31,17 +31,34 @@ SLOTS = 1 << 20  # of each order's count table
 SEGMENTS = 64  # parts in which count tables are added up
 BITS = 1 << 24  # of the filters that pick out keys before a shuffle; false hits only cost time
 BATCH_BYTES = 24_000_000  # text whose prefixes are linked within a map task
+HASH_BYTES = 6  # of each shingle's hash that are kept
+STAR = 500  # sets compared with one other set in a task
 
 PIECES = "part int, shingles binary, a binary, b binary"
 
 
+def sets_of(texts: pa.Array) -> list[np.ndarray]:
+    """The sorted shingle hashes of each text."""
+    return [s >> np.uint64(64 - 8 * HASH_BYTES) for s in shingle_sets(texts, WORDS)]
+
+
+def pack(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // HASH_BYTES, 8), dtype=np.uint8)
+    out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return out.view("<u8").ravel()
+
+
 def node_of(shingles: np.ndarray) -> int:
     """A hash of the set, as a signed 64-bit integer."""
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).astype(np.int64)[0])
 
 
 def slots_of(shingles: np.ndarray, order: int) -> np.ndarray:
-    return ((shingles >> np.uint64(20 * order)) & np.uint64(SLOTS - 1)).astype(np.int64)
+    return ((shingles >> np.uint64(14 * order)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 def prefix(shingles: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
@@ -50,7 +67,7 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
     if size >= len(shingles):
         return shingles
     rank = levels[order][slots_of(shingles, order)].astype(np.uint64) << np.uint64(56)
-    rank |= (shingles * np.uint64(2 * order + 1)) >> np.uint64(8)
+    rank |= (shingles * np.uint64(2 * order + 1)) & np.uint64((1 << 8 * HASH_BYTES) - 1)
     return shingles[np.argpartition(rank, size - 1)[:size]]
 
 
@@ -62,7 +79,7 @@ def describe(docs: DataFrame) -> DataFrame:
         names = ["doc_id", "n_shingles", "node", "segment", "counts"]
         for whole in batches:
             for batch in slices(whole, "text"):
-                sets = shingle_sets(batch.column("text"), WORDS)
+                sets = sets_of(batch.column("text"))
                 everything = np.concatenate(sets)
                 for order in range(ORDERS):
                     counts[order] += np.bincount(slots_of(everything, order), minlength=SLOTS).astype(np.uint32)
@@ -106,30 +123,33 @@ def stars(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def pieces_of(rows: list[tuple[int, np.ndarray, np.ndarray, np.ndarray | None]]) -> pa.RecordBatch:
-    columns = [pa.array([r[0] for r in rows], pa.int32())]
-    columns += [pa.array([None if r[k] is None else r[k].tobytes() for r in rows], pa.binary()) for k in (1, 2, 3)]
-    return pa.RecordBatch.from_arrays(columns, ["part", "shingles", "a", "b"])
+    return pa.RecordBatch.from_arrays([
+        pa.array([r[0] for r in rows], pa.int32()), pa.array([pack(r[1]) for r in rows], pa.binary()),
+        pa.array([r[2].tobytes() for r in rows], pa.binary()),
+        pa.array([None if r[3] is None else r[3].tobytes() for r in rows], pa.binary()),
+    ], ["part", "shingles", "a", "b"])
 
 
 def prefix_stars(docs: DataFrame, levels: np.ndarray, parts: int) -> DataFrame:
-    """Links within map tasks (part -1), and for each other part its shingles with one node each."""
+    """For each part and map task its shingles with their smallest node, and links of the others to it."""
     known = shared(docs.sparkSession, levels)
 
     def link(shingles: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
         held, node, smallest = stars(np.concatenate(shingles), np.concatenate(nodes))
-        linked = node != smallest
-        rows = [(-1, held[linked], smallest[linked], node[linked])]
-        held, node = held[~linked], node[~linked]
-        bounds = [(k << 64) // parts for k in range(1, parts)]
-        edges = [0, *np.searchsorted(held, np.array(bounds, dtype=np.uint64)), len(held)]
-        rows += [(k, held[a:b], node[a:b], None) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+        bounds = np.array([(k << 8 * HASH_BYTES) // parts for k in range(1, parts)], dtype=np.uint64)
+        edges = [0, *np.searchsorted(held, bounds), len(held)]
+        rows = []
+        for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+            linked = node[a:b] != smallest[a:b]
+            rows.append((k, held[a:b][~linked], node[a:b][~linked], None))
+            rows.append((k, held[a:b][linked], smallest[a:b][linked], node[a:b][linked]))
         return pieces_of(rows)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, shingles, nodes, seen, size = known(), [], [], set(), 0
         for whole in batches:
             for batch in slices(whole, "text"):
-                for s in shingle_sets(batch.column("text"), WORDS):
+                for s in sets_of(batch.column("text")):
                     node = node_of(s) if len(s) else None
                     if node is not None and node not in seen:
                         seen.add(node)
@@ -146,12 +166,14 @@ def prefix_stars(docs: DataFrame, levels: np.ndarray, parts: int) -> DataFrame:
 
 
 def link_part(pieces: pa.Table) -> pa.Table:
-    """Links of one part's shingles over all map tasks."""
-    shingles = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in pieces.column("shingles")])
-    nodes = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in pieces.column("a")])
-    shingles, node, smallest = stars(shingles, nodes)
+    """All links of one part's shingles, within and between map tasks."""
+    rows = pieces.to_pylist()
+    held = [(unpack(r["shingles"]), np.frombuffer(r["a"], np.int64)) for r in rows if r["b"] is None]
+    shingles, node, smallest = stars(*(np.concatenate(x) for x in zip(*held)))
     linked = node != smallest
-    return pa.Table.from_batches([pieces_of([(-1, shingles[linked], smallest[linked], node[linked])])])
+    links = [(r["part"], unpack(r["shingles"]), np.frombuffer(r["a"], np.int64), np.frombuffer(r["b"], np.int64))
+             for r in rows if r["b"]]
+    return pa.Table.from_batches([pieces_of([*links, (rows[0]["part"], shingles[linked], smallest[linked], node[linked])])])
 
 
 def link_rows(links: DataFrame, only: np.ndarray | None = None, by: str = "pair") -> DataFrame:
@@ -162,7 +184,7 @@ def link_rows(links: DataFrame, only: np.ndarray | None = None, by: str = "pair"
         bits = chosen()
         for batch in batches:
             for row in batch.to_pylist():
-                shingles = np.frombuffer(row["shingles"], np.uint64)
+                shingles = unpack(row["shingles"])
                 a, b = np.frombuffer(row["a"], np.int64), np.frombuffer(row["b"], np.int64)
                 if bits is None:
                     first = np.unique(pair_key(a, b), return_index=True)[1]
@@ -197,48 +219,60 @@ def holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """``node`` and its sorted ``shingles``, for the nodes in the filter."""
+    """``node, doc_id`` and the packed ``shingles`` of the documents whose node and id are in the filter."""
     chosen = shared(docs.sparkSession, wanted)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = chosen()
         for whole in batches:
             for batch in slices(whole, "text"):
-                sets = {node_of(s): s for s in shingle_sets(batch.column("text"), WORDS) if len(s)}
-                nodes = np.array([*sets], dtype=np.int64)
-                nodes = nodes[holds(bits, nodes)]
+                ids = batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
+                sets = sets_of(batch.column("text"))
+                nodes = np.array([node_of(s) if len(s) else 0 for s in sets], dtype=np.int64)
+                kept = np.flatnonzero(holds(bits, pair_key(nodes, ids)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes), pa.array([sets[n].tobytes() for n in nodes.tolist()], pa.binary())],
-                    ["node", "shingles"])
+                    [pa.array(nodes[kept]), pa.array(ids[kept]), pa.array([pack(sets[k]) for k in kept], pa.binary())],
+                    ["node", "doc_id", "shingles"])
 
-    return docs.select("text").mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"])
+    return docs.select("doc_id", "text").mapInArrow(read, "node long, doc_id long, shingles binary")
 
 
 def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, levels: np.ndarray) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose sets are similar."""
+    """The pairs ``a, b`` of nodes whose sets are similar.
+
+    Each node's set is read from one document and sent to the nodes it is compared with.
+    """
     sizes = nodes.select("node", "n_shingles")
     for side in ("a", "b"):
         pairs = pairs.join(sizes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
     close = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
     pairs = written(pairs.filter(close).select("a", "b"), "candidate-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = written(wanted_sets(docs, key_filter(ends, "node")), "candidate-sets")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR).alias("blocks"))
+    routes = pairs.join(blocks, "a").select(F.col("b").alias("node"), "a", F.pmod("b", "blocks").alias("block"))
+    routes = routes.unionByName(blocks.select(
+        F.col("a").alias("node"), "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")))
+    ids = nodes.select("node", F.coalesce("smallest", F.lit(-1).cast("long")).alias("doc_id"))
+    routes = written(routes.join(ids, "node"), "set-routes")
+    keys = routes.select(pair_key(F.col("node"), F.col("doc_id")).alias("key"))
+    sent = wanted_sets(docs, key_filter(keys, "key")).join(routes, ["node", "doc_id"])
+    sent = sent.select("a", "block", "node", "shingles").repartition("a", "block")
     known = shared(docs.sparkSession, levels)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = known()
+        levels, center, prefixes = known(), None, []
         for batch in batches:
-            kept = []
-            for left, right in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (left, right))
-                kept.append(all(
-                    np.isin(prefix(x, levels, k), prefix(y, levels, k)).any() for k in range(1, ORDERS)
-                ) and is_similar(x, y))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            found = []
+            for a, node, packed in zip(*(batch.column(c).to_pylist() for c in ("a", "node", "shingles"))):
+                own = unpack(packed)
+                if node == a:
+                    center, prefixes = own, [prefix(own, levels, k) for k in range(1, ORDERS)]
+                elif all(np.isin(prefix(own, levels, k), p).any() for k, p in enumerate(prefixes, 1)) and is_similar(own, center):
+                    found.append((a, node))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return written(pairs.select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long"), "links")
+    # The set that the others are compared with comes first.
+    ordered = sent.sortWithinPartitions("a", "block", F.col("node") != F.col("a"))
+    return written(ordered.mapInArrow(verify, "a long, b long"), "links")
 
 
 def is_similar(x: np.ndarray, y: np.ndarray) -> bool:
@@ -269,9 +303,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("n_shingles"))
     nodes = written(nodes, "nodes")
 
-    pieces = written(prefix_stars(docs, levels, parts), "prefixes")
-    over_tasks = pieces.filter("part >= 0").groupBy("part").applyInArrow(link_part, PIECES)
-    stars_ = written(pieces.filter("part < 0").unionByName(over_tasks), "prefix-links")
+    stars_ = prefix_stars(docs, levels, parts).groupBy("part").applyInArrow(link_part, PIECES)
+    stars_ = written(stars_, "prefix-links")
     tried = written(link_rows(stars_).select("a", "b").distinct(), "tried-pairs")
     links = similar(tried, docs, nodes, levels)
     roots = written(components(links), "components")
