@@ -5,8 +5,9 @@ encoding.  It starts with single bytes, where every byte may follow every other.
 ``u`` and ``v`` adds a gadget: the arc from ``u`` to ``v`` goes, and the merged token can be
 entered wherever ``u`` could and left wherever ``v`` could.  All arcs of 50,000 merges would not
 fit in memory, so an arc is worked out from the gadgets when it is first asked for and kept in
-a table.  Encoding reads a word's bytes from left to right; exactly one token that ends at each
-byte can follow the tokens before it.  Decoding writes out the labels of the arcs taken.
+a table.  Every word has exactly one path through the automaton; encoding looks for it from left
+to right and takes the longest token that may follow.  Decoding writes out the labels of the arcs
+taken.
 """
 
 from __future__ import annotations
@@ -66,7 +67,8 @@ class Automaton:
             self.halves[token] = (u, v)
         special = set(vocabulary.special.values())
         self.tokens = {label: i for i, label in self.labels.items() if i not in special}
-        self.longest = max(map(len, self.tokens))
+        # The token that each beginning of a label spells, if any.
+        self.begun = {label[:n]: None for label in self.tokens for n in range(1, len(label))} | self.tokens
         self.arcs: dict[tuple[int, int], bool] = {}
 
     def follows(self, x: int, y: int) -> bool:
@@ -96,19 +98,27 @@ class Automaton:
         whole = self.tokens.get(word)
         if whole is not None:
             return [whole]
-        last = [-1] * (len(word) + 1)  # token that ends at each byte
-        tokens, follows = self.tokens, self.follows
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = tokens.get(word[start:end])
-                if token is not None and (start == 0 or follows(last[start], token)):
-                    last[end] = token
+        begun, follows = self.begun, self.follows
+        ids: list[int] = []
+        left: list[tuple[int, list[int]]] = []  # start of each token taken, and the shorter ones not tried
+        start, size = 0, len(word)
+        while start < size:
+            choices, end = [], start + 1
+            while end <= size and (part := word[start:end]) in begun:
+                if begun[part] is not None:
+                    choices.append(begun[part])
+                end += 1
+            while True:
+                while choices and ids and not follows(ids[-1], choices[-1]):
+                    choices.pop()
+                if choices:
                     break
-        ids, end = [], len(word)
-        while end:
-            ids.append(last[end])
-            end -= len(self.labels[last[end]])
-        return ids[::-1]
+                ids.pop()  # no token fits here, so an earlier one must be shorter
+                start, choices = left.pop()
+            ids.append(choices.pop())
+            left.append((start, choices))
+            start += len(self.labels[ids[-1]])
+        return ids
 
 
 class Encoded(dict):
