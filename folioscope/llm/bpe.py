@@ -28,7 +28,7 @@ from folioscope.llm.text import slices
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Entries kept in a task's tables of encoded words and of arcs before they are begun anew.
-TABLE_ENTRIES = 400_000
+TABLE_ENTRIES = 150_000
 
 
 def byte_letters() -> dict[str, int]:

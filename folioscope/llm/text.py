@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at once; the NumPy work arrays take about 40 times as much memory.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 2_000_000
 
 BASE = 0x9E3779B97F4A7C15 | 1
 
