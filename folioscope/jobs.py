@@ -27,12 +27,12 @@ from folioscope.plans import feature_matrix as fm
 from folioscope.plans import load
 from folioscope.plans import market_ingest as mi
 from folioscope.plans import upsert as up
-from folioscope.session import bounded_broadcast, work_path
+from folioscope.session import work_path
 from folioscope.sources import labels as lab
 from folioscope.sources import market as mkt
 from folioscope.sources import quotes
 from folioscope.sources import snapshots as snap
-from folioscope.sources.tables import read_table
+from folioscope.sources.tables import read_table, stream_path
 from folioscope.streaming import market as stream_mkt
 from folioscope.streaming import monitor as stream_mon
 from folioscope.streaming import snapshots as stream_snap
@@ -53,8 +53,8 @@ def prepared_market(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Benchmark returns and moments, broadcast after a size check."""
-    return bounded_broadcast(fm.benchmark_frame(prepared_market(spark, base_dir)))
+    """Benchmark returns and moments of every trading date."""
+    return fm.benchmark_frame(prepared_market(spark, base_dir))
 
 
 # ---------------------------------------------------------------- loaders
@@ -432,7 +432,7 @@ def _snapshot_stream(spark: SparkSession, base_dir: str, name: str, with_feature
         features=f"{root}/portfolio_features" if with_features else None,
     )
     stream_snap.start_snapshot_stream(
-        spark, base_dir, f"{root}/_checkpoint", paths, file_glob=f"{snap.SNAPSHOTS.table}.parquet"
+        spark, stream_path(base_dir, snap.SNAPSHOTS.table), f"{root}/_checkpoint", paths
     )
     return paths
 
@@ -453,8 +453,8 @@ def streaming_market_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream landed bars into a validated market table; broken bars are quarantined."""
     root = work_path(spark, base_dir, "market_stream")
     stream_mkt.start_market_stream(
-        spark, base_dir, f"{root}/_checkpoint", f"{root}/market_data", f"{root}/quarantine",
-        f"{root}/staging", file_glob=f"{mkt.MARKET.table}.parquet",
+        spark, stream_path(base_dir, mkt.MARKET.table), f"{root}/_checkpoint", f"{root}/market_data",
+        f"{root}/quarantine", f"{root}/staging",
     )
     return stream_mkt.read_market_table(spark, f"{root}/market_data")
 
@@ -463,7 +463,7 @@ def streaming_violation_monitor(spark: SparkSession, base_dir: str) -> DataFrame
     """Daily-contract violations per load day, counted as the snapshot feed streams."""
     root = work_path(spark, base_dir, "violation_monitor")
     stream_mon.start_violation_monitor(
-        spark, base_dir, f"{root}/_checkpoint", f"{root}/violations", f"{root}/staging",
-        file_glob=f"{snap.SNAPSHOTS.table}.parquet",
+        spark, stream_path(base_dir, snap.SNAPSHOTS.table), f"{root}/_checkpoint", f"{root}/violations",
+        f"{root}/staging",
     )
     return stream_mon.read_monitor(spark, f"{root}/violations")

@@ -117,26 +117,6 @@ def with_deposit_regularity(history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- trading rows
 
-def _earlier(running: str, by_index, back: int) -> Column:
-    """A running total as it stood ``back`` trading rows earlier; 0 before the first.
-
-    The range frame holds exactly the rows whose trading index is ``back``
-    less: that trading row and the calendar-only rows after it, which all
-    carry the same running total.
-    """
-    return F.coalesce(F.max(running).over(by_index.rangeBetween(-back, -back)), F.lit(0))
-
-
-def _trailing(running: str, by_index, window: int) -> Column:
-    """Total over the current and ``window - 1`` preceding trading rows.
-
-    A difference of running totals, so it costs one pass over the rows rather
-    than one pass per frame.  Counts are exact; sums carry only the rounding
-    of the running total.
-    """
-    return F.col(running) - _earlier(running, by_index, window)
-
-
 def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
     """Adds the benchmark and the trading-row returns and rolling ratios.
 
@@ -149,8 +129,9 @@ def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
 
     Rolling frames count trading rows: ``trading_index`` numbers them, and a
     range frame over it holds exactly the current and preceding trading rows
-    (calendar-only rows carry no values, so they add nothing).  Counts and
-    means come from running totals; only the two volatilities slide.
+    (calendar-only rows carry no values, so they add nothing).  Every
+    statistic is computed within its frame, so a large early return leaves no
+    rounding error behind.
     """
     wu = _by_user()
     before = wu.rowsBetween(Window.unboundedPreceding, -1)
@@ -175,31 +156,22 @@ def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
         "product": tr * F.col("benchmark_return"),
     })
     by_index = Window.partitionBy("user_id").orderBy("trading_index")
-    running = by_index.rangeBetween(Window.unboundedPreceding, 0)
     ex, dn, pr = F.col("excess_return"), F.col("downside"), F.col("product")
-    step3 = step2.withColumns({
-        "_n_tr": F.count(tr).over(running),
-        "_n_dn": F.count(dn).over(running),
-        "_s_ex": F.coalesce(F.sum(ex).over(running), F.lit(0.0)),
-        "_s_tr": F.coalesce(F.sum(tr).over(running), F.lit(0.0)),
-        "_s_pr": F.coalesce(F.sum(pr).over(running), F.lit(0.0)),
-    })
-    # Volatilities use exact sliding frames: a difference of running sums of
-    # squares would lose precision near the denominator floor.  Each window
-    # result is a column of its own, so that it is evaluated once.
+    # Each window result is a column of its own, so that it is evaluated once.
     f90 = by_index.rangeBetween(1 - SHARPE_WINDOW, 0)
-    step4 = step3.withColumns({
-        "_n90": _trailing("_n_tr", by_index, SHARPE_WINDOW),
-        "_n_dn90": _trailing("_n_dn", by_index, SHARPE_WINDOW),
-        "_n60": _trailing("_n_tr", by_index, BETA_WINDOW),
-        "_sum_ex90": _trailing("_s_ex", by_index, SHARPE_WINDOW),
-        "_sum_tr60": _trailing("_s_tr", by_index, BETA_WINDOW),
-        "_sum_pr60": _trailing("_s_pr", by_index, BETA_WINDOW),
+    f60 = by_index.rangeBetween(1 - BETA_WINDOW, 0)
+    step3 = step2.withColumns({
+        "_n90": F.count(tr).over(f90),
+        "_n_dn90": F.count(dn).over(f90),
+        "_mean_ex90": F.avg(ex).over(f90),
         "_sd_tr90": F.stddev_samp(tr).over(f90),
         "_sd_dn90": F.stddev_samp(dn).over(f90),
+        "_n60": F.count(tr).over(f60),
+        "_mean_tr60": F.avg(tr).over(f60),
+        "_mean_pr60": F.avg(pr).over(f60),
     })
     n90, n_dn, n60 = F.col("_n90"), F.col("_n_dn90"), F.col("_n60")
-    mean_ex = F.col("_sum_ex90") / n90
+    mean_ex = F.col("_mean_ex90")
     sharpe = enforce_min_count(
         math.sqrt(PERIODS_PER_YEAR) * mean_ex / floor_at(F.col("_sd_tr90"), DENOMINATOR_FLOOR),
         n90, minimum=SHARPE_MIN_PERIODS,
@@ -208,16 +180,15 @@ def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
         math.sqrt(PERIODS_PER_YEAR) * mean_ex / floor_at(F.col("_sd_dn90"), DENOMINATOR_FLOOR),
         n90, n_dn, minimum=SHARPE_MIN_PERIODS,
     )
-    mean_p = enforce_min_count(F.col("_sum_pr60") / n60, n60, minimum=BETA_MIN_PERIODS)
-    mean_r = enforce_min_count(F.col("_sum_tr60") / n60, n60, minimum=BETA_MIN_PERIODS)
+    mean_p = enforce_min_count(F.col("_mean_pr60"), n60, minimum=BETA_MIN_PERIODS)
+    mean_r = enforce_min_count(F.col("_mean_tr60"), n60, minimum=BETA_MIN_PERIODS)
     beta = clip(
         (mean_p - mean_r * F.col("bench_mean")) / floor_at(F.col("bench_var"), DENOMINATOR_FLOOR),
         -5.0, 5.0,
     )
     on_trading = F.col("is_trading")
-    helpers = ["_n_tr", "_n_dn", "_s_ex", "_s_tr", "_s_pr", "_n90", "_n_dn90", "_n60", "_sum_ex90",
-               "_sum_tr60", "_sum_pr60", "_sd_tr90", "_sd_dn90"]
-    return step4.withColumns({
+    helpers = ["_n90", "_n_dn90", "_mean_ex90", "_sd_tr90", "_sd_dn90", "_n60", "_mean_tr60", "_mean_pr60"]
+    return step3.withColumns({
         "sharpe_ratio": F.when(on_trading, sharpe),
         "sortino_ratio": F.when(on_trading, sortino),
         "portfolio_beta": F.when(on_trading, beta),

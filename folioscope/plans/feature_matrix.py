@@ -23,7 +23,6 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from folioscope.operators.features import FEATURE_COLUMNS, KEY, monthly_features
 from folioscope.operators.timeseries import benchmark_moments, benchmark_returns
-from folioscope.session import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +47,7 @@ def feature_matrix(daily: DataFrame, labels: DataFrame, market: DataFrame) -> Da
     labels join from the left, so labels of user-months without daily rows
     vanish and two differing labels give two rows.
     """
-    bench = bounded_broadcast(benchmark_frame(market))
+    bench = benchmark_frame(market)
     monthly = monthly_features(daily, bench)
     return monthly.join(labels.select(*KEY, *LABEL_VALUE_COLUMNS), KEY, "left").select(*MATRIX_COLUMNS)
 

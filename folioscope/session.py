@@ -5,8 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Session settings the jobs are tuned for; a cluster may override any of them.
 DEFAULT_CONF = {
@@ -48,16 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Folder for a job's written tables, separate for each input folder."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "folioscope", tag, *parts])
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it; otherwise leave the join to a shuffle.
-
-    Used for calendar-sized dimensions (benchmark dates, ticker basket) whose
-    size does not grow with the data but is still checked before shipping it
-    to every executor.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

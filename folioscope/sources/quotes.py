@@ -27,8 +27,6 @@ log = logging.getLogger(__name__)
 
 FIELDS = ("open", "high", "low", "close", "volume")
 BAR_COLUMNS = MARKET.names
-# Largest basket whose ticker list is read to build the reshaping projection.
-MAX_BASKET = 100_000
 
 
 class IngestError(ValueError):
@@ -53,17 +51,16 @@ class BatchLayout:
 
 
 def basket_symbols(basket: DataFrame) -> list[str]:
-    """The basket's tickers, read after checking the basket's size."""
-    n = basket.count()
-    if n > MAX_BASKET:
-        raise IngestError(f"basket of {n} tickers is larger than {MAX_BASKET}")
+    """The basket's tickers; each has its own columns in a batch, so the list is no longer than a row is wide."""
     return [r["ticker"] for r in basket.select("ticker").where(F.col("ticker").isNotNull()).collect()]
 
 
 def batch_layout(batch: DataFrame, tickers: list[str]) -> BatchLayout:
-    by_symbol = {}
-    for t in tickers:
-        by_symbol.setdefault(normalize_symbol(t), t)
+    by_symbol: dict = {}
+    for t in sorted(set(tickers)):
+        other = by_symbol.setdefault(normalize_symbol(t), t)
+        if other != t:
+            raise IngestError(f"tickers {other} and {t} share the same columns")
     ts = [c for c in batch.columns if c.lower() == "price"]
     if not ts:
         raise IngestError("batch has no price column")

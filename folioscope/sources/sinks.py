@@ -1,37 +1,45 @@
-"""Parquet sinks: overwrite, and upsert by key that rewrites only touched partitions.
-
-Parquet has no row-level update, so an upsert replaces whole partitions: the
-new contents of every partition holding an updated key are staged first (a
-table cannot be read and overwritten in one job), then swapped in with a
-dynamic partition overwrite.  Replaying the same updates yields the same
-staged contents, so a retried micro-batch or a rerun after a stop leaves the
-same table.
+"""Parquet tables that are updated by key.
+
+Parquet has no row-level update, so an update writes the new contents of every partition that
+holds an updated key to a folder of its own version.  A list of partitions and versions then gets
+one more small file, which makes the new contents live at once.  Live files are never changed: a
+stop before that leaves the old contents, and a replayed batch gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 DELETE_FLAG = "_delete"
+VERSION = "table_version"
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        df = df.sortWithinPartitions(*partition_by)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path)
+def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The files under ``path``, or None where there is no such path."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-def read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
+def _versions(spark: SparkSession, path: str, partition_by: list[str], schema: StructType) -> DataFrame | None:
+    listed = StructType([*(schema[c] for c in partition_by), StructField(VERSION, LongType())])
+    versions = read_or_none(spark, f"{path}/versions", listed)
+    return versions and versions.groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
+
+
+def read_updated(spark: SparkSession, path: str, partition_by: list[str], schema: StructType) -> DataFrame | None:
+    """The live rows of a table that :func:`upsert` maintains; None before its first update."""
+    versions = _versions(spark, path, partition_by, schema)
+    if versions is None:
         return None
+    stored = spark.read.schema(StructType([*schema.fields, StructField(VERSION, LongType())])).parquet(f"{path}/data")
+    return stored.join(versions, [*partition_by, VERSION]).select(*schema.names)
 
 
 def stage_batch(batch: DataFrame, staging: str) -> DataFrame:
@@ -46,20 +54,8 @@ def stage_batch(batch: DataFrame, staging: str) -> DataFrame:
     return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
-def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Dynamic partition overwrite with one writer per partition (one file each)."""
-    (
-        df.repartition(*partition_by)
-        .sortWithinPartitions(*partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition_by: list[str],
-           staging: str, schema: StructType) -> None:
+           schema: StructType) -> None:
     """Replace the rows of ``updates``' keys in the table at ``path``.
 
     ``updates`` holds the table's columns and a boolean ``_delete``; rows with
@@ -68,33 +64,17 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     ``updates`` is read several times, so it should be a written table
     (see :func:`stage_batch`).
     """
-    columns = [f.name for f in schema.fields]
     touched = updates.select(*partition_by).distinct()
-    touched_parts = {tuple(r) for r in touched.collect()}
-    if not touched_parts:
-        return
-    current = read_or_none(spark, path, schema)
-    kept_new = updates.filter(~F.col(DELETE_FLAG)).select(*columns)
-    if current is None:
-        _write_partitions(kept_new, path, partition_by)
+    if touched.isEmpty():
         return
-    untouched_keys = current.join(touched, partition_by, "left_semi").join(
-        updates.select(*keys), keys, "left_anti"
-    )
-    merged = untouched_keys.select(*columns).unionByName(kept_new)
-    _write_partitions(merged, staging, partition_by)
-    staged = spark.read.schema(schema).parquet(staging)
-    staged_parts = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
-    if touched_parts - staged_parts:
-        # A partition lost all its rows: rebuild the table from a staged full copy.
-        full = staging.rstrip("/") + "_full"
-        overwrite(current.join(touched, partition_by, "left_anti").select(*columns).unionByName(staged), full,
-                  partition_by)
-        overwrite(spark.read.schema(schema).parquet(full), path, partition_by)
-    else:
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
+    rows = updates.filter(~F.col(DELETE_FLAG)).select(*schema.names)
+    current, version = read_updated(spark, path, partition_by, schema), 1
+    if current is not None:
+        version += _versions(spark, path, partition_by, schema).agg(F.max(VERSION)).first()[0]
+        kept = current.join(touched, partition_by, "left_semi").join(updates.select(*keys), keys, "left_anti")
+        rows = kept.select(*schema.names).unionByName(rows)
+    # Large partitions are split over several tasks.
+    rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(
+        f"{path}/data/{VERSION}={version}")
+    touched.withColumn(VERSION, F.lit(version).cast("long")).coalesce(1).write.mode("append").parquet(f"{path}/versions")

@@ -21,6 +21,15 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A pattern that matches table ``name`` alone, for file streams.
+
+    A stream takes a table stored as one file only by a pattern; a folder works either way.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
@@ -47,7 +56,3 @@ def coerce(df: DataFrame, contract: Contract, nan_as_null: bool = True) -> DataF
                 c = nan_to_null(c)
         exprs.append(c.alias(name))
     return df.select(*exprs)
-
-
-def read_coerced(spark: SparkSession, base_dir: str, contract: Contract) -> DataFrame:
-    return coerce(read_table(spark, base_dir, contract.table), contract)

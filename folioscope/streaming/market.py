@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from folioscope.functions.columns import month_start
 from folioscope.sources.contracts import MARKET
 from folioscope.sources.market import BAR_COLUMNS, bar_reason
-from folioscope.sources.sinks import DELETE_FLAG, read_or_none, stage_batch, upsert
+from folioscope.sources.sinks import DELETE_FLAG, read_updated, stage_batch, upsert
 from folioscope.sources.snapshots import row_fingerprint
 from folioscope.sources.tables import coerce
 
@@ -53,17 +53,14 @@ class MarketUpsertSink:
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         updates = stage_batch(changed.select(*BAR_COLUMNS, month_start("date").alias("month"),
                                              F.col("conflict").alias(DELETE_FLAG)), self.staging)
-        upsert(changed.sparkSession, self.table, updates, ["ticker", "date"], ["month"], self.staging,
-               TABLE_SCHEMA)
+        upsert(changed.sparkSession, self.table, updates, ["ticker", "date"], ["month"], TABLE_SCHEMA)
 
 
-def start_market_stream(spark: SparkSession, source_dir: str, checkpoint: str, table: str, quarantine: str,
-                        staging: str, file_glob: str | None = None,
+def start_market_stream(spark: SparkSession, source: str, checkpoint: str, table: str, quarantine: str,
+                        staging: str,
                         available_now: bool = True) -> list[StreamingQuery]:
     reader = spark.readStream.schema(BAR_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    feed = reader.parquet(source_dir)
+    feed = reader.parquet(source)
     rejected = (
         broken_bars(feed).writeStream.format("parquet")
         .option("path", quarantine)
@@ -85,7 +82,7 @@ def start_market_stream(spark: SparkSession, source_dir: str, checkpoint: str, t
 
 
 def read_market_table(spark: SparkSession, path: str) -> DataFrame:
-    df = read_or_none(spark, path, TABLE_SCHEMA)
+    df = read_updated(spark, path, ["month"], TABLE_SCHEMA)
     if df is None:
         return spark.createDataFrame([], BAR_SCHEMA)
     return df.select(*BAR_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from folioscope.sources.contracts import SNAPSHOTS
-from folioscope.sources.sinks import DELETE_FLAG, read_or_none, stage_batch, upsert
+from folioscope.sources.sinks import DELETE_FLAG, read_updated, stage_batch, upsert
 from folioscope.sources.tables import coerce
 from folioscope.streaming.snapshots import read_feed_stream
 
@@ -50,12 +50,12 @@ class MonitorSink:
         updates = stage_batch(
             changed.select(*[f.name for f in MONITOR_SCHEMA.fields], F.lit(False).alias(DELETE_FLAG)), self.staging
         )
-        upsert(changed.sparkSession, self.table, updates, KEY, ["load_date"], self.staging, MONITOR_SCHEMA)
+        upsert(changed.sparkSession, self.table, updates, KEY, ["load_date"], MONITOR_SCHEMA)
 
 
-def start_violation_monitor(spark: SparkSession, source_dir: str, checkpoint: str, table: str, staging: str,
-                            file_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
-    feed = read_feed_stream(spark, source_dir, file_glob)
+def start_violation_monitor(spark: SparkSession, source: str, checkpoint: str, table: str, staging: str,
+                            available_now: bool = True) -> StreamingQuery:
+    feed = read_feed_stream(spark, source)
     writer = (
         violations_by_load_day(feed).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -70,7 +70,7 @@ def start_violation_monitor(spark: SparkSession, source_dir: str, checkpoint: st
 
 
 def read_monitor(spark: SparkSession, path: str) -> DataFrame:
-    df = read_or_none(spark, path, MONITOR_SCHEMA)
+    df = read_updated(spark, path, ["load_date"], MONITOR_SCHEMA)
     if df is None:
         return spark.createDataFrame([], MONITOR_SCHEMA)
     return df.select(*[f.name for f in MONITOR_SCHEMA.fields])
