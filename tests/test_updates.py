@@ -51,7 +51,7 @@ def test_a_stop_before_the_switch_loses_nothing(spark):
 
 
 def test_streams_read_tables_stored_as_folders_and_files_that_land_later(spark):
-    base, folder = data_dir("odd"), tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    base, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="tables-", dir="/tmp")
     for name in ("portfolio_snapshots", "market_data"):
         rows = spark.read.parquet(os.path.join(base, f"{name}.parquet"))
         first, second = rows.randomSplit([0.6, 0.4], seed=1)
