@@ -395,7 +395,8 @@ def check_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     Raises :class:`~folioscope.plans.feature_matrix.FeatureMatrixCheckError`,
     naming every failed check and its failing rows, when any check fails.
     """
-    checks = fm.check_feature_matrix(build_feature_matrix(spark, base_dir))
+    build_feature_matrix(spark, base_dir)
+    checks = fm.check_feature_matrix(fm.read_stored(spark, work_path(spark, base_dir, "feature_matrix")))
     fm.enforce_checks(checks)
     return checks
 

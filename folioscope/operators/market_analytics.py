@@ -81,7 +81,7 @@ def asset_class_monthly_returns(market: DataFrame, basket: DataFrame) -> DataFra
         F.when(prev_month == F.add_months("month", -1), F.col("close") / prev_close - 1).alias("ret"),
     ).filter(F.col("ret").isNotNull())
     return (
-        monthly.join(F.broadcast(basket.select("ticker", "asset_class")), "ticker")
+        monthly.join(basket.select("ticker", "asset_class"), "ticker")
         .groupBy("asset_class", "month")
         .agg(F.count(F.lit(1)).alias("tickers"), F.avg("ret").alias("mean_return"))
     )
@@ -116,16 +116,21 @@ def _partial_pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     sx = (x.T @ m)
     sxx = ((x * x).T @ m)
     sxy = x.T @ x
-    out = []
-    for i in range(k):
-        for j in range(i + 1, k):
-            if n[i, j] <= 0:
-                continue
-            both = (m[:, i] > 0) & (m[:, j] > 0)
-            xi, xj = x[both, i], x[both, j]
-            out.append((names[i], names[j], int(n[i, j]), sx[i, j], sx[j, i], sxx[i, j], sxx[j, i],
-                        sxy[i, j], xi.min(), xi.max(), xj.min(), xj.max()))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in _PAIR_SCHEMA.split(", ")])
+    names = np.array(names)
+    for i in range(k - 1):
+        # All partners of one ticker at once.
+        both = (m[:, i:i + 1] > 0) & (m[:, i + 1:] > 0)
+        seen = np.flatnonzero(both.any(axis=0))
+        if not len(seen):
+            continue
+        both, j = both[:, seen], seen + i + 1
+        xi, xj = x[:, i:i + 1], x[:, j]
+        yield pd.DataFrame({
+            "ticker_a": names[i], "ticker_b": names[j], "n": n[i, j].astype(np.int64),
+            "sx": sx[i, j], "sy": sx[j, i], "sxx": sxx[i, j], "syy": sxx[j, i], "sxy": sxy[i, j],
+            "min_x": np.where(both, xi, np.inf).min(axis=0), "max_x": np.where(both, xi, -np.inf).max(axis=0),
+            "min_y": np.where(both, xj, np.inf).min(axis=0), "max_y": np.where(both, xj, -np.inf).max(axis=0),
+        })
 
 
 def ticker_return_correlation(returns: DataFrame) -> DataFrame:

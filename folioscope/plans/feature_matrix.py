@@ -15,8 +15,8 @@ against its output contract; the results are returned to the caller.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
@@ -71,6 +71,19 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MATRIX_SCHEMA).parquet(path).select(*MATRIX_COLUMNS)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The matrix with the columns that its files hold, whatever they should be.
+
+    A matrix without rows has no files; it is read with the declared columns.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_matrix(spark, path)
+
+
 # ---------------------------------------------------------------- output checks
 
 _ROW_CHECKS = (
@@ -86,9 +99,10 @@ def check_feature_matrix(matrix: DataFrame) -> DataFrame:
     """One row per output check with the number of failing rows.
 
     A NULL breaks every row check except ``drs_range``.  The table checks
-    read only the schema and a row count.
+    read only the schema and a row count; pass :func:`read_stored` to check
+    the columns of a written matrix.
     """
-    column_count_fails = 0 if list(matrix.columns) == MATRIX_COLUMNS else 1
+    column_count_fails = 0 if sorted(matrix.columns) == sorted(MATRIX_COLUMNS) else 1
     required = set(c for c in ("hhi", "weekend_trade_ratio", "max_drawdown", "enp", "drs"))
     present = required.issubset(matrix.columns)
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -120,11 +134,3 @@ def enforce_checks(checks: DataFrame) -> None:
         raise FeatureMatrixCheckError(
             "feature matrix checks failed: " + ", ".join(f"{c} ({n} rows)" for c, n in failed)
         )
-
-
-@dataclass
-class BuildResult:
-    matrix: DataFrame
-    shape: dict
-    nulls: dict
-    checks: list

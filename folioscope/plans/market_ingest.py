@@ -2,8 +2,9 @@
 
 Steps: reshape the main batch, add retried tickers, drop bars without a
 close, report coverage and missing tickers, validate against the market
-contract, and overwrite the market table.  Every report is a small aggregate
-of the ingested bars; the bars themselves are written once and read back.
+contract, and overwrite the market table.  The bars are staged beside the table
+and checked first, so a strict ingest never replaces good bars with broken ones.
+Every report is a small aggregate of the staged bars.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from folioscope.operators.validation import rule_violations
 from folioscope.sources.contracts import MARKET
 from folioscope.sources.quotes import ingest_bars, ticker_coverage
+from folioscope.sources.tables import ContractError
 
 log = logging.getLogger(__name__)
 
@@ -23,17 +25,23 @@ log = logging.getLogger(__name__)
 MIN_TICKERS = 45
 
 
+def _overwrite(bars: DataFrame, path: str) -> DataFrame:
+    bars.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return bars.sparkSession.read.parquet(path)
+
+
 def ingest_market_bars(main: DataFrame, retry: DataFrame | None, basket: DataFrame, out_path: str,
-                       min_tickers: int = MIN_TICKERS) -> DataFrame:
+                       min_tickers: int = MIN_TICKERS, strict: bool = False) -> DataFrame:
+    """Write the bars to ``out_path`` and return them as written.
+
+    Bars that break the contract are counted in the log and kept, as batches
+    often lack an opening price.  With ``strict`` they raise
+    :class:`~folioscope.sources.tables.ContractError`, which names the broken
+    rules, and the table stays as it was.
+    """
     bars, status = ingest_bars(main, retry, basket)
-    (
-        bars.sortWithinPartitions("ticker", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .parquet(out_path)
-    )
-    written = bars.sparkSession.read.parquet(out_path)
-    coverage = ticker_coverage(written)
+    staged = _overwrite(bars.sortWithinPartitions("ticker", "date"), out_path.rstrip("/") + "_staged")
+    coverage = ticker_coverage(staged)
     summary = coverage.agg(
         F.count(F.lit(1)).alias("tickers"), F.min("bar_rows").alias("min_rows"), F.max("bar_rows").alias("max_rows")
     ).first()
@@ -41,9 +49,13 @@ def ingest_market_bars(main: DataFrame, retry: DataFrame | None, basket: DataFra
              summary["max_rows"])
     if summary["tickers"] < min_tickers:
         log.warning("market ingest delivered %s tickers, fewer than %s", summary["tickers"], min_tickers)
-    broken = rule_violations(written, MARKET).filter(F.col("violations") > 0).collect()
-    for r in broken:
-        log.warning("market contract: %s %s broken by %s rows", r["rule"], r["column_name"], r["violations"])
     if status["not_fetched"]:
         log.warning("tickers no batch delivered: %s", sorted(status["not_fetched"]))
-    return written
+    broken = rule_violations(staged, MARKET).filter(F.col("violations") > 0).collect()
+    if broken:
+        found = "market contract: " + ", ".join(
+            f"{r['rule']} {r['column_name']} broken by {r['violations']} rows" for r in broken)
+        if strict:
+            raise ContractError(found)
+        log.warning(found)
+    return _overwrite(staged, out_path)

@@ -41,11 +41,13 @@ def arriving_users(raw: DataFrame, cutoff) -> DataFrame:
 
 
 def matrix_for_users(raw: DataFrame, labels: DataFrame, market: DataFrame, users: DataFrame) -> DataFrame:
-    """The matrix rows of ``users`` only (their raw rows, labels and all bars)."""
-    mine = raw.join(users, "user_id", "left_semi")
-    return fm.feature_matrix(
-        snap.prepare_snapshots(mine), labels.join(users, "user_id", "left_semi"), market
-    )
+    """The matrix rows of ``users`` only (their latest versions, labels and all bars).
+
+    Versions are resolved before users are picked: an account with very many
+    versions of each day is then small when its rows meet in one task.
+    """
+    mine = snap.prepare_snapshots(raw).join(users, "user_id", "left_semi")
+    return fm.feature_matrix(mine, labels.join(users, "user_id", "left_semi"), market)
 
 
 def _differs(a: Column, b: Column) -> Column:
