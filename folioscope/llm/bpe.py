@@ -13,6 +13,7 @@ taken.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterator
 from itertools import chain
 
@@ -28,7 +29,7 @@ from folioscope.llm.text import slices
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Entries kept in a task's tables of encoded words and of arcs before they are begun anew.
-TABLE_ENTRIES = 150_000
+TABLE_ENTRIES = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -67,8 +68,9 @@ class Automaton:
             self.halves[token] = (u, v)
         special = set(vocabulary.special.values())
         self.tokens = {label: i for i, label in self.labels.items() if i not in special}
-        # The token that each beginning of a label spells, if any.
-        self.begun = {label[:n]: None for label in self.tokens for n in range(1, len(label))} | self.tokens
+        # One more than the token that each beginning of a label spells, or None if it spells none.
+        self.begun = {label[:n]: None for label in self.tokens for n in range(1, len(label))}
+        self.begun |= {label: token + 1 for label, token in self.tokens.items()}
         self.arcs: dict[tuple[int, int], bool] = {}
 
     def follows(self, x: int, y: int) -> bool:
@@ -98,39 +100,55 @@ class Automaton:
         whole = self.tokens.get(word)
         if whole is not None:
             return [whole]
-        begun, follows = self.begun, self.follows
+        begun, arcs, labels = self.begun.get, self.arcs.get, self.labels
         ids: list[int] = []
         left: list[tuple[int, list[int]]] = []  # start of each token taken, and the shorter ones not tried
         start, size = 0, len(word)
+        last = None
         while start < size:
-            choices, end = [], start + 1
-            while end <= size and (part := word[start:end]) in begun:
-                if begun[part] is not None:
-                    choices.append(begun[part])
-                end += 1
-            while True:
-                while choices and ids and not follows(ids[-1], choices[-1]):
-                    choices.pop()
-                if choices:
+            choices = []
+            for end in range(start + 1, size + 1):
+                token = begun(word[start:end], 0)
+                if token:
+                    choices.append(token - 1)
+                elif token == 0:
                     break
-                ids.pop()  # no token fits here, so an earlier one must be shorter
-                start, choices = left.pop()
-            ids.append(choices.pop())
+            while True:
+                while choices:
+                    token = choices.pop()
+                    if last is None or (known := arcs((last, token))) or (known is None and self.follows(last, token)):
+                        break
+                else:  # no token fits here, so an earlier one must be shorter
+                    ids.pop()
+                    last = ids[-1] if ids else None
+                    start, choices = left.pop()
+                    continue
+                break
+            ids.append(token)
             left.append((start, choices))
-            start += len(self.labels[ids[-1]])
+            last = token
+            start += len(labels[token])
         return ids
 
 
 class Encoded(dict):
-    """Little-endian 32-bit ids of words, encoded when first asked for."""
+    """Little-endian 32-bit ids of words, encoded when first asked for.
+
+    A full table becomes the older one, from which words still in use are taken over.
+    """
 
     def __init__(self, automaton: Automaton) -> None:
         super().__init__()
         self.automaton = automaton
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.automaton.encode(word.encode()), dtype="<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            tokens = self.automaton.encode(word.encode())
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(self) >= TABLE_ENTRIES:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
