@@ -7,8 +7,9 @@ share none under one of the other orders drop out, and the rest are compared in
 
 Texts with equal sets are one node.  A shingle's nodes are linked to the smallest of them, in the
 map tasks and then over all tasks, instead of in all pairs, so a common shingle costs one entry
-for each task.  Where nodes of one shingle then turn out to lie in different components, all pairs
-between these components are compared too.  So no link that would join two components is lost.
+for each task.  Where nodes of one shingle then turn out to lie in different components, the pairs
+between these components are compared too, but for those that their sizes and sketches rule out.
+So no link that would join two components is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.llm.components import components
@@ -33,6 +34,8 @@ BITS = 1 << 24  # of the filters that pick out keys before a shuffle; false hits
 BATCH_BYTES = 24_000_000  # text whose prefixes are linked within a map task
 HASH_BYTES = 6  # of each shingle's hash that are kept
 STAR = 500  # sets compared with one other set in a task
+BLOCK = 2_000  # nodes of a shingle paired with its other nodes in a task
+WORDS_64 = [f"w{k}" for k in range(8)]  # columns of a set's sketch
 
 PIECES = "part int, shingles binary, a binary, b binary"
 
@@ -57,6 +60,23 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).astype(np.int64)[0])
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 slots, whether an odd number of shingles falls into it, as eight integers."""
+    slots = (mix(shingles) & np.uint64(64 * len(WORDS_64) - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=64 * len(WORDS_64)).astype(np.uint8) & 1).view(np.int64)
+
+
+def may_be_similar(a: str, b: str) -> Column:
+    """False only for sets that can't be similar, by the sizes and sketches in structs ``a`` and ``b``.
+
+    Every slot in which two sketches differ holds at least one shingle that only one set has.
+    """
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    differing = sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in WORDS_64), F.lit(0))
+    return (100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b)) & (
+        (100 + PERCENT) * differing <= (100 - PERCENT) * (size_a + size_b))
+
+
 def slots_of(shingles: np.ndarray, order: int) -> np.ndarray:
     return ((shingles >> np.uint64(14 * order)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
@@ -72,30 +92,32 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Set size and node of every document, and rows with parts of the orders' count tables."""
+    """Set size, node and sketch of every document, and rows with parts of the orders' count tables."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((ORDERS, SLOTS), dtype=np.uint32)
-        names = ["doc_id", "n_shingles", "node", "segment", "counts"]
+        names = ["doc_id", "n_shingles", "node", *WORDS_64, "segment", "counts"]
         for whole in batches:
             for batch in slices(whole, "text"):
                 sets = sets_of(batch.column("text"))
                 everything = np.concatenate(sets)
                 for order in range(ORDERS):
                     counts[order] += np.bincount(slots_of(everything, order), minlength=SLOTS).astype(np.uint32)
+                sketches = np.array([sketch_of(s) for s in sets])
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()),
+                    *(pa.array(np.ascontiguousarray(w)) for w in sketches.T), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()),
                 ], names)
         if counts.any():
             parts = np.split(counts, SEGMENTS, axis=1)
             yield pa.RecordBatch.from_arrays([
-                *(pa.nulls(SEGMENTS, pa.int64()) for _ in range(3)), pa.array(range(SEGMENTS), pa.int32()),
+                *(pa.nulls(SEGMENTS, pa.int64()) for _ in names[:-2]), pa.array(range(SEGMENTS), pa.int32()),
                 pa.array([p.tobytes() for p in parts], pa.binary())], names)
 
+    words = ", ".join(f"{w} long" for w in WORDS_64)
     return docs.select("doc_id", "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, segment int, counts binary")
+        read, f"doc_id long, n_shingles long, node long, {words}, segment int, counts binary")
 
 
 def add_counts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,15 +260,10 @@ def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 
 
 def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, levels: np.ndarray) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose sets are similar.
+    """The candidate pairs ``a, b`` of nodes whose sets are similar.
 
     Each node's set is read from one document and sent to the nodes it is compared with.
     """
-    sizes = nodes.select("node", "n_shingles")
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
-    close = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    pairs = written(pairs.filter(close).select("a", "b"), "candidate-pairs")
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR).alias("blocks"))
     routes = pairs.join(blocks, "a").select(F.col("b").alias("node"), "a", F.pmod("b", "blocks").alias("block"))
     routes = routes.unionByName(blocks.select(
@@ -300,13 +317,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         axis=1)
     rows = described.filter("segment is null")
     nodes = rows.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("n_shingles"))
-    nodes = written(nodes, "nodes")
+        F.min("doc_id").alias("smallest"), *(F.first(c).alias(c) for c in ("n_shingles", *WORDS_64)))
+    nodes = written(nodes.select("node", "smallest", F.struct("n_shingles", *WORDS_64).alias("sketch")), "nodes")
+    sketches = {s: nodes.select(F.col("node").alias(s), F.col("sketch").alias(f"sketch_{s}")) for s in ("a", "b")}
 
     stars_ = prefix_stars(docs, levels, parts).groupBy("part").applyInArrow(link_part, PIECES)
     stars_ = written(stars_, "prefix-links")
     tried = written(link_rows(stars_).select("a", "b").distinct(), "tried-pairs")
-    links = similar(tried, docs, nodes, levels)
+    pairs = tried.join(sketches["a"], "a").join(sketches["b"], "b").filter(may_be_similar("sketch_a", "sketch_b"))
+    links = similar(written(pairs.select("a", "b"), "candidate-pairs"), docs, nodes, levels)
     roots = written(components(links), "components")
 
     # Shingles whose nodes are still in different components: compare the nodes between them.
@@ -319,10 +338,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = members.select("shingle", F.explode(F.array("a", "b")).alias("node")).distinct()
     members = members.join(roots, "node", "left").select("shingle", "node", F.coalesce("root", "node").alias("root"))
     mixed = members.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    members = written(members.join(mixed.filter("n > 2 and low <> high").select("shingle"), "shingle"), "open-shingles")
-    left, right = (members.select("shingle", F.col("node").alias(s), F.col("root").alias(f"root_{s}")) for s in ("a", "b"))
-    more = left.join(right, "shingle").filter("a < b and root_a <> root_b").select("a", "b").distinct()
-    more = similar(more.join(tried, ["a", "b"], "left_anti"), docs, nodes, levels)
+    mixed = mixed.filter("n > 2 and low <> high").select("shingle", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    members = written(members.join(mixed, "shingle").join(nodes.select("node", "sketch"), "node"), "open-shingles")
+    left, right = (members.select("shingle", "blocks", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "sketch")))
+                   for s in ("a", "b"))
+    left = left.withColumn("block", F.pmod("node_a", "blocks")).drop("blocks")
+    right = right.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    more = left.join(right, ["shingle", "block"]).filter(
+        (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & may_be_similar("sketch_a", "sketch_b"))
+    more = more.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    more = similar(written(more, "candidate-pairs"), docs, nodes, levels)
     if not more.isEmpty():
         joined = links.unionByName(more)
         roots = written(components(joined), "components")
