@@ -19,11 +19,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or letters, whose language can't be told.
 
-    Labels that are missing are filled in with the language found; others stay.
+    Labels that are missing are filled in with the language found; others stay.  If no document
+    has a label, there is no language to find and the labels stay null.
     """
     found = language.label(docs, language.fit_languages(docs), "lang_found_")
-    return found.filter(F.col("lang_found_") != language.UNDECIDED).select(
-        "doc_id", "text", F.coalesce("lang", "lang_found_").alias("lang"), "source", "n_chars")
+    lang = F.nullif("lang_found_", F.lit(language.UNDECIDED))
+    return found.filter(lang.isNotNull() | F.col("text").rlike(r"\p{L}")).select(
+        "doc_id", "text", F.coalesce("lang", lang).alias("lang"), "source", "n_chars")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
