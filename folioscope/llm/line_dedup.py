@@ -1,9 +1,9 @@
 """Removal of boilerplate lines, which many sites share.
 
-A line's spread is the number of sites that show it in different surroundings.  HyperLogLog
-sketches of the sites, one for each line hash, are merged by aggregation; lines whose estimate is
-too near the threshold to tell get an exact count.  Copies of a whole text show a line between the
-same neighbours, so they don't turn the text's own lines into boilerplate.
+A line is boilerplate if enough sites show it, in as many different texts.  HyperLogLog sketches
+of its sites and texts, one pair for each line hash, are merged by aggregation; lines whose
+estimate is too near the threshold to tell get an exact count.  Copies of a whole text are one
+text, so they don't turn the text's own lines into boilerplate.
 """
 
 from __future__ import annotations
@@ -29,19 +29,16 @@ def boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
 
     Rows with null ``source`` or ``text`` don't count; blank lines are never boilerplate.
     """
-    hashes = docs.filter("source is not null").select("doc_id", "source", line_hashes(F.col("text")).alias("lines"))
-    shown = hashes.select("doc_id", "source", F.explode(F.transform("lines", lambda line, i: F.struct(
-        line.alias("line"), F.xxhash64(F.get("lines", i - 1), F.get("lines", i + 1)).alias("around")))).alias("l"))
-    shown = shown.select("doc_id", "source", "l.*").filter(F.col("line") != F.xxhash64(F.lit("")))
-    # One site and the smallest id for each line and surroundings.
-    places = written(shown.groupBy("line", "around").agg(
-        F.min("source").alias("source"), F.min("doc_id").alias("keeper")), "line-places")
-    spread = places.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS))).alias("sites"), F.min("keeper").alias("keeper"))
-    spread = written(spread.filter(F.col("sites") >= int(least_sites * (1 - MARGIN))), "line-spread")
-    sure = F.col("sites") > least_sites * (1 + MARGIN)
-    near = places.join(spread.filter(~sure).select("line"), "line", "left_semi")
-    exact = near.select("line", "source").distinct().groupBy("line").count().filter(F.col("count") >= least_sites)
+    hashes = docs.filter("source is not null").select(
+        "doc_id", "source", F.xxhash64("text").alias("text"), F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
+    shown = written(hashes.filter(F.col("line") != F.xxhash64(F.lit(""))), "lines-shown")
+    sites, texts = (F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))) for c in ("source", "text"))
+    spread = shown.groupBy("line").agg(F.least(sites, texts).alias("spread"), F.min("doc_id").alias("keeper"))
+    spread = written(spread.filter(F.col("spread") >= int(least_sites * (1 - MARGIN))), "line-spread")
+    sure = F.col("spread") > least_sites * (1 + MARGIN)
+    near = shown.join(spread.filter(~sure).select("line"), "line", "left_semi")
+    exact = near.groupBy("line").agg(F.least(F.count_distinct("source"), F.count_distinct("text")).alias("count"))
+    exact = exact.filter(F.col("count") >= least_sites)
     return spread.filter(sure).select("line", "keeper").unionByName(
         spread.join(exact, "line", "left_semi").select("line", "keeper"))
 
