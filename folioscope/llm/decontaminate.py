@@ -24,6 +24,8 @@ LEAST_PASSAGE = 40  # items below this many bytes are too short to tell
 EDITS = 0.05  # edits for each byte of a passage
 TABLE_BITS = 22
 BLOCK_BYTES = 2_000_000  # benchmark text searched for in one pass
+# Blanks of more than one byte.
+WIDE_BLANKS = [c.encode() for c in map(chr, range(128, 0x3001)) if c.isspace()]
 
 MATCHES = "doc_id long, item_id long, start long, passages long, edits long"
 
@@ -37,11 +39,26 @@ class Passages(NamedTuple):
     table: np.ndarray  # whether a q-gram with the given top bits exists
 
 
-def plain(data: np.ndarray) -> np.ndarray:
-    """Bytes with A-Z lower-cased and all blanks turned into spaces."""
-    table = lower_table()
-    table[blank_table()] = 32
-    return table[data]
+def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts with A-Z lower-cased and every run of blanks turned into one space.
+
+    Returns their bytes and offsets, and the place in ``data`` of every byte and of the end.
+    """
+    blank = blank_table()
+    blank[28:32] = True
+    blank = blank[data]
+    lead = np.flatnonzero(np.isin(data, [code[0] for code in WIDE_BLANKS]))
+    for code in WIDE_BLANKS if len(lead) else ():
+        at = lead[lead <= len(data) - len(code)]
+        for k in range(1, len(code)):
+            at = at[data[at + k] == code[k]]
+        for k in range(len(code)):
+            blank[at + k] = True
+    keep = ~blank
+    keep[1:] |= ~blank[:-1]
+    keep[offsets[:-1][np.diff(offsets) > 0]] = True
+    place = np.append(np.flatnonzero(keep), len(data))
+    return np.where(blank, 32, lower_table()[data])[keep].astype(np.uint8), np.searchsorted(place, offsets), place
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -58,7 +75,8 @@ def allowed(length: int) -> int:
 def index_passages(items: list[tuple[int, str | None]]) -> Passages:
     numbers, texts = [], []
     for item, text in items:
-        data = plain(np.frombuffer(" ".join((text or "").split()).encode(), dtype=np.uint8))
+        data = np.frombuffer((text or "").strip().encode(), dtype=np.uint8)
+        data = plain(data, np.array([0, len(data)]))[0]
         if len(data) >= LEAST_PASSAGE:
             last = max(0, len(data) - PASSAGE)
             for start in sorted({*range(0, last, PASSAGE // 2), last}):
@@ -89,8 +107,7 @@ def fewest_edits(passage: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 def matches(texts: pa.Array, known: Passages) -> Iterator[tuple[int, int, int, int]]:
     """Row, passage, start byte and edits of every passage found in the texts."""
-    data, offsets = flat(texts)
-    data = plain(data)
+    data, offsets, place = plain(*flat(texts))
     values = grams(data)
     near = np.flatnonzero(known.table[(values >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
     first = np.searchsorted(known.grams, values[near], "left")
@@ -121,7 +138,7 @@ def matches(texts: pa.Array, known: Passages) -> Iterator[tuple[int, int, int, i
         found = fewest_edits(known.texts[p], text)
         for r, begin, n in zip(rows.tolist(), begins.tolist(), found.tolist()):
             if n <= edits:
-                yield r, p, max(0, begin - int(offsets[r])), n
+                yield r, p, int(place[max(begin, offsets[r])] - place[offsets[r]]), n
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Passages]:
