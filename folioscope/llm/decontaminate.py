@@ -1,9 +1,11 @@
 """Finding benchmark passages in texts, with a few edits, by counting shared q-grams.
 
-Benchmark items are cut into overlapping passages.  If a passage of m bytes occurs in a text with
-at most e edits, the two share at least m - q + 1 - q * e q-grams, and these lie on neighbouring
-diagonals (text position minus passage position).  Shared q-grams are counted in overlapping bands
-of diagonals; where a band has enough of them, an alignment within the band counts the edits.
+A passage is any run of m bytes of a benchmark item.  If it occurs in a text with at most e edits,
+the two share at least m - q + 1 - q * e q-grams, and these lie on neighbouring diagonals (text
+position minus item position).  Items are cut into overlapping pieces, so that every passage lies
+within one.  The q-grams that a text shares with a piece are counted in overlapping bands of
+diagonals; where a band has enough of them, alignments within the band count the edits of each of
+the piece's passages.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ from folioscope.llm.text import blank_table, flat, lower_table, slices
 
 GRAM = 12
 PASSAGE = 100  # bytes; a shorter item is one passage
+STEP = 50  # passages that begin in one piece
 LEAST_PASSAGE = 40  # items below this many bytes are too short to tell
 EDITS = 0.05  # edits for each byte of a passage
 TABLE_BITS = 22
+ALIGNED = 2_000  # pieces aligned at once
 BLOCK_BYTES = 2_000_000  # benchmark text searched for in one pass
 # Blanks of more than one byte.
 WIDE_BLANKS = [c.encode() for c in map(chr, range(128, 0x3001)) if c.isspace()]
@@ -30,11 +34,12 @@ WIDE_BLANKS = [c.encode() for c in map(chr, range(128, 0x3001)) if c.isspace()]
 MATCHES = "doc_id long, item_id long, start long, passages long, edits long"
 
 
-class Passages(NamedTuple):
-    items: np.ndarray  # item number of each passage
-    texts: list[np.ndarray]
-    grams: np.ndarray  # sorted q-grams of all passages,
-    owner: np.ndarray  # the passage of each
+class Pieces(NamedTuple):
+    items: np.ndarray  # item number of each piece
+    texts: np.ndarray  # one row for each, filled up with zeros,
+    lengths: np.ndarray  # and its length
+    grams: np.ndarray  # sorted q-grams of all pieces,
+    owner: np.ndarray  # the piece of each
     place: np.ndarray  # and its position there
     table: np.ndarray  # whether a q-gram with the given top bits exists
 
@@ -72,16 +77,15 @@ def allowed(length: int) -> int:
     return int(EDITS * length)
 
 
-def index_passages(items: list[tuple[int, str | None]]) -> Passages:
+def index_items(items: list[tuple[int, str | None]]) -> Pieces:
     numbers, texts = [], []
     for item, text in items:
         data = np.frombuffer((text or "").strip().encode(), dtype=np.uint8)
         data = plain(data, np.array([0, len(data)]))[0]
         if len(data) >= LEAST_PASSAGE:
-            last = max(0, len(data) - PASSAGE)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
+            for start in range(0, max(0, len(data) - PASSAGE) + 1, STEP):
                 numbers.append(item)
-                texts.append(data[start: start + PASSAGE])
+                texts.append(data[start: start + PASSAGE + STEP - 1])
     found = [grams(t) for t in texts]
     every = np.concatenate([*found, np.empty(0, np.uint64)])
     order = np.argsort(every, kind="stable")
@@ -89,15 +93,20 @@ def index_passages(items: list[tuple[int, str | None]]) -> Passages:
     place = np.concatenate([*(np.arange(len(g)) for g in found), np.empty(0, np.int64)]).astype(np.int64)
     table = np.zeros(1 << TABLE_BITS, dtype=bool)
     table[(every >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
-    return Passages(np.array(numbers, dtype=np.int64), texts, every[order], owner[order], place[order], table)
-
-
-def fewest_edits(passage: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Edits that turn ``passage`` into some part of each window, along the window's diagonals."""
-    width = windows.shape[1] - len(passage) + 1
-    cost = np.zeros((width, len(windows)), dtype=np.int32)
-    for row, letter in enumerate(passage):
-        new = cost + (windows[:, row: row + width].T != letter)
+    lengths = np.array([len(t) for t in texts], dtype=np.int64)
+    rows = np.zeros((len(texts), PASSAGE + STEP - 1), dtype=np.uint8)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = np.concatenate([*texts, np.empty(0, np.uint8)])
+    return Pieces(np.array(numbers, dtype=np.int64), rows, lengths, every[order], owner[order], place[order], table)
+
+
+def fewest_edits(pieces: np.ndarray, size: int, windows: np.ndarray) -> np.ndarray:
+    """Edits that turn each run of ``size`` bytes of a piece into some part of its window, along its diagonals."""
+    length = pieces.shape[1]
+    width = windows.shape[1] - length + 1
+    unlike = np.stack([windows[:, k: k + length] != pieces for k in range(width)])
+    cost = np.zeros((width, len(pieces), length - size + 1), dtype=np.uint8)  # at most PASSAGE and the width
+    for row in range(size):
+        new = cost + unlike[:, :, row: row + cost.shape[2]]
         np.minimum(new[:-1], cost[1:] + 1, out=new[:-1])
         for k in range(1, width):
             np.minimum(new[k], new[k - 1] + 1, out=new[k])
@@ -105,8 +114,8 @@ def fewest_edits(passage: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return cost.min(axis=0)
 
 
-def matches(texts: pa.Array, known: Passages) -> Iterator[tuple[int, int, int, int]]:
-    """Row, passage, start byte and edits of every passage found in the texts."""
+def matches(texts: pa.Array, known: Pieces) -> Iterator[tuple[int, int, int, int]]:
+    """Row, piece, start byte and edits of the best passage of every piece found in the texts."""
     data, offsets, place = plain(*flat(texts))
     values = grams(data)
     near = np.flatnonzero(known.table[(values >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
@@ -116,50 +125,55 @@ def matches(texts: pa.Array, known: Passages) -> Iterator[tuple[int, int, int, i
     hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
     owner, start = known.owner[hit], at - known.place[hit]
     row = np.searchsorted(offsets, at, "right") - 1
-    lengths = np.array([len(t) for t in known.texts], dtype=np.int64)
+    lengths = np.minimum(known.lengths, PASSAGE)
     step = allowed(PASSAGE) + 1
     least = np.maximum(1, lengths - GRAM + 1 - GRAM * (EDITS * lengths).astype(np.int64))
-    wanted = {}
+    wanted = []
     for shift in (0, step):  # bands of two steps, one step apart
         band = (start + shift) // (2 * step)
         order = np.lexsort((band, owner, row))
         keys = np.stack([row[order], owner[order], band[order]])
         new = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))) if len(order) else order
         full = np.diff(np.append(new, len(order))) >= least[keys[1, new]] if len(order) else new.astype(bool)
-        for r, p, b in keys[:, new[full]].T.tolist():
-            wanted.setdefault(p, []).append((r, b * 2 * step - shift))
-    for p, places in wanted.items():
-        edits = allowed(len(known.texts[p]))
-        span = np.arange(lengths[p] + 2 * step + edits)
-        rows, begins = np.array(places, dtype=np.int64).T
-        windows = begins[:, None] + span
-        inside = (windows >= offsets[rows][:, None]) & (windows < offsets[rows + 1][:, None])
-        text = np.where(inside, data[np.clip(windows, 0, len(data) - 1)], 0)
-        found = fewest_edits(known.texts[p], text)
-        for r, begin, n in zip(rows.tolist(), begins.tolist(), found.tolist()):
-            if n <= edits:
-                yield r, p, int(place[max(begin, offsets[r])] - place[offsets[r]]), n
-
-
-def benchmark_blocks(benchmark: DataFrame) -> Iterator[Passages]:
-    """The benchmark's passages in blocks of bounded size; null and very short texts have none."""
+        wanted.append(keys[:, new[full]] * [[1], [1], [2 * step]] - [[0], [0], [shift]])
+    wanted = np.concatenate(wanted, axis=1)
+    for size in np.unique(lengths[wanted[1]]).tolist():
+        same = wanted[:, lengths[wanted[1]] == size]
+        for k in range(0, same.shape[1], ALIGNED):
+            rows, owners, begins = same[:, k: k + ALIGNED]
+            ends = known.lengths[owners]
+            windows = begins[:, None] + np.arange(ends.max() + 2 * step + allowed(size))
+            inside = (windows >= offsets[rows][:, None]) & (windows < offsets[rows + 1][:, None])
+            text = np.where(inside, data[np.clip(windows, 0, len(data) - 1)], 0)
+            edits = fewest_edits(known.texts[owners, : ends.max()], size, text)
+            edits[np.arange(edits.shape[1]) > (ends - size)[:, None]] = 255  # beyond the piece
+            best = edits.argmin(axis=1)
+            starts = place[np.maximum(begins + best, offsets[rows])] - place[offsets[rows]]
+            edits = edits.min(axis=1)
+            found = edits <= allowed(size)
+            yield from zip(*(x[found].tolist() for x in (rows, owners, starts, edits)))
+
+
+def benchmark_blocks(benchmark: DataFrame) -> Iterator[Pieces]:
+    """The benchmark's items in blocks of bounded size; null and very short texts have none."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         size += len(row["text"] or "")
         if size > BLOCK_BYTES:
-            yield index_passages(block)
+            yield index_items(block)
             block, size = [], 0
     if block:
-        yield index_passages(block)
+        yield index_items(block)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark item of which a document holds a passage.
 
     One row for each row of ``docs`` and item: the byte where the first passage begins (within a
-    few bytes), how many passages were found and their fewest edits.  Case and the kind of blank
-    don't matter.  Null texts hold nothing; an empty benchmark gives an empty result.
+    few bytes), how many were found, of those that begin in the same ``STEP`` bytes of the item
+    only the best, and their fewest edits.  Case and the kind and number of blanks don't matter.
+    Null texts hold nothing; an empty benchmark gives an empty result.
     """
     result = docs.sparkSession.createDataFrame([], MATCHES)
     for block in benchmark_blocks(benchmark):
@@ -167,7 +181,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return result
 
 
-def _find(docs: DataFrame, block: Passages) -> DataFrame:
+def _find(docs: DataFrame, block: Pieces) -> DataFrame:
     passages = shared(docs.sparkSession, block)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +209,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs
 
 
-def _drop(docs: DataFrame, block: Passages) -> DataFrame:
+def _drop(docs: DataFrame, block: Pieces) -> DataFrame:
     passages = shared(docs.sparkSession, block)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
