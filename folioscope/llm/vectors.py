@@ -3,7 +3,8 @@
 A bounded sample is halved again and again into equally large groups; their means are the
 centroids of the posting lists.  Every vector goes to its nearest centroid's list and, near a
 boundary, to others that are almost as near.  A graph over the centroids finds the lists for a
-query, and lists whose centroid is much farther than the nearest one are left out.
+query.  How many it searches is measured: a bounded sample of the queries is compared with all
+points, and enough lists are taken to hold nearly all of the sample's true neighbours.
 
 Equal vectors are one point with its smallest ids, so any number of them costs one entry.
 """
@@ -25,7 +26,8 @@ LIST_SIZE = 400  # points for each list, as long as there are fewer than MOST_LI
 MOST_LISTS = 4_096
 BLOCK_SIZE = 20_000  # points of a list handled by one task
 COPIES, COPY_RATIO = 6, 1.15  # lists of a point at most, and their distance against the nearest
-PROBES, PROBE_RATIO = 32, 1.6  # the same for a query
+TRIED = 200  # queries that the number of lists to search is measured on
+RECALL = 0.95  # share of their true neighbours that these lists hold
 DEGREE = 24  # neighbours of each centroid in the graph
 
 
@@ -40,6 +42,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long vectors without nulls as the rows of a matrix."""
+    return pa.compute.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
 def halve(vectors: np.ndarray, lists: int) -> list[np.ndarray]:
     """Means of ``lists`` groups of nearly equal size."""
     if lists <= 1 or len(vectors) < 2:
@@ -60,12 +67,19 @@ def build_lists(sample: np.ndarray, lists: int) -> Lists:
 
 
 def nearest_lists(vectors: np.ndarray, lists: Lists, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centroids that a walk over the graph finds for each vector, and their distances."""
+    """The nearest centroids that a walk over the graph finds for each vector, and their distances.
+
+    Where a step of the walk would meet as many centroids as there are, all are compared instead.
+    """
     centroids, graph = lists
+    if max(8, width) * DEGREE >= len(centroids):
+        far = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ centroids.T + (centroids**2).sum(axis=1)
+        order = np.argsort(far, axis=1, kind="stable")[:, :width]
+        return order, np.sqrt(np.maximum(0, np.take_along_axis(far, order, axis=1)))
     starts = np.unique(np.linspace(0, len(centroids) - 1, max(width, 16)).astype(int))
     found = np.tile(starts, (len(vectors), 1))
     while True:
-        reach = np.sort(np.concatenate([found, graph[found[:, :8]].reshape(len(vectors), -1)], axis=1), axis=1)
+        reach = np.sort(np.concatenate([found, graph[found[:, : max(8, width)]].reshape(len(vectors), -1)], axis=1), axis=1)
         far = np.sqrt(((centroids[reach] - vectors[:, None, :]) ** 2).sum(axis=2))
         far[:, 1:][reach[:, 1:] == reach[:, :-1]] = np.inf
         order = np.argsort(far, axis=1, kind="stable")[:, :width]
@@ -75,6 +89,39 @@ def nearest_lists(vectors: np.ndarray, lists: Lists, width: int) -> tuple[np.nda
         found = new
 
 
+def lists_to_search(points: DataFrame, queries: DataFrame, lists: Lists, most: int) -> int:
+    """How many of its nearest lists a query must search to find its nearest ``most`` points."""
+    tried = queries.orderBy(F.xxhash64("point")).limit(TRIED).select("point", "embedding").collect()
+    if not tried:
+        return 1
+    asked = np.array([r["embedding"] for r in tried], dtype=np.float64)
+    known = shared(points.sparkSession, (np.array([r["point"] for r in tried]), asked))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, asked = known()
+        for batch in batches:
+            vectors = matrix(batch.column("embedding"))
+            far = (vectors**2).sum(axis=1) - 2 * asked @ vectors.T
+            far[own[:, None] == pa.compute.list_element(batch.column("ids"), 0).to_numpy()] = np.inf
+            near = np.argsort(far, axis=1)[:, :most]
+            query = np.repeat(np.arange(len(asked)), near.shape[1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query, pa.int32()), pa.array(np.take_along_axis(far, near, axis=1).ravel()),
+                 batch.column("embedding").take(pa.array(near.ravel())).cast(pa.list_(pa.float64()))],
+                ["query", "far", "embedding"])
+
+    near = points.select("ids", "embedding").mapInArrow(compare, "query int, far double, embedding array<double>")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("far"))
+    near = near.filter("far < double('inf')").withColumn("n_", rank).filter(F.col("n_") <= most).collect()
+    if not near:
+        return 1
+    number, far = nearest_lists(np.array([r["embedding"] for r in near]), lists, COPIES)
+    order = np.argsort((lists.centroids**2).sum(axis=1) - 2 * asked @ lists.centroids.T, axis=1).argsort(axis=1)
+    place = order[np.array([r["query"] for r in near])[:, None], number]
+    needed = np.where(far <= COPY_RATIO * far[:, :1], place, len(lists.centroids)).min(axis=1)
+    return 1 + int(np.quantile(needed, RECALL, method="higher"))
+
+
 def to_lists(points: DataFrame, lists: Lists, width: int, ratio: float) -> DataFrame:
     """``points`` repeated for each of its lists, with the list's number in ``list``."""
     known = shared(points.sparkSession, lists)
@@ -82,9 +129,10 @@ def to_lists(points: DataFrame, lists: Lists, width: int, ratio: float) -> DataF
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = known()
         for whole in batches:
-            for k in range(0, whole.num_rows, 500):
-                batch = whole.slice(k, 500)
-                vectors = np.array(batch.column("embedding").to_pylist(), dtype=np.float64)
+            rows = max(1, 100_000 // (max(8, width) * DEGREE))
+            for k in range(0, whole.num_rows, rows):
+                batch = whole.slice(k, rows)
+                vectors = matrix(batch.column("embedding"))
                 number, far = nearest_lists(vectors, lists, width)
                 row, place = np.nonzero(np.isfinite(far) & (far <= ratio * far[:, :1]))
                 yield pa.RecordBatch.from_arrays(
@@ -99,7 +147,7 @@ def nearest_in_block(queries: pa.Table, points: pa.Table, most: int) -> pa.Table
     """The nearest ``most`` vectors of one block for each of its queries."""
     out = []
     if len(queries) and len(points):
-        vectors = np.array(points.column("embedding").to_pylist(), dtype=np.float64)
+        vectors = matrix(points.column("embedding"))
         ids = points.column("ids").to_pylist()
         for point, query in zip(queries.column("point").to_pylist(), queries.column("embedding").to_pylist()):
             far = np.sqrt(((vectors - np.array(query, dtype=np.float64)) ** 2).sum(axis=1))
@@ -140,7 +188,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     lists = build_lists(np.array([r["embedding"] for r in sample]), number)
     blocks = max(1, total // (number * BLOCK_SIZE))
     posted = to_lists(points, lists, COPIES, COPY_RATIO).withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks)))
-    asked = to_lists(queries.select("point", "embedding").dropDuplicates(["point"]), lists, PROBES, PROBE_RATIO)
+    asked = queries.select("point", "embedding").dropDuplicates(["point"])
+    asked = to_lists(asked, lists, lists_to_search(points, asked, lists, k), np.inf)
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     found = asked.groupBy("list", "block").cogroup(posted.groupBy("list", "block")).applyInArrow(
         lambda q, p: nearest_in_block(q, p, k + 1), "point long, vec_id long, score double")
