@@ -26,6 +26,7 @@ from folioscope.plans import build
 from folioscope.plans import feature_matrix as fm
 from folioscope.plans import load
 from folioscope.plans import market_ingest as mi
+from folioscope.plans import training_set as train
 from folioscope.plans import upsert as up
 from folioscope.session import work_path
 from folioscope.sources import labels as lab
@@ -350,6 +351,14 @@ def monthly_benchmark_comparison(spark: SparkSession, base_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- models
 
+def point_in_time_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features of every user-month as known at its end, with what became of the user; written by month."""
+    return train.write_training_set(
+        snap.read_raw_snapshots(spark, base_dir), lab.read_raw_labels(spark, base_dir), mkt.read_raw_market(spark, base_dir),
+        work_path(spark, base_dir, "training_set"),
+    )
+
+
 def next_archetype_model(spark: SparkSession, base_dir: str, score_from: str = nxt.SCORE_FROM) -> DataFrame:
     """Next-month archetype probabilities for user-months from ``score_from``, trained on earlier months."""
     return nxt.next_archetype_model(feature_matrix(spark, base_dir), score_from)

@@ -28,6 +28,7 @@ Rules worth knowing (they differ from the textbook statistics on purpose):
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,20 @@ RISK_COLUMNS = ["sharpe_ratio", "sortino_ratio", "max_drawdown", "portfolio_beta
 FEATURE_COLUMNS = PORTFOLIO_COLUMNS + BEHAVIOR_COLUMNS + RISK_COLUMNS
 KEY = ["user_id", "month"]
 
+
+@dataclass(frozen=True)
+class RiskSettings:
+    """The yearly risk-free rate, and window lengths and least counts in trading rows."""
+
+    risk_free_annual: float = RISK_FREE_ANNUAL
+    sharpe_window: int = SHARPE_WINDOW
+    sharpe_min_periods: int = SHARPE_MIN_PERIODS
+    beta_window: int = BETA_WINDOW
+    beta_min_periods: int = BETA_MIN_PERIODS
+
+
+DEFAULT_RISK = RiskSettings()
+
 _DAILY_INPUTS = ["user_id", "date", "aum", "num_positions", "top_holding_pct", "cash_pct",
                  "num_trades_today"]
 
@@ -117,27 +132,21 @@ def with_deposit_regularity(history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- trading rows
 
-def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
-    """Adds the benchmark and the trading-row returns and rolling ratios.
+def trading_returns(history: DataFrame, bench: DataFrame) -> DataFrame:
+    """Adds the benchmark and the trading-row returns.
 
-    ``bench`` holds ``date, benchmark_return, bench_mean, bench_var`` for every
-    trading date (it must be small; the caller decides how to broadcast it).
+    ``bench`` holds one row per trading date, so the calendar bounds its size
+    (a century has 26,000) and it is broadcast: daily rows aren't shuffled by date.
     A row is a trading row when its date is a trading date.  The trading
     return compares AUM with the user's previous trading row: NULL on the
     first one and from 0 to 0; a rise from 0 is skipped but counts as a
-    downside of 0.
-
-    Rolling frames count trading rows: ``trading_index`` numbers them, and a
-    range frame over it holds exactly the current and preceding trading rows
-    (calendar-only rows carry no values, so they add nothing).  Every
-    statistic is computed within its frame, so a large early return leaves no
-    rounding error behind.
+    downside of 0.  ``trading_index`` numbers the trading rows.
     """
     wu = _by_user()
     before = wu.rowsBetween(Window.unboundedPreceding, -1)
     upto = wu.rowsBetween(Window.unboundedPreceding, 0)
     trading = F.col("benchmark_return").isNotNull()
-    joined = history.join(bench, "date", "left").withColumn("is_trading", trading)
+    joined = history.join(F.broadcast(bench), "date", "left").withColumn("is_trading", trading)
     step0 = joined.select(
         "*",
         F.last(F.when(F.col("is_trading"), F.col("aum")), ignorenulls=True).over(before).alias("_prev_trading_aum"),
@@ -149,50 +158,71 @@ def trading_history(history: DataFrame, bench: DataFrame) -> DataFrame:
         "from_zero": F.col("is_trading") & rise_from_zero(F.col("aum"), prev_trading_aum),
     }).drop("_prev_trading_aum")
     tr = F.col("trading_return")
-    step2 = step1.withColumns({
-        "excess_return": tr - RISK_FREE_ANNUAL / PERIODS_PER_YEAR,
+    return step1.withColumns({
         "downside": F.when(F.col("from_zero"), F.lit(0.0))
                      .when(tr < 0, tr).when(tr >= 0, F.lit(0.0)),
         "product": tr * F.col("benchmark_return"),
     })
+
+
+def return_ratio(mean_excess: Column, deviation: Column) -> Column:
+    """Yearly mean excess return over a deviation: Sharpe over that of all returns, Sortino of the downside."""
+    return math.sqrt(PERIODS_PER_YEAR) * mean_excess / floor_at(deviation, DENOMINATOR_FLOOR)
+
+
+def beta_ratio(mean_product: Column, mean_return: Column, bench_mean: Column, bench_var: Column) -> Column:
+    return clip((mean_product - mean_return * bench_mean) / floor_at(bench_var, DENOMINATOR_FLOOR), -5.0, 5.0)
+
+
+def with_risk_ratios(traded: DataFrame, settings: RiskSettings = DEFAULT_RISK, suffix: str = "") -> DataFrame:
+    """Adds ``excess_return`` and the rolling ratios under ``settings``, with ``suffix`` behind their names.
+
+    ``traded`` comes from :func:`trading_returns`; its benchmark moments
+    ``bench_mean`` and ``bench_var`` must carry the same suffix.
+
+    Rolling frames count trading rows: a range frame over ``trading_index``
+    holds exactly the current and preceding trading rows (calendar-only rows
+    carry no values, so they add nothing).  Every statistic is computed within
+    its frame, so a large early return leaves no rounding error behind.
+    """
+    tr = F.col("trading_return")
+    traded = traded.withColumn(f"excess_return{suffix}", tr - settings.risk_free_annual / PERIODS_PER_YEAR)
     by_index = Window.partitionBy("user_id").orderBy("trading_index")
-    ex, dn, pr = F.col("excess_return"), F.col("downside"), F.col("product")
+    ex, dn, pr = F.col(f"excess_return{suffix}"), F.col("downside"), F.col("product")
     # Each window result is a column of its own, so that it is evaluated once.
-    f90 = by_index.rangeBetween(1 - SHARPE_WINDOW, 0)
-    f60 = by_index.rangeBetween(1 - BETA_WINDOW, 0)
-    step3 = step2.withColumns({
-        "_n90": F.count(tr).over(f90),
-        "_n_dn90": F.count(dn).over(f90),
-        "_mean_ex90": F.avg(ex).over(f90),
-        "_sd_tr90": F.stddev_samp(tr).over(f90),
-        "_sd_dn90": F.stddev_samp(dn).over(f90),
-        "_n60": F.count(tr).over(f60),
-        "_mean_tr60": F.avg(tr).over(f60),
-        "_mean_pr60": F.avg(pr).over(f60),
-    })
-    n90, n_dn, n60 = F.col("_n90"), F.col("_n_dn90"), F.col("_n60")
-    mean_ex = F.col("_mean_ex90")
-    sharpe = enforce_min_count(
-        math.sqrt(PERIODS_PER_YEAR) * mean_ex / floor_at(F.col("_sd_tr90"), DENOMINATOR_FLOOR),
-        n90, minimum=SHARPE_MIN_PERIODS,
-    )
-    sortino = enforce_min_count(
-        math.sqrt(PERIODS_PER_YEAR) * mean_ex / floor_at(F.col("_sd_dn90"), DENOMINATOR_FLOOR),
-        n90, n_dn, minimum=SHARPE_MIN_PERIODS,
-    )
-    mean_p = enforce_min_count(F.col("_mean_pr60"), n60, minimum=BETA_MIN_PERIODS)
-    mean_r = enforce_min_count(F.col("_mean_tr60"), n60, minimum=BETA_MIN_PERIODS)
-    beta = clip(
-        (mean_p - mean_r * F.col("bench_mean")) / floor_at(F.col("bench_var"), DENOMINATOR_FLOOR),
-        -5.0, 5.0,
-    )
+    sharpe_frame = by_index.rangeBetween(1 - settings.sharpe_window, 0)
+    beta_frame = by_index.rangeBetween(1 - settings.beta_window, 0)
+    stats = {
+        "_n": F.count(tr).over(sharpe_frame),
+        "_n_dn": F.count(dn).over(sharpe_frame),
+        "_mean_ex": F.avg(ex).over(sharpe_frame),
+        "_sd_tr": F.stddev_samp(tr).over(sharpe_frame),
+        "_sd_dn": F.stddev_samp(dn).over(sharpe_frame),
+        "_n_beta": F.count(tr).over(beta_frame),
+        "_mean_tr": F.avg(tr).over(beta_frame),
+        "_mean_pr": F.avg(pr).over(beta_frame),
+    }
+    sharpe = enforce_min_count(return_ratio(F.col("_mean_ex"), F.col("_sd_tr")), F.col("_n"),
+                               minimum=settings.sharpe_min_periods)
+    sortino = enforce_min_count(return_ratio(F.col("_mean_ex"), F.col("_sd_dn")), F.col("_n"), F.col("_n_dn"),
+                                minimum=settings.sharpe_min_periods)
+    moments = F.col(f"bench_mean{suffix}"), F.col(f"bench_var{suffix}")
+    beta = enforce_min_count(beta_ratio(F.col("_mean_pr"), F.col("_mean_tr"), *moments), F.col("_n_beta"),
+                             minimum=settings.beta_min_periods)
     on_trading = F.col("is_trading")
-    helpers = ["_n90", "_n_dn90", "_mean_ex90", "_sd_tr90", "_sd_dn90", "_n60", "_mean_tr60", "_mean_pr60"]
-    return step3.withColumns({
-        "sharpe_ratio": F.when(on_trading, sharpe),
-        "sortino_ratio": F.when(on_trading, sortino),
-        "portfolio_beta": F.when(on_trading, beta),
-    }).drop(*helpers)
+    return traded.withColumns(stats).withColumns({
+        f"sharpe_ratio{suffix}": F.when(on_trading, sharpe),
+        f"sortino_ratio{suffix}": F.when(on_trading, sortino),
+        f"portfolio_beta{suffix}": F.when(on_trading, beta),
+    }).drop(*stats)
+
+
+def trading_history(history: DataFrame, bench: DataFrame, settings: RiskSettings = DEFAULT_RISK) -> DataFrame:
+    """Adds the benchmark, the trading-row returns and the rolling ratios.
+
+    ``bench`` holds ``date, benchmark_return, bench_mean, bench_var`` for every trading date.
+    """
+    return with_risk_ratios(trading_returns(history, bench), settings)
 
 
 # ---------------------------------------------------------------- monthly aggregates
@@ -299,13 +329,14 @@ def behavioral_features(daily: DataFrame) -> DataFrame:
     return hist.groupBy(*KEY).agg(*aggs).select(*KEY, *behavior_projection())
 
 
-def risk_features(daily: DataFrame, bench: DataFrame) -> DataFrame:
+def risk_features(daily: DataFrame, bench: DataFrame, settings: RiskSettings = DEFAULT_RISK) -> DataFrame:
     """Month-end Sharpe, Sortino and beta with the month's drawdown.
 
-    One row per user-month having at least one trading row.
+    One row per user-month having at least one trading row.  The moments in
+    ``bench`` must be those of the settings' beta window.
     """
     hist = _with_month(daily.select(*_DAILY_INPUTS))
-    traded = trading_history(hist, bench)
+    traded = trading_history(hist, bench, settings)
     return (
         traded.groupBy(*KEY)
         .agg(*risk_aggs())
@@ -314,7 +345,7 @@ def risk_features(daily: DataFrame, bench: DataFrame) -> DataFrame:
     )
 
 
-def monthly_features(daily: DataFrame, bench: DataFrame) -> DataFrame:
+def monthly_features(daily: DataFrame, bench: DataFrame, settings: RiskSettings = DEFAULT_RISK) -> DataFrame:
     """All fourteen features per user-month, in one pass over the daily rows.
 
     Risk columns are NULL on user-months without a trading row, exactly as a
@@ -322,9 +353,13 @@ def monthly_features(daily: DataFrame, bench: DataFrame) -> DataFrame:
     """
     # The trading-row windows run first, over the narrow input: their sliding
     # frames buffer fewer columns than they would after the calendar history.
-    traded = trading_history(daily.select(*_DAILY_INPUTS), bench)
-    hist = with_deposit_regularity(calendar_history(traded))
+    traded = trading_history(daily.select(*_DAILY_INPUTS), bench, settings)
+    return summed_up(with_deposit_regularity(calendar_history(traded)))
+
+
+def summed_up(history: DataFrame) -> DataFrame:
+    """The fourteen features of each user-month from its daily rows with all their histories."""
     aggs = portfolio_aggs() + behavior_aggs() + risk_aggs()
-    return hist.groupBy(*KEY).agg(*aggs).select(
+    return history.groupBy(*KEY).agg(*aggs).select(
         *KEY, *portfolio_projection(), *behavior_projection(), *risk_projection()
     )

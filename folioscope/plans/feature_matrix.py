@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from folioscope.operators.features import FEATURE_COLUMNS, KEY, monthly_features
+from folioscope.operators.features import DEFAULT_RISK, FEATURE_COLUMNS, KEY, RiskSettings, monthly_features
 from folioscope.operators.timeseries import benchmark_moments, benchmark_returns
 
 log = logging.getLogger(__name__)
@@ -35,20 +35,19 @@ MATRIX_SCHEMA = StructType(
 )
 
 
-def benchmark_frame(market: DataFrame) -> DataFrame:
+def benchmark_frame(market: DataFrame, settings: RiskSettings = DEFAULT_RISK) -> DataFrame:
     """Benchmark return and its trailing moments on every trading date."""
-    return benchmark_moments(benchmark_returns(market))
+    return benchmark_moments(benchmark_returns(market), settings.beta_window, settings.beta_min_periods)
 
 
-def feature_matrix(daily: DataFrame, labels: DataFrame, market: DataFrame) -> DataFrame:
+def feature_matrix(daily: DataFrame, labels: DataFrame, market: DataFrame,
+                   settings: RiskSettings = DEFAULT_RISK) -> DataFrame:
     """One row per user-month with a prepared row, for each of its labels.
 
-    The benchmark (one row per trading date) is broadcast after a size check;
-    labels join from the left, so labels of user-months without daily rows
+    Labels join from the left, so labels of user-months without daily rows
     vanish and two differing labels give two rows.
     """
-    bench = benchmark_frame(market)
-    monthly = monthly_features(daily, bench)
+    monthly = monthly_features(daily, benchmark_frame(market, settings), settings)
     return monthly.join(labels.select(*KEY, *LABEL_VALUE_COLUMNS), KEY, "left").select(*MATRIX_COLUMNS)
 
 

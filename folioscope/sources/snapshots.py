@@ -15,6 +15,8 @@ large share of the feed never lands whole in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,28 +47,51 @@ def row_fingerprint(cols=SNAPSHOT_VALUE_COLUMNS) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols], mask)
 
 
-def snapshot_versions(raw: DataFrame) -> DataFrame:
+def _micros(c: str) -> Column:
+    """Microseconds since 1970 by the clock that a timestamp shows, 0 when it is missing."""
+    t = F.col(c)
+    days, seconds = F.datediff(t, F.lit("1970-01-01")), F.hour(t) * 3600 + F.minute(t) * 60
+    micros = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return F.coalesce((days.cast("long") * 86_400 + seconds) * 1_000_000 + micros, F.lit(0).cast("long"))
+
+
+def _ranked(fingerprint: Column) -> Column:
+    """A number that orders versions by ``loaded_at``, then by fingerprint.
+
+    A decimal has a fixed width, so its maximum needs no sort, unlike that of a struct.
+    """
+    return F.col("_loaded").cast("decimal(18,0)") * F.lit(Decimal(2 ** 64)) + fingerprint.cast("decimal(19,0)")
+
+
+def snapshot_versions(raw: DataFrame, *also_by: str) -> DataFrame:
     """One row per stored ``(user_id, date)`` with its latest version.
 
     Columns: the eleven snapshot columns of the chosen (latest) version, with
     NaN turned into NULL, ``conflict`` (differing rows share the latest
     ``loaded_at``) and ``reason`` (NULL when the user-day is kept).
+    Further columns ``also_by`` split the rows of a user-day into groups with a
+    latest version each.
     """
     fp = row_fingerprint()
-    latest = F.struct(
-        F.col("loaded_at"), fp.alias("fp"), *[F.col(c) for c in SNAPSHOT_VALUE_COLUMNS]
-    )
-    lowest_at_latest = F.struct(F.col("loaded_at"), F.bitwise_not(fp).alias("nfp"))
-    agg = raw.groupBy("user_id", "date").agg(
-        F.max(latest).alias("top"),
-        F.max(lowest_at_latest).alias("low"),
+    raw = raw.select(*SNAPSHOT_COLUMNS, *also_by, _micros("loaded_at").alias("_loaded"))
+    raw = raw.select("*", _ranked(fp).alias("_high"), _ranked(F.bitwise_not(fp)).alias("_low"))
+    agg = raw.groupBy("user_id", "date", *also_by).agg(
+        # Any of the latest rows will do: if they differ, the user-day is rejected.
+        *[F.max_by(c, "_loaded").alias(c) for c in SNAPSHOT_VALUE_COLUMNS],
+        F.max("loaded_at").alias("loaded_at"),
+        F.max("_loaded").alias("_loaded"),
+        F.max("_high").alias("_high"),
+        F.max("_low").alias("_low"),
     )
+    # A fingerprint and its complement add up to -1, if the latest rows have only one.
+    latest = F.col("_loaded").cast("decimal(18,0)") * F.lit(Decimal(2 ** 65))
     chosen = agg.select(
         "user_id",
         "date",
-        *[_nan_free_field(c) for c in SNAPSHOT_VALUE_COLUMNS],
-        F.col("top.loaded_at").alias("loaded_at"),
-        (F.col("top.fp") != F.bitwise_not(F.col("low.nfp"))).alias("conflict"),
+        *also_by,
+        *[_nan_free(c) for c in SNAPSHOT_VALUE_COLUMNS],
+        "loaded_at",
+        (F.col("_high") + F.col("_low") != latest - 1).alias("conflict"),
     )
     key_missing = F.col("user_id").isNull() | F.col("date").isNull()
     reason = (
@@ -77,11 +102,6 @@ def snapshot_versions(raw: DataFrame) -> DataFrame:
     return chosen.withColumn("reason", reason)
 
 
-def _nan_free_field(c: str) -> Column:
-    v = F.col("top")[c]
-    return (v if c in ("num_positions", "num_trades_today") else nan_to_null(v)).alias(c)
-
-
 def prepare_snapshots(raw: DataFrame) -> DataFrame:
     """The prepared daily rows: one valid latest version per user-day."""
     return snapshot_versions(raw).filter(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
