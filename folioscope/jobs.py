@@ -33,6 +33,7 @@ from folioscope.sources import labels as lab
 from folioscope.sources import market as mkt
 from folioscope.sources import quotes
 from folioscope.sources import snapshots as snap
+from folioscope.sources.contracts import CONTRACTS
 from folioscope.sources.tables import read_table, stream_path
 from folioscope.streaming import market as stream_mkt
 from folioscope.streaming import monitor as stream_mon
@@ -59,27 +60,34 @@ def benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- loaders
+# With ``strict`` a loader raises before it writes anything if the stored table breaks its contract.
 
-def load_portfolio_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_portfolio_snapshots(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Latest valid version of every user-day of the snapshot feed.
 
     Writes the quarantined rows and the users whose largest gap between
     loaded dates exceeds one day.
     """
+    if strict:
+        strict_input_validation(spark, base_dir, strict=True, tables=("portfolio_snapshots",))
     return load.load_snapshots(snap.read_raw_snapshots(spark, base_dir), work_path(spark, base_dir, "load"))
 
 
-def load_user_states(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_user_states(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Distinct valid monthly labels, aligned to the first of the month; rejected rows are written."""
+    if strict:
+        strict_input_validation(spark, base_dir, strict=True, tables=("user_states",))
     return load.load_labels(lab.read_raw_labels(spark, base_dir), work_path(spark, base_dir, "load"))
 
 
-def load_market_data(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_market_data(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Usable, unambiguous daily bars, one per ticker and date.
 
     Writes the rejected bars and the tickers whose largest gap between
     trading dates exceeds five days.
     """
+    if strict:
+        strict_input_validation(spark, base_dir, strict=True, tables=("market_data",))
     return load.load_market(mkt.read_raw_market(spark, base_dir), work_path(spark, base_dir, "load"))
 
 
@@ -117,6 +125,15 @@ def rule_violation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def strict_input_validation(spark: SparkSession, base_dir: str, strict: bool = False,
+                            tables: tuple[str, ...] = tuple(CONTRACTS)) -> DataFrame:
+    """Whether each raw table meets its whole contract; with ``strict`` any broken rule raises, all of them named."""
+    report = val.validation_verdicts(*[(_raw(spark, base_dir, name), CONTRACTS[name]) for name in tables])
+    if strict:
+        val.require_accepted(report)
+    return report
+
+
 def schema_coercion_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return val.schema_coercion_report(
         _raw(spark, base_dir, "portfolio_snapshots"), _raw(spark, base_dir, "user_states"),
@@ -385,8 +402,13 @@ def lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
 DEFAULT_CUTOFF = "2023-12-01 00:00:00"
 
 
-def build_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate inputs, write prepared and quarantined rows, write and check the matrix."""
+def build_feature_matrix(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Validate inputs, write prepared and quarantined rows, write and check the matrix.
+
+    With ``strict`` a raw table that breaks its contract raises before anything is written.
+    """
+    if strict:
+        strict_input_validation(spark, base_dir, strict=True)
     report = build.build_feature_matrix(
         spark,
         snap.read_raw_snapshots(spark, base_dir),

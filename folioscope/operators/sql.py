@@ -250,6 +250,23 @@ SELECT 'market_data', entity, CAST(coalesce(max(gap), 0) AS INTEGER), coalesce(m
 FROM bar_gaps GROUP BY entity
 """
 
+# Holds for tables with all declared columns in their declared types.
+INPUT_VALIDATION_SQL = f"""
+WITH broken AS (
+    SELECT table_name, rule || ':' || column_name AS rule FROM ({RULE_VIOLATION_REPORT_SQL}) WHERE violations > 0
+    UNION
+    SELECT table_name, 'date_gap:date' FROM ({DATE_GAP_CHECK_SQL}) WHERE NOT passed
+),
+stored AS (
+    SELECT 'portfolio_snapshots' AS table_name, count(*) AS row_count FROM portfolio_snapshots
+    UNION ALL SELECT 'user_states', count(*) FROM user_states
+    UNION ALL SELECT 'market_data', count(*) FROM market_data
+)
+SELECT table_name, any_value(row_count) AS row_count,
+    coalesce(list(rule ORDER BY rule) FILTER (rule IS NOT NULL), []) AS broken_rules, count(rule) = 0 AS accepted
+FROM stored LEFT JOIN broken USING (table_name) GROUP BY table_name
+"""
+
 DUPLICATE_KEY_REPORT_SQL = """
 WITH snap AS (
     SELECT user_id AS entity, date AS day, count(*) AS rows,
