@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioscope.functions.columns import month_start
 from folioscope.models import churn_risk as churn
 from folioscope.models import lifetime_value as ltv
 from folioscope.models import next_archetype as nxt
@@ -386,9 +387,17 @@ def investor_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     return seg.investor_segmentation(feature_matrix(spark, base_dir))
 
 
-def churn_risk_30_90(spark: SparkSession, base_dir: str) -> DataFrame:
-    """30- and 90-day churn risk of every user not churned at its latest labelled month."""
-    return churn.churn_risk_30_90(feature_matrix(spark, base_dir))
+def churn_risk_30_90(spark: SparkSession, base_dir: str, score_from: str = churn.SCORE_FROM) -> DataFrame:
+    """Risk of churning within one and three months for every live user-month from ``score_from``.
+
+    Writes the concordance of both risks with what happened to ``churn_risk/concordance`` in the work folder.
+    """
+    features = point_in_time_training_set(spark, base_dir)
+    months = prepared_daily(spark, base_dir).select("user_id", month_start("date").alias("month"))
+    scored = churn.churn_risk(months, features, prepared_labels(spark, base_dir), score_from).checkpoint()
+    report = spark.createDataFrame(list(churn.concordance(scored).items()), "risk string, concordance double")
+    report.write.mode("overwrite").parquet(work_path(spark, base_dir, "churn_risk", "concordance"))
+    return scored.select("user_id", "month", *churn.HORIZONS)
 
 
 def lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,90 +1,108 @@
-"""Risk of churning within 30 and 90 days: a Weibull survival model over monthly features.
+"""Risk of churning within one and three months: a discrete-time survival model over monthly features.
 
-Each non-churned user-month with exactly one archetype starts a spell.  The
-spell ends at the same user's first later churned month, with the event
-observed, or at the user's last labelled month, censored.  A spell that
-ends in its own month carries no time at risk and is left out of fitting.
-Spark MLlib's accelerated-failure-time regression fits a Weibull model of
-the spell length in days on the current archetype and the monthly features.
+A live user-month is followed for three months, for as long as the labels say that the user hasn't
+churned.  Every month survived or not is one row of the fit, with features as known at the start's
+close, so nothing that happens later enters.  A logistic model gives the chance of churning in the
+first, second and third month (the hazard), and the hazards give the risk:
+``1 - (1 - h1)(1 - h2)(1 - h3)``.
 
-For each user whose latest labelled month is not churned, the fitted model
-gives ``P(churn within t days) = 1 - exp(-(t / lambda) ** k)``, with
-``lambda = exp(x . beta + b)`` and ``k = 1 / scale``.
-
-The windows follow the matrix's ``user_id`` partitioning; no exchange is
-added before fitting.
+Whether the archetype and the features enter the model is decided on the last months before scoring.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import AFTSurvivalRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.models.inputs import (
-    FEATURE_INPUTS,
-    MISSING_INPUTS,
-    feature_ranges,
-    imputed,
-    signed_log,
-    single_archetype_months,
-)
-from folioscope.operators.features import FEATURE_COLUMNS
+from folioscope.models.inputs import FEATURE_INPUTS, MISSING_INPUTS, feature_ranges, imputed, transformed
+from folioscope.models.log_odds import LogOdds, best_inputs, fit_log_odds
+from folioscope.operators.features import KEY
+from folioscope.operators.point_in_time import becomes, labels_ahead
 from folioscope.sources.contracts import ARCHETYPES
 
-HORIZONS_DAYS = (30, 90)
-LIVE_ARCHETYPES = [a for a in ARCHETYPES if a != "churned"]
-OUTPUT_COLUMNS = ["user_id", "month", "archetype", "risk_30d", "risk_90d"]
-
-
-def churn_spells(matrix: DataFrame) -> DataFrame:
-    """Non-churned single-archetype user-months with spell length in days and event flag."""
-    months = single_archetype_months(matrix)
-    by_user_after = Window.partitionBy("user_id").orderBy("month").rowsBetween(1, Window.unboundedFollowing)
-    next_churn = F.min(F.when(F.col("archetype") == "churned", F.col("month"))).over(by_user_after)
-    last_month = F.max("month").over(Window.partitionBy("user_id"))
-    spells = (
-        months.withColumn("_churn", next_churn)
-        .withColumn("_last", last_month)
-        .filter(F.col("archetype") != "churned")
-    )
-    end = F.coalesce(F.col("_churn"), F.col("_last"))
-    return spells.withColumn("duration_days", F.datediff(end, F.col("month")).cast("double")).withColumn(
-        "event", F.col("_churn").isNotNull().cast("double")
-    ).drop("_churn")
-
-
-def _inputs(spells: DataFrame) -> DataFrame:
-    return spells.select(
-        "user_id", "month", "archetype", "duration_days", "event", "_last",
-        *[signed_log(c).alias(f"x_{c}") for c in FEATURE_COLUMNS],
-        *[(F.col("archetype") == a).cast("double").alias(f"is_{a}") for a in LIVE_ARCHETYPES[1:]],
-    )
-
-
-def churn_risk_30_90(matrix: DataFrame, horizons: tuple[int, int] = HORIZONS_DAYS) -> DataFrame:
-    """30- and 90-day churn risk of every user whose latest labelled month is not churned."""
-    rows = _inputs(churn_spells(matrix)).checkpoint(eager=True)
-    fitting = rows.filter(F.col("duration_days") > 0)
-    ranges = feature_ranges(fitting)
-    names = FEATURE_INPUTS + MISSING_INPUTS + [f"is_{a}" for a in LIVE_ARCHETYPES[1:]]
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=names, outputCol="features"),
-        AFTSurvivalRegression(labelCol="duration_days", censorCol="event", featuresCol="features",
-                              maxIter=100, tol=1e-6),
-    ])
-    model = pipeline.fit(imputed(fitting, ranges))
-    aft = model.stages[-1]
-    shape = 1.0 / aft.scale
-    # Each user's latest labelled month, when it is not churned.
-    current = imputed(rows.filter(F.col("month") == F.col("_last")), ranges)
-    scored = model.transform(current)  # prediction = lambda, the Weibull scale in days
-
-    def risk(days: int):
-        return 1.0 - F.exp(-F.pow(F.lit(float(days)) / F.col("prediction"), F.lit(shape)))
-
-    short, long = horizons
-    return scored.select("user_id", "month", "archetype", risk(short).alias(f"risk_{short}d"),
-                         risk(long).alias(f"risk_{long}d"))
+# First month that is scored; outcomes are learned up to the month before it.
+SCORE_FROM = "2023-07-01"
+VALIDATION_MONTHS = 3
+# Months ahead that the two risks cover.
+HORIZONS = {"risk_30d": 1, "risk_90d": 3}
+LONGEST = max(HORIZONS.values())
+
+PERIOD_INPUTS = [f"period_{k}" for k in range(2, LONGEST + 1)]
+ARCHETYPE_INPUTS = [f"is_{a}" for a in ARCHETYPES if a not in ("churned", ARCHETYPES[0])]
+INPUT_SETS = {
+    "period": PERIOD_INPUTS,
+    "archetype": PERIOD_INPUTS + ARCHETYPE_INPUTS,
+    "features": PERIOD_INPUTS + ARCHETYPE_INPUTS + FEATURE_INPUTS + MISSING_INPUTS,
+}
+
+
+def live_months(user_months: DataFrame, known_features: DataFrame, labels: DataFrame) -> DataFrame:
+    """User-months with a label other than churned, their model inputs and the labels ahead.
+
+    ``known_features`` holds features as known at each month's close; a user-month that the close
+    didn't know has none, and counts as missing all of them.
+    """
+    rows = user_months.select(*KEY).distinct().join(labels_ahead(labels, LONGEST), KEY).filter(F.col("ahead_0") != "churned")
+    labels_kept = [f"ahead_{k}" for k in range(LONGEST + 1)]
+    rows = rows.join(known_features.drop(*labels_kept), KEY, "left")
+    return transformed(rows, [*KEY, *labels_kept]).withColumns(
+        {f"is_{a}": (F.col("ahead_0") == a).cast("double") for a in ARCHETYPES if f"is_{a}" in ARCHETYPE_INPUTS})
+
+
+def followed_months(rows: DataFrame, until: Column) -> DataFrame:
+    """One row per live user-month and month ahead, before ``until``, at whose start the user hadn't churned.
+
+    ``churned`` is 1 if that month's label says so.  A missing label ends the follow-up.
+    """
+    still_live, steps = F.lit(True), []
+    for k in range(1, LONGEST + 1):
+        label = F.col(f"ahead_{k}")
+        steps.append(F.when(still_live & label.isNotNull(), F.struct(F.lit(k).alias("period"), (label == "churned").cast("double").alias("churned"))))
+        still_live = still_live & F.coalesce(label != "churned", F.lit(False))
+    followed = rows.select("*", F.inline(F.array_compact(F.array(*steps))))
+    return followed.withColumn("outcome_month", F.add_months("month", F.col("period"))).filter(
+        F.col("outcome_month") < until).withColumns(
+        {f"period_{k}": (F.col("period") == k).cast("double") for k in range(2, LONGEST + 1)})
+
+
+def risk(model: LogOdds, months: int) -> Column:
+    """The chance of churning in any of the next ``months``."""
+    survived = F.lit(1.0)
+    for k in range(1, months + 1):
+        survived = survived * (1 - model.probability(**{p: float(p == f"period_{k}") for p in PERIOD_INPUTS}))
+    return 1 - survived
+
+
+def churn_risk(user_months: DataFrame, known_features: DataFrame, labels: DataFrame,
+               score_from: str = SCORE_FROM) -> DataFrame:
+    """Both risks of every live user-month from ``score_from``, with whether they came true.
+
+    ``churned_30d`` and ``churned_90d`` are null while labels are missing.
+    """
+    rows = live_months(user_months, known_features, labels).checkpoint()
+    start = F.lit(score_from).cast("date")
+    followed = followed_months(rows, start)
+    ranges = feature_ranges(followed)
+    followed = imputed(followed, ranges).checkpoint()
+    late = F.col("outcome_month") >= F.add_months(start, -VALIDATION_MONTHS)
+    inputs = INPUT_SETS[best_inputs(followed, late, "churned", INPUT_SETS)]
+    model = fit_log_odds(followed, "churned", inputs)
+    scored = imputed(rows.filter(F.col("month") >= start), ranges)
+    return scored.select(*KEY, *[risk(model, k).alias(name) for name, k in HORIZONS.items()],
+                         *[becomes("churned", k).alias(name.replace("risk", "churned")) for name, k in HORIZONS.items()])
+
+
+def concordance(scored: DataFrame) -> dict[str, float | None]:
+    """Per risk, how often a user who churned had the higher risk than one who didn't (ties count half).
+
+    It is the area under the ROC curve, which comes from ranks, not from pairs; None if all users agree.
+    """
+    found = {}
+    for name in HORIZONS:
+        came_true = F.col(name.replace("risk", "churned"))
+        rows = scored.filter(came_true.isNotNull()).select(F.col(name).alias("risk"), came_true.cast("double").alias("label"))
+        mixed = rows.select("label").distinct().count() == 2
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label", numBins=0)
+        found[name] = area.evaluate(rows) if mixed else None
+    return found

@@ -204,26 +204,30 @@ def deposit_regularity(versions: DataFrame) -> DataFrame:
     return users.select("user_id", F.inline(F.transform(own, at_close)))
 
 
-def outcomes(labels: DataFrame) -> DataFrame:
-    """Each month's label, the next one, and what the following three say, where labels leave no doubt.
+def labels_ahead(labels: DataFrame, months: int = OUTCOME_MONTHS) -> DataFrame:
+    """``ahead_0`` to ``ahead_<months>``: a user's archetype in each month and the months after it.
 
-    A user-month with several archetypes counts as unlabelled.
+    There is a row for every month with any of them.  A user-month with several archetypes counts as unlabelled.
     """
     single = labels.groupBy(*KEY).agg(F.min("archetype").alias("archetype"), F.max("archetype").alias("other")).filter(
         F.col("archetype") == F.col("other"))
-    ahead = single.select("user_id", "archetype", F.posexplode(F.array(
-        *[F.add_months("month", -k) for k in range(OUTCOME_MONTHS + 1)])).alias("ahead", "month"))
-
-    def any_later(archetype: str) -> Column:
-        later = F.col("ahead") > 0
-        return F.when(F.count_if(later) == OUTCOME_MONTHS, F.bool_or(later & (F.col("archetype") == archetype)))
-
-    return ahead.groupBy(*KEY).agg(
-        F.max(F.when(F.col("ahead") == 0, F.col("archetype"))).alias("archetype"),
-        F.max(F.when(F.col("ahead") == 1, F.col("archetype"))).alias("next_archetype"),
-        any_later("churned").alias("churned_3m"),
-        any_later("high_value").alias("high_value_3m"),
-    )
+    spread = single.select("user_id", "archetype", F.posexplode(F.array(
+        *[F.add_months("month", -k) for k in range(months + 1)])).alias("ahead", "month"))
+    return spread.groupBy(*KEY).agg(
+        *[F.max(F.when(F.col("ahead") == k, F.col("archetype"))).alias(f"ahead_{k}") for k in range(months + 1)])
+
+
+def becomes(archetype: str, months: int) -> Column:
+    """Whether any of the next ``months`` labels is ``archetype``; null unless all are known."""
+    later = F.array(*[F.col(f"ahead_{k}") for k in range(1, months + 1)])
+    return F.when(F.forall(later, lambda a: a.isNotNull()), F.array_contains(later, archetype))
+
+
+def outcomes(labels: DataFrame) -> DataFrame:
+    """Each month's label, the next one, and whether the following three say churned or high-value."""
+    return labels_ahead(labels).select(
+        *KEY, F.col("ahead_0").alias("archetype"), F.col("ahead_1").alias("next_archetype"),
+        becomes("churned", OUTCOME_MONTHS).alias("churned_3m"), becomes("high_value", OUTCOME_MONTHS).alias("high_value_3m"))
 
 
 def training_set(versions: DataFrame, labels: DataFrame, bench: DataFrame,

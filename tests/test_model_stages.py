@@ -10,7 +10,6 @@ from pyspark.sql import Row
 
 from conftest import data_dir, duck
 from folioscope import jobs
-from folioscope.models import churn_risk as cr
 from folioscope.models import lifetime_value as lv
 from folioscope.models import segmentation as seg
 from folioscope.operators import sql as osql
@@ -51,45 +50,6 @@ def test_bic_counts_full_covariance_parameters():
     assert seg.bic(-100.0, 2, 3, 50) == pytest.approx(200.0 + 19 * math.log(50))
 
 
-def test_churn_spells_on_built_rows(spark):
-    # Made-up matrix rows: a user who churns after two months, one never seen churning,
-    # and a month with two archetypes that starts no spell.
-    d = dt.date
-    rows = [
-        _matrix_row("a", d(2023, 1, 1), "casual"),
-        _matrix_row("a", d(2023, 2, 1), "active"),
-        _matrix_row("a", d(2023, 3, 1), "churned"),
-        _matrix_row("a", d(2023, 4, 1), "churned"),
-        _matrix_row("b", d(2023, 1, 1), "high_value"),
-        _matrix_row("b", d(2023, 2, 1), "high_value", initial="high_value"),
-        _matrix_row("b", d(2023, 2, 1), "active"),
-        _matrix_row("b", d(2023, 5, 1), "high_value"),
-    ]
-    got = {(r.user_id, r.month): (r.duration_days, r.event)
-           for r in cr.churn_spells(spark.createDataFrame(rows)).collect()}
-    assert got == {
-        ("a", d(2023, 1, 1)): (59.0, 1.0),
-        ("a", d(2023, 2, 1)): (28.0, 1.0),
-        ("b", d(2023, 1, 1)): (120.0, 0.0),
-        ("b", d(2023, 5, 1)): (0.0, 0.0),
-    }
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_churn_risk_scores_every_live_user(spark, folder):
-    base = data_dir(folder)
-    _, single = _single_months(base)
-    latest = {}
-    for (user, month), a in single.items():
-        if user not in latest or month > latest[user][0]:
-            latest[user] = (month, a)
-    want = {(u, m) for u, (m, a) in latest.items() if a != "churned"}
-    out = jobs.churn_risk_30_90(spark, base).collect()
-    assert {(r.user_id, r.month) for r in out} == want
-    for r in out:
-        assert 0.0 <= r.risk_30d <= r.risk_90d <= 1.0
-
-
 def test_value_coefficients_match_path_enumeration():
     summary = [
         {"from_archetype": "casual", "to_archetype": "casual", "steps": 6, "sum_log_growth": 6 * 0.01, "growth_steps": 6},
