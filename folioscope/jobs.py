@@ -15,6 +15,7 @@ from folioscope.models import churn_risk as churn
 from folioscope.models import lifetime_value as ltv
 from folioscope.models import next_archetype as nxt
 from folioscope.models import segmentation as seg
+from folioscope.models import uplift as upl
 from folioscope.operators import activity as act
 from folioscope.operators import daily
 from folioscope.operators import features as feat
@@ -400,6 +401,16 @@ def churn_risk_30_90(spark: SparkSession, base_dir: str, score_from: str = churn
     return scored.select("user_id", "month", *churn.HORIZONS)
 
 
+def retention_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _raw(spark, base_dir, "retention_actions").withColumn("assigned_on", F.col("assigned_on").cast("date"))
+
+
+def uplift_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each retention action lowers the churn risk of every user enrolled in a campaign."""
+    return upl.uplift_estimate(retention_actions(spark, base_dir), point_in_time_training_set(spark, base_dir),
+                               prepared_labels(spark, base_dir))
+
+
 def lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """12- and 24-month discounted management fees on each user's forecast AUM."""
     return ltv.lifetime_value(feature_matrix(spark, base_dir))
