@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.functions.columns import month_start
+from folioscope.models import backtest as back
 from folioscope.models import churn_risk as churn
 from folioscope.models import lifetime_value as ltv
 from folioscope.models import next_archetype as nxt
@@ -383,6 +384,12 @@ def next_archetype_model(spark: SparkSession, base_dir: str, score_from: str = n
     return nxt.next_archetype_model(feature_matrix(spark, base_dir), score_from)
 
 
+def lifecycle_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each month's archetypes are predicted from the months before; scored rows stay in the work folder."""
+    return back.lifecycle_model_backtest(point_in_time_training_set(spark, base_dir),
+                                         work_path(spark, base_dir, "backtest", "scored"))
+
+
 def investor_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Behavioural segment of every user-month from a Gaussian mixture of up to eight components."""
     return seg.investor_segmentation(feature_matrix(spark, base_dir))

@@ -24,7 +24,7 @@ months well and still predict later months worse than the archetype alone.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -91,9 +91,10 @@ ARCHETYPE_INPUTS = [f"is_{a}" for a in ARCHETYPES]
 INPUT_SETS = {"archetype": ARCHETYPE_INPUTS, "archetype_and_features": ARCHETYPE_INPUTS + FEATURE_INPUTS + MISSING_INPUTS}
 
 
-def _fit(train: DataFrame, inputs: list[str], reg: float):
+def fit_archetypes(train: DataFrame, inputs: list[str], reg: float, steps: int = 100) -> PipelineModel:
+    """Class probabilities of the next archetype from some columns of :func:`model_inputs`."""
     assemble = VectorAssembler(inputCols=inputs, outputCol="features")
-    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=100, tol=1e-6,
+    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=steps, tol=1e-6,
                             standardization=True)
     return Pipeline(stages=[assemble, lr]).fit(train)
 
@@ -117,7 +118,7 @@ def choose_model(train: DataFrame, score_from: str, validation_months: int = VAL
     losses = {}
     for rank, (name, inputs) in enumerate(INPUT_SETS.items()):
         for reg in grid:
-            losses[(name, reg)] = (evaluator.evaluate(_fit(early, inputs, reg).transform(late)), rank, -reg)
+            losses[(name, reg)] = (evaluator.evaluate(fit_archetypes(early, inputs, reg).transform(late)), rank, -reg)
     return min(losses, key=losses.get)
 
 
@@ -138,7 +139,7 @@ def next_archetype_model(matrix: DataFrame, score_from: str = SCORE_FROM) -> Dat
     ranges = feature_ranges(train_rows)
     train = imputed(train_rows, ranges)
     name, reg = choose_model(train, score_from)
-    model = _fit(train, INPUT_SETS[name], reg)
+    model = fit_archetypes(train, INPUT_SETS[name], reg)
     scored = model.transform(imputed(inputs.filter(F.col("month") >= cutoff), ranges))
     probs = vector_to_array("probability")
     return scored.select(
