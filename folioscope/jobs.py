@@ -18,11 +18,13 @@ from folioscope.models import next_archetype as nxt
 from folioscope.models import segmentation as seg
 from folioscope.models import uplift as upl
 from folioscope.operators import activity as act
-from folioscope.operators import daily
+from folioscope.operators import aum_bridge as bridge
+from folioscope.operators import daily, drivers
 from folioscope.operators import features as feat
 from folioscope.operators import lifecycle as life
 from folioscope.operators import market_analytics as ma
 from folioscope.operators import profiling as prof
+from folioscope.operators import risk_settings as risk
 from folioscope.operators import timeseries as ts
 from folioscope.operators import validation as val
 from folioscope.plans import build
@@ -108,6 +110,11 @@ def risk_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.risk_features(prepared_daily(spark, base_dir), benchmark(spark, base_dir))
 
 
+def risk_settings_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How users' risk ratios rank under other risk-free rates and windows."""
+    return risk.risk_settings_sensitivity(prepared_daily(spark, base_dir), prepared_market(spark, base_dir))
+
+
 def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The labelled matrix as a lazy plan (what ``build_feature_matrix`` writes)."""
     return fm.feature_matrix(
@@ -331,6 +338,14 @@ def churn_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return life.churn_survival_curve(prepared_labels(spark, base_dir))
 
 
+def time_to_high_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return life.time_to_high_value(prepared_labels(spark, base_dir))
+
+
+def monthly_aum_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bridge.monthly_aum_bridge(prepared_daily(spark, base_dir), prepared_labels(spark, base_dir))
+
+
 def archetype_mix_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return life.archetype_mix_forecast(prepared_labels(spark, base_dir))
 
@@ -384,6 +399,11 @@ def next_archetype_model(spark: SparkSession, base_dir: str, score_from: str = n
     return nxt.next_archetype_model(feature_matrix(spark, base_dir), score_from)
 
 
+def high_value_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which features, as known then, go with becoming high-value next month."""
+    return drivers.high_value_drivers(point_in_time_training_set(spark, base_dir))
+
+
 def lifecycle_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well each month's archetypes are predicted from the months before; scored rows stay in the work folder."""
     return back.lifecycle_model_backtest(point_in_time_training_set(spark, base_dir),

@@ -227,7 +227,7 @@ def trading_history(history: DataFrame, bench: DataFrame, settings: RiskSettings
 
 # ---------------------------------------------------------------- monthly aggregates
 
-def _last_non_null(c: str) -> Column:
+def last_non_null(c: str) -> Column:
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("date")))
 
 
@@ -290,9 +290,9 @@ def risk_aggs() -> list[Column]:
         F.count_if(F.col("is_trading")).alias("_trading_rows"),
         F.max("aum").alias("_max_aum"),
         F.min("aum").alias("_min_aum"),
-        _last_non_null("sharpe_ratio").alias("_sharpe"),
-        _last_non_null("sortino_ratio").alias("_sortino"),
-        _last_non_null("portfolio_beta").alias("_beta"),
+        last_non_null("sharpe_ratio").alias("_sharpe"),
+        last_non_null("sortino_ratio").alias("_sortino"),
+        last_non_null("portfolio_beta").alias("_beta"),
     ]
 
 

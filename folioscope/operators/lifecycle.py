@@ -168,6 +168,40 @@ def churn_survival_curve(labels: DataFrame) -> DataFrame:
     )
 
 
+def time_to_high_value(labels: DataFrame) -> DataFrame:
+    """How many months casual and active users take to become high-value, with churn as the other way to end.
+
+    ``converted_share`` and ``churned_share`` are cumulative incidences: together with the share of
+    users still on their way they make up 1.  A user who neither converts nor churns leaves at the
+    latest labelled month.
+    """
+    ends = F.col("archetype").isin("high_value", "churned")
+    users = usable_months(labels).groupBy("user_id").agg(
+        F.min("month").alias("start"), F.min_by("archetype", "month").alias("start_archetype"), F.max("month").alias("latest"),
+        F.min(F.when(ends, F.col("month"))).alias("end"), F.min_by("archetype", F.when(ends, F.col("month"))).alias("outcome"),
+    ).filter(F.col("start_archetype").isin("casual", "active"))
+    months = F.months_between(F.coalesce("end", "latest"), "start").cast("int")
+    by_month = users.withColumn("months_since_start", months).groupBy("start_archetype", "months_since_start").agg(
+        F.count_if(F.col("outcome") == "high_value").alias("converted"), F.count_if(F.col("outcome") == "churned").alias("churned"),
+        F.count_if(F.col("end").isNull()).alias("censored"))
+    # From here on there is one row per archetype and month, however many users there are.
+    every = by_month.groupBy("start_archetype").agg(F.max("months_since_start").alias("last")).select(
+        "start_archetype", F.explode(F.sequence(F.lit(0), "last")).alias("months_since_start"))
+    rows = every.join(by_month, ["start_archetype", "months_since_start"], "left").fillna(0)
+    order = Window.partitionBy("start_archetype").orderBy("months_since_start")
+    onwards = order.rowsBetween(0, Window.unboundedFollowing)
+    rows = rows.withColumn("at_risk", F.sum(F.col("converted") + F.col("churned") + F.col("censored")).over(onwards))
+    stay = 1 - (F.col("converted") + F.col("churned")) / F.col("at_risk")
+    rows = rows.withColumn("left_before", F.coalesce(
+        F.product(stay).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)))
+
+    def share(outcome: str) -> Column:
+        return F.sum(F.col("left_before") * F.col(outcome) / F.col("at_risk")).over(order).alias(f"{outcome}_share")
+
+    return rows.select("start_archetype", "months_since_start", "at_risk", "converted", "churned", "censored",
+                       share("converted"), share("churned"))
+
+
 def archetype_mix_forecast(labels: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
     """Archetype shares projected ``steps`` months ahead with the transition matrix.
 

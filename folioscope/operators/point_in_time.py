@@ -28,6 +28,7 @@ from folioscope.operators.features import (
     summed_up,
     trading_returns,
 )
+from folioscope.operators.lifecycle import usable_months
 from folioscope.sources.snapshots import snapshot_versions
 
 OUTCOME_COLUMNS = ["archetype", "next_archetype", "churned_3m", "high_value_3m"]
@@ -209,9 +210,7 @@ def labels_ahead(labels: DataFrame, months: int = OUTCOME_MONTHS) -> DataFrame:
 
     There is a row for every month with any of them.  A user-month with several archetypes counts as unlabelled.
     """
-    single = labels.groupBy(*KEY).agg(F.min("archetype").alias("archetype"), F.max("archetype").alias("other")).filter(
-        F.col("archetype") == F.col("other"))
-    spread = single.select("user_id", "archetype", F.posexplode(F.array(
+    spread = usable_months(labels).select("user_id", "archetype", F.posexplode(F.array(
         *[F.add_months("month", -k) for k in range(months + 1)])).alias("ahead", "month"))
     return spread.groupBy(*KEY).agg(
         *[F.max(F.when(F.col("ahead") == k, F.col("archetype"))).alias(f"ahead_{k}") for k in range(months + 1)])

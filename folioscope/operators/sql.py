@@ -635,6 +635,62 @@ SELECT t AS months_since_start, at_risk, events, censored,
         OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
 FROM steps
 """)
+TIME_TO_HIGH_VALUE_SQL = with_labels("""
+, users AS (
+    SELECT user_id, min(month) AS start, arg_min(archetype, month) AS start_archetype, max(month) AS latest,
+        min(month) FILTER (archetype IN ('high_value', 'churned')) AS ended,
+        arg_min(archetype, month) FILTER (archetype IN ('high_value', 'churned')) AS outcome
+    FROM usable GROUP BY user_id
+),
+timed AS (
+    SELECT start_archetype, outcome, CAST(date_diff('month', start, coalesce(ended, latest)) AS INTEGER) AS t
+    FROM users WHERE start_archetype IN ('casual', 'active')
+),
+grid AS (SELECT start_archetype, unnest(range(0, max(t) + 1)) AS k FROM timed GROUP BY start_archetype),
+counted AS (
+    SELECT g.start_archetype, g.k, count(*) AS at_risk, count(*) FILTER (t = k AND outcome = 'high_value') AS converted,
+        count(*) FILTER (t = k AND outcome = 'churned') AS churned, count(*) FILTER (t = k AND outcome IS NULL) AS censored
+    FROM grid g JOIN timed x ON x.start_archetype = g.start_archetype AND x.t >= g.k GROUP BY ALL
+),
+surviving AS (
+    SELECT *, coalesce(product(1 - (converted + churned) / at_risk) OVER (
+        PARTITION BY start_archetype ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS left_before
+    FROM counted
+)
+SELECT start_archetype, CAST(k AS INTEGER) AS months_since_start, at_risk, converted, churned, censored,
+    sum(left_before * converted / at_risk) OVER w AS converted_share,
+    sum(left_before * churned / at_risk) OVER w AS churned_share
+FROM surviving WINDOW w AS (PARTITION BY start_archetype ORDER BY k)
+""")
+MONTHLY_AUM_BRIDGE_SQL = with_labels("""
+, balances AS (
+    SELECT user_id, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(aum, date) AS aum,
+        sum(realized_pnl + unrealized_pnl) AS pnl
+    FROM prepared GROUP BY 1, 2
+),
+held AS (
+    SELECT b.*, coalesce(u.archetype, 'unknown') AS segment FROM balances b LEFT JOIN usable u USING (user_id, month)
+),
+moves AS (
+    SELECT coalesce(n.month, CAST(w.month + INTERVAL 1 MONTH AS DATE)) AS month, w.segment AS old, n.segment AS new,
+        w.aum AS old_aum, n.aum AS new_aum, n.pnl
+    FROM held n FULL JOIN held w ON w.user_id = n.user_id AND n.month = CAST(w.month + INTERVAL 1 MONTH AS DATE)
+),
+parts AS (
+    SELECT month, old AS segment, old_aum AS opening, 0 AS won, CASE WHEN new IS NULL THEN old_aum ELSE 0 END AS lost,
+        0 AS moved_in, CASE WHEN new <> old THEN old_aum ELSE 0 END AS moved_out, 0 AS pnl, 0 AS closing
+    FROM moves WHERE old IS NOT NULL
+    UNION ALL
+    SELECT month, new, 0, CASE WHEN old IS NULL THEN new_aum ELSE 0 END, 0, CASE WHEN new <> old THEN old_aum ELSE 0 END, 0,
+        CASE WHEN old IS NOT NULL THEN pnl ELSE 0 END, new_aum
+    FROM moves WHERE new IS NOT NULL
+)
+SELECT month, segment, round(sum(opening), 2) AS opening, round(sum(won), 2) AS won, round(sum(lost), 2) AS lost,
+    round(sum(moved_in), 2) AS moved_in, round(sum(moved_out), 2) AS moved_out, round(sum(pnl), 2) AS pnl,
+    round(sum(closing) - sum(opening) - sum(won) + sum(lost) - sum(moved_in) + sum(moved_out) - sum(pnl), 2) AS net_flow,
+    round(sum(closing), 2) AS closing
+FROM parts WHERE month <= (SELECT max(month) FROM balances) GROUP BY month, segment
+""")
 TOP_TRADERS_SQL = with_labels("""
 , trades AS (
     SELECT CAST(date_trunc('month', date) AS DATE) AS month, user_id, sum(num_trades_today) AS trades
