@@ -407,7 +407,7 @@ def high_value_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
 def lifecycle_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well each month's archetypes are predicted from the months before; scored rows stay in the work folder."""
     return back.lifecycle_model_backtest(point_in_time_training_set(spark, base_dir),
-                                         work_path(spark, base_dir, "backtest", "scored"))
+                                         work_path(spark, base_dir, "backtest"))
 
 
 def investor_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
