@@ -491,15 +491,13 @@ def feature_matrix_upsert(spark: SparkSession, base_dir: str, cutoff: str = DEFA
     raw = snap.read_raw_snapshots(spark, base_dir)
     raw_labels = lab.read_raw_labels(spark, base_dir)
     raw_market = mkt.read_raw_market(spark, base_dir)
-    stored_path = work_path(spark, base_dir, "upsert", "feature_matrix")
-    fm.write_matrix(
+    path = work_path(spark, base_dir, "merged_matrix")
+    up.store_matrix(
         fm.feature_matrix(snap.prepare_snapshots(up.loaded_by(raw, cutoff)), lab.prepare_labels(raw_labels),
                           mkt.prepare_market(raw_market)),
-        stored_path,
-    )
-    return up.upsert_feature_matrix(
-        spark, stored_path, work_path(spark, base_dir, "upsert", "staging"), raw, raw_labels, raw_market, cutoff
+        path,
     )
+    return up.upsert_feature_matrix(spark, path, raw, raw_labels, raw_market, cutoff)
 
 
 # ---------------------------------------------------------------- streaming
