@@ -34,6 +34,8 @@ def ingest_market_bars(main: DataFrame, retry: DataFrame | None, basket: DataFra
                        min_tickers: int = MIN_TICKERS, strict: bool = False) -> DataFrame:
     """Write the bars to ``out_path`` and return them as written.
 
+    The rows and dates of each ticker are written beside them, to ``<out_path>_coverage``.
+
     Bars that break the contract are counted in the log and kept, as batches
     often lack an opening price.  With ``strict`` they raise
     :class:`~folioscope.sources.tables.ContractError`, which names the broken
@@ -41,7 +43,7 @@ def ingest_market_bars(main: DataFrame, retry: DataFrame | None, basket: DataFra
     """
     bars, status = ingest_bars(main, retry, basket)
     staged = _overwrite(bars.sortWithinPartitions("ticker", "date"), out_path.rstrip("/") + "_staged")
-    coverage = ticker_coverage(staged)
+    coverage = _overwrite(ticker_coverage(staged), out_path.rstrip("/") + "_coverage")
     summary = coverage.agg(
         F.count(F.lit(1)).alias("tickers"), F.min("bar_rows").alias("min_rows"), F.max("bar_rows").alias("max_rows")
     ).first()

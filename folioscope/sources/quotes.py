@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioscope.functions.columns import nan_to_null
 from folioscope.sources.contracts import MARKET
 
 log = logging.getLogger(__name__)
@@ -103,7 +104,7 @@ def ingest_bars(main: DataFrame, retry: DataFrame | None, basket: DataFrame) ->
     """Long daily bars from the landed batches.
 
     Retry rows are added only for basket tickers the main batch did not fetch;
-    nothing is de-duplicated.  Rows with a NULL close are dropped and ``date``
+    nothing is de-duplicated.  Rows without a close (NULL or NaN) are dropped and ``date``
     is the calendar date of the batch timestamp.  Returns the bars and the
     fetch status per stage (sets of tickers).
     """
@@ -119,7 +120,7 @@ def ingest_bars(main: DataFrame, retry: DataFrame | None, basket: DataFrame) ->
             long = long.unionByName(wide_to_long(retry, retry_layout, only=wanted))
         fetched |= wanted
     bars = (
-        long.filter(F.col("close").isNotNull())
+        long.filter(nan_to_null("close").isNotNull())
         .select(F.to_date("price").alias("date"), "ticker", *FIELDS)
         .select(*BAR_COLUMNS)
     )
