@@ -19,9 +19,17 @@ SKETCH_BITS = 12
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
+# What a line may begin or end with beside its content; a text with Windows line ends has a \r on every line.
+BLANKS = " \t\r\x0b\x0c\u00a0\u3000"
+
+
+def line_hash(line: Column) -> Column:
+    """A hash of a line without its outer blanks."""
+    return F.xxhash64(F.btrim(line, F.lit(BLANKS)))
+
+
 def line_hashes(text: Column) -> Column:
-    """A hash of each line without its outer spaces."""
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+    return F.transform(F.split(text, "\n"), line_hash)
 
 
 def boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
@@ -57,7 +65,7 @@ def drop_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFra
         F.collect_list(F.struct("line", "keeper")).alias("found_"))  # at most the lines of one text
     gone = F.transform(F.filter("found_", lambda m: ~m["keeper"].eqNullSafe(F.col("doc_id"))), lambda m: m["line"])
     joined = docs.withColumn("text_key_", F.xxhash64("text")).join(found, "text_key_", "left").withColumn("found_", gone)
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("found_", F.xxhash64(F.trim(line))))
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("found_", line_hash(line)))
     joined = joined.withColumn("found_", F.when(F.size("found_") > 0, kept))
     lost = F.size(F.split("text", "\n")) - F.size("found_")
     return joined.select(
