@@ -23,10 +23,11 @@ from folioscope.llm.text import blank_table, flat, lower_table, slices
 GRAM = 12
 PASSAGE = 100  # bytes; a shorter item is one passage
 STEP = 50  # passages that begin in one piece
-LEAST_PASSAGE = 40  # items below this many bytes are too short to tell
+LEAST_PASSAGE = 40  # bytes; shorter items must occur whole, between word boundaries and without edits
 EDITS = 0.05  # edits for each byte of a passage
 TABLE_BITS = 22
 ALIGNED = 2_000  # pieces aligned at once
+SHARED = 1_000_000  # shared q-grams counted at once; a run of one character shares very many
 BLOCK_BYTES = 2_000_000  # benchmark text searched for in one pass
 # Blanks of more than one byte.
 WIDE_BLANKS = [c.encode() for c in map(chr, range(128, 0x3001)) if c.isspace()]
@@ -35,13 +36,15 @@ MATCHES = "doc_id long, item_id long, start long, passages long, edits long"
 
 
 class Pieces(NamedTuple):
-    items: np.ndarray  # item number of each piece
+    ids: list  # the block's item ids
+    items: np.ndarray  # item of each piece, then of each short item, as a place in ids
     texts: np.ndarray  # one row for each, filled up with zeros,
     lengths: np.ndarray  # and its length
     grams: np.ndarray  # sorted q-grams of all pieces,
     owner: np.ndarray  # the piece of each
     place: np.ndarray  # and its position there
     table: np.ndarray  # whether a q-gram with the given top bits exists
+    short: dict[int, list[tuple[int, bytes]]]  # by first q-gram the short items: place in items, and text
 
 
 def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,15 +80,21 @@ def allowed(length: int) -> int:
     return int(EDITS * length)
 
 
-def index_items(items: list[tuple[int, str | None]]) -> Pieces:
-    numbers, texts = [], []
-    for item, text in items:
+def index_items(items: list[tuple[int | None, str | None]]) -> Pieces:
+    numbers, texts, whole = [], [], []
+    for item, (_, text) in enumerate(items):
         data = np.frombuffer((text or "").strip().encode(), dtype=np.uint8)
         data = plain(data, np.array([0, len(data)]))[0]
         if len(data) >= LEAST_PASSAGE:
             for start in range(0, max(0, len(data) - PASSAGE) + 1, STEP):
                 numbers.append(item)
                 texts.append(data[start: start + PASSAGE + STEP - 1])
+        elif len(data) >= GRAM:
+            whole.append((item, data))
+    short = {}
+    for k, (item, data) in enumerate(whole):
+        short.setdefault(int(grams(data)[0]), []).append((len(numbers) + k, data.tobytes()))
+    numbers += [item for item, _ in whole]
     found = [grams(t) for t in texts]
     every = np.concatenate([*found, np.empty(0, np.uint64)])
     order = np.argsort(every, kind="stable")
@@ -96,7 +105,8 @@ def index_items(items: list[tuple[int, str | None]]) -> Pieces:
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
     rows = np.zeros((len(texts), PASSAGE + STEP - 1), dtype=np.uint8)
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = np.concatenate([*texts, np.empty(0, np.uint8)])
-    return Pieces(np.array(numbers, dtype=np.int64), rows, lengths, every[order], owner[order], place[order], table)
+    return Pieces([item for item, _ in items], np.array(numbers, dtype=np.int64), rows, lengths, every[order], owner[order],
+                  place[order], table, short)
 
 
 def fewest_edits(pieces: np.ndarray, size: int, windows: np.ndarray) -> np.ndarray:
@@ -114,29 +124,65 @@ def fewest_edits(pieces: np.ndarray, size: int, windows: np.ndarray) -> np.ndarr
     return cost.min(axis=0)
 
 
+def short_matches(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, known: Pieces) -> Iterator[tuple[int, int, int]]:
+    """Row, place in ``items`` and position of every short item that stands whole between word boundaries."""
+    part_of_word = np.zeros(256, dtype=bool)
+    part_of_word[48:58] = part_of_word[97:123] = part_of_word[128:] = True
+    at = np.flatnonzero(np.isin(values, np.fromiter(known.short, np.uint64, len(known.short)))) if known.short else []
+    for start, row in zip(at, np.searchsorted(offsets, at, "right") - 1):
+        for item, text in known.short[int(values[start])]:
+            end = start + len(text)
+            if (end <= offsets[row + 1] and data[start:end].tobytes() == text
+                    and not (start > offsets[row] and part_of_word[data[start - 1]] and part_of_word[data[start]])
+                    and not (end < offsets[row + 1] and part_of_word[data[end]] and part_of_word[data[end - 1]])):
+                yield int(row), item, int(start)
+
+
+def full_bands(near: np.ndarray, values: np.ndarray, offsets: np.ndarray, known: Pieces, step: int) -> np.ndarray:
+    """Row, piece and first diagonal of every band that shares enough q-grams with a piece.
+
+    Bands are two steps wide and begin one step apart.  ``near`` are the positions to look up.
+    """
+    first = np.searchsorted(known.grams, values[near], "left")
+    count = np.searchsorted(known.grams, values[near], "right") - first
+    passage = np.minimum(known.lengths, PASSAGE)
+    least = np.maximum(1, passage - GRAM + 1 - GRAM * (EDITS * passage).astype(np.int64))
+    counted: tuple[list, list] = ([], [])
+    for part in np.split(np.arange(len(near)), np.flatnonzero(np.diff(np.cumsum(count) // SHARED)) + 1):
+        n = count[part]
+        at = np.repeat(near[part], n)
+        hit = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        owner, start = known.owner[hit], at - known.place[hit]
+        row = np.searchsorted(offsets, at, "right") - 1
+        for shift, found in zip((0, step), counted):
+            found.append(summed(np.stack([row, owner, (start + shift) // (2 * step), np.ones_like(row)])))
+    wanted = []
+    for shift, found in zip((0, step), counted):
+        row, owner, band, shared_grams = summed(np.concatenate(found, axis=1))
+        full = shared_grams >= least[owner]
+        wanted.append(np.stack([row[full], owner[full], band[full] * 2 * step - shift]))
+    return np.concatenate(wanted, axis=1)
+
+
+def summed(counts: np.ndarray) -> np.ndarray:
+    """Columns with equal keys (all rows but the last) put together, with their last row added up."""
+    if not counts.shape[1]:
+        return counts
+    counts = counts[:, np.lexsort(counts[:-1])]
+    new = np.flatnonzero(np.append(True, (counts[:-1, 1:] != counts[:-1, :-1]).any(axis=0)))
+    return np.concatenate([counts[:-1, new], np.add.reduceat(counts[-1:], new, axis=1)])
+
+
 def matches(texts: pa.Array, known: Pieces) -> Iterator[tuple[int, int, int, int]]:
     """Row, piece, start byte and edits of the best passage of every piece found in the texts."""
     data, offsets, place = plain(*flat(texts))
     values = grams(data)
+    for row, item, start in short_matches(data, offsets, values, known):
+        yield row, item, int(place[start] - place[offsets[row]]), 0
     near = np.flatnonzero(known.table[(values >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
-    first = np.searchsorted(known.grams, values[near], "left")
-    count = np.searchsorted(known.grams, values[near], "right") - first
-    at = np.repeat(near, count)
-    hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-    owner, start = known.owner[hit], at - known.place[hit]
-    row = np.searchsorted(offsets, at, "right") - 1
     lengths = np.minimum(known.lengths, PASSAGE)
     step = allowed(PASSAGE) + 1
-    least = np.maximum(1, lengths - GRAM + 1 - GRAM * (EDITS * lengths).astype(np.int64))
-    wanted = []
-    for shift in (0, step):  # bands of two steps, one step apart
-        band = (start + shift) // (2 * step)
-        order = np.lexsort((band, owner, row))
-        keys = np.stack([row[order], owner[order], band[order]])
-        new = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))) if len(order) else order
-        full = np.diff(np.append(new, len(order))) >= least[keys[1, new]] if len(order) else new.astype(bool)
-        wanted.append(keys[:, new[full]] * [[1], [1], [2 * step]] - [[0], [0], [shift]])
-    wanted = np.concatenate(wanted, axis=1)
+    wanted = full_bands(near, values, offsets, known, step)
     for size in np.unique(lengths[wanted[1]]).tolist():
         same = wanted[:, lengths[wanted[1]] == size]
         for k in range(0, same.shape[1], ALIGNED):
@@ -173,7 +219,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row for each row of ``docs`` and item: the byte where the first passage begins (within a
     few bytes), how many were found, of those that begin in the same ``STEP`` bytes of the item
     only the best, and their fewest edits.  Case and the kind and number of blanks don't matter.
-    Null texts hold nothing; an empty benchmark gives an empty result.
+    An item below ``LEAST_PASSAGE`` bytes counts only whole; one below ``GRAM`` bytes says too little
+    and is never found.  Null texts hold nothing; an item may have a null id; an empty benchmark gives
+    an empty result.
     """
     result = docs.sparkSession.createDataFrame([], MATCHES)
     for block in benchmark_blocks(benchmark):
@@ -193,7 +241,7 @@ def _find(docs: DataFrame, block: Pieces) -> DataFrame:
                     own = found.setdefault((row, int(known.items[passage])), {})
                     own[passage] = min(own.get(passage, (edits, start)), (edits, start))
                 ids = batch.column("doc_id").to_pylist()
-                rows = [(ids[r], item, min(s for _, s in own.values()), len(own), min(e for e, _ in own.values()))
+                rows = [(ids[r], known.ids[item], min(s for _, s in own.values()), len(own), min(e for e, _ in own.values()))
                         for (r, item), own in sorted(found.items())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x[k] for x in rows], pa.int64()) for k in range(5)],
