@@ -38,8 +38,10 @@ def read_updated(spark: SparkSession, path: str, partition_by: list[str], schema
     versions = _versions(spark, path, partition_by, schema)
     if versions is None:
         return None
+    # Only folders of versions that some partition still uses are read.
+    live = [row[0] for row in versions.select(VERSION).distinct().collect()]
     stored = spark.read.schema(StructType([*schema.fields, StructField(VERSION, LongType())])).parquet(f"{path}/data")
-    return stored.join(versions, [*partition_by, VERSION]).select(*schema.names)
+    return stored.filter(F.col(VERSION).isin(live)).join(versions, [*partition_by, VERSION]).select(*schema.names)
 
 
 def stage_batch(batch: DataFrame, staging: str) -> DataFrame:
