@@ -1,15 +1,19 @@
 """Exact similarity join of texts on the Jaccard similarity of their word shingles.
 
-Two sets that are similar enough share an element among the first few of each, in any order that
-all sets keep to.  Several orders are used, each with the rarer shingles first by its own hashed
-count table.  Texts that share a prefix shingle under the first order are candidates; those that
-share none under one of the other orders drop out, and the rest are compared in full.
-
-Texts with equal sets are one node.  A shingle's nodes are linked to the smallest of them, in the
-map tasks and then over all tasks, instead of in all pairs, so a common shingle costs one entry
-for each task.  Where nodes of one shingle then turn out to lie in different components, the pairs
-between these components are compared too, but for those that their sizes and sketches rule out.
-So no link that would join two components is lost.
+Two sets that are similar enough share elements among the first few of each, in any order that all
+sets keep to.  Three orders are used, and a pair must pass the filters of all of them before its
+sets are compared:
+
+1. By hash.  Only the first third of each set is sent out.  A set that shares too few of these
+   shingles with any other set has no similar one and drops out.  Most texts end here.
+2. Rarest first, with positions.  The sets left are joined on the first shingles of this order.
+   A shared shingle counts only if enough of both sets lies behind it.
+3. By another hash, for the pairs found.
+
+Texts with equal sets are one node.  A shingle's nodes are compared with the one that has the most
+common shingles, as a rule the original of a group of near copies, and not in all pairs.  Only where
+nodes of one shingle are then still in different components are the pairs between these components
+compared too, so no link that would join two components is lost.
 """
 
 from __future__ import annotations
@@ -18,26 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.llm.components import components
 from folioscope.llm.storage import shared, written
 from folioscope.llm.text import mix, shingle_sets, slices
 
-PERCENT = 75  # least similarity
 WORDS = 5
-ORDERS = 3
-SLOTS = 1 << 20  # of each order's count table
-SEGMENTS = 64  # parts in which count tables are added up
-BITS = 1 << 24  # of the filters that pick out keys before a shuffle; false hits only cost time
-BATCH_BYTES = 24_000_000  # text whose prefixes are linked within a map task
 HASH_BYTES = 6  # of each shingle's hash that are kept
-STAR = 500  # sets compared with one other set in a task
-BLOCK = 2_000  # nodes of a shingle paired with its other nodes in a task
-WORDS_64 = [f"w{k}" for k in range(8)]  # columns of a set's sketch
-
-PIECES = "part int, shingles binary, a binary, b binary"
+BITS = 1 << 24  # of the filter that picks out sets before a shuffle; false hits only cost time
+BATCH_BYTES = 24_000_000  # text whose shingles are gathered within a map task
+PART_SHINGLES = 2_000_000  # shingles looked through in one group
+ROW_SHINGLES = 100_000  # rows sent on at once where sets are taken apart
 
 
 def sets_of(texts: pa.Array) -> list[np.ndarray]:
@@ -56,172 +53,118 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def node_of(shingles: np.ndarray) -> int:
-    """A hash of the set, as a signed 64-bit integer."""
-    return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).astype(np.int64)[0])
+    """A hash of the set, as a signed 64-bit integer; never 0."""
+    return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).astype(np.int64)[0]) or 1
 
 
-def sketch_of(shingles: np.ndarray) -> np.ndarray:
-    """For each of 512 slots, whether an odd number of shingles falls into it, as eight integers."""
-    slots = (mix(shingles) & np.uint64(64 * len(WORDS_64) - 1)).astype(np.int64)
-    return np.packbits(np.bincount(slots, minlength=64 * len(WORDS_64)).astype(np.uint8) & 1).view(np.int64)
+def describe(docs: DataFrame) -> DataFrame:
+    """Set size and node of every document."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                sets = sets_of(batch.column("text"))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+                ], ["doc_id", "n_shingles", "node"])
 
-def may_be_similar(a: str, b: str) -> Column:
-    """False only for sets that can't be similar, by the sizes and sketches in structs ``a`` and ``b``.
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, node long")
 
-    Every slot in which two sketches differ holds at least one shingle that only one set has.
-    """
-    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differing = sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in WORDS_64), F.lit(0))
-    return (100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b)) & (
-        (100 + PERCENT) * differing <= (100 - PERCENT) * (size_a + size_b))
 
+def spare(size: int) -> int:
+    """How many elements a set of this size may have that a similar set lacks."""
+    return size // 4
 
-def slots_of(shingles: np.ndarray, order: int) -> np.ndarray:
-    return ((shingles >> np.uint64(14 * order)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
+def needed(size: Column) -> Column:
+    """How many of a set's first shingles by hash a similar set must share."""
+    return F.greatest(F.lit(1), F.floor(size / 12))
 
-def prefix(shingles: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
-    """The elements that a set must share with any similar one, rare ones first."""
-    size = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
-    if size >= len(shingles):
-        return shingles
-    rank = levels[order][slots_of(shingles, order)].astype(np.uint64) << np.uint64(56)
-    rank |= (shingles * np.uint64(2 * order + 1)) & np.uint64((1 << 8 * HASH_BYTES) - 1)
-    return shingles[np.argpartition(rank, size - 1)[:size]]
 
+def first_by_hash(shingles: np.ndarray) -> np.ndarray:
+    """The elements sent out under the first order: about a third."""
+    size = spare(len(shingles)) + max(1, len(shingles) // 12)
+    return shingles if size >= len(shingles) else shingles[np.argpartition(mix(shingles), size - 1)[:size]]
 
-def describe(docs: DataFrame) -> DataFrame:
-    """Set size, node and sketch of every document, and rows with parts of the orders' count tables."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ORDERS, SLOTS), dtype=np.uint32)
-        names = ["doc_id", "n_shingles", "node", *WORDS_64, "segment", "counts"]
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                sets = sets_of(batch.column("text"))
-                everything = np.concatenate(sets)
-                for order in range(ORDERS):
-                    counts[order] += np.bincount(slots_of(everything, order), minlength=SLOTS).astype(np.uint32)
-                sketches = np.array([sketch_of(s) for s in sets])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                    *(pa.array(np.ascontiguousarray(w)) for w in sketches.T), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()),
-                ], names)
-        if counts.any():
-            parts = np.split(counts, SEGMENTS, axis=1)
-            yield pa.RecordBatch.from_arrays([
-                *(pa.nulls(SEGMENTS, pa.int64()) for _ in names[:-2]), pa.array(range(SEGMENTS), pa.int32()),
-                pa.array([p.tobytes() for p in parts], pa.binary())], names)
-
-    words = ", ".join(f"{w} long" for w in WORDS_64)
-    return docs.select("doc_id", "text").mapInArrow(
-        read, f"doc_id long, n_shingles long, node long, {words}, segment int, counts binary")
-
-
-def add_counts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One segment's count tables added up, as the numbers of bits of the counts."""
-    total, segment = np.zeros(ORDERS * SLOTS // SEGMENTS, dtype=np.int64), 0
-    for batch in parts:
-        for row in batch.to_pylist():
-            segment = row["segment"]
-            total += np.frombuffer(row["counts"], np.uint32)
-    levels = np.ceil(np.log2(total + 1)).astype(np.uint8)
-    yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([levels.tobytes()], pa.binary())],
-                                     ["segment", "counts"])
-
-
-def stars(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs sorted by shingle and node without repeats, and each row's smallest node."""
+def held_by_several(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs sorted by shingle, and whether other nodes hold the pair's shingle too."""
     order = np.lexsort((nodes, shingles))
     shingles, nodes = shingles[order], nodes[order]
     new = np.ones(len(nodes), dtype=bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (nodes[1:] != nodes[:-1])
     shingles, nodes = shingles[new], nodes[new]
-    begins = np.ones(len(nodes), dtype=bool)
-    begins[1:] = shingles[1:] != shingles[:-1]
-    return shingles, nodes, nodes[np.flatnonzero(begins)[np.cumsum(begins) - 1]]
+    same = shingles[1:] == shingles[:-1]
+    several = np.zeros(len(nodes), dtype=bool)
+    several[1:] |= same
+    several[:-1] |= same
+    return shingles, nodes, several
 
 
-def pieces_of(rows: list[tuple[int, np.ndarray, np.ndarray, np.ndarray | None]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([
-        pa.array([r[0] for r in rows], pa.int32()), pa.array([pack(r[1]) for r in rows], pa.binary()),
-        pa.array([r[2].tobytes() for r in rows], pa.binary()),
-        pa.array([None if r[3] is None else r[3].tobytes() for r in rows], pa.binary()),
-    ], ["part", "shingles", "a", "b"])
+def tallies(nodes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    node, count = np.unique(nodes[nodes != 0], return_counts=True)
+    return pa.array(node), pa.array(count)
 
 
-def prefix_stars(docs: DataFrame, levels: np.ndarray, parts: int) -> DataFrame:
-    """For each part and map task its shingles with their smallest node, and links of the others to it."""
-    known = shared(docs.sparkSession, levels)
+def shared_counts(docs: DataFrame, parts: int) -> DataFrame:
+    """``node`` and at least the number ``n`` of its first shingles by hash that other nodes hold too.
 
-    def link(shingles: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-        held, node, smallest = stars(np.concatenate(shingles), np.concatenate(nodes))
-        bounds = np.array([(k << 8 * HASH_BYTES) // parts for k in range(1, parts)], dtype=np.uint64)
-        edges = [0, *np.searchsorted(held, bounds), len(held)]
-        rows = []
+    A shingle that several nodes of a map task hold is counted there and sent on once, with node 0,
+    so a shingle that a third of all texts hold costs one entry for each map task.
+    """
+
+    def gather(shingles: list[np.ndarray], nodes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        held, node, several = held_by_several(np.concatenate(shingles), np.concatenate(nodes))
+        counted, count = tallies(node[several])
+        yield pa.RecordBatch.from_arrays(
+            [counted, count, pa.nulls(len(counted), pa.int32()), *(pa.nulls(len(counted), pa.binary()) for _ in range(2))],
+            ["node", "n", "part", "shingles", "nodes"])
+        once = ~several
+        once[1:] |= several[1:] & (held[1:] != held[:-1])
+        once[:1] = True
+        held, node = held[once], np.where(several, 0, node)[once]
+        edges = np.searchsorted(held, np.array([(k << 8 * HASH_BYTES) // parts for k in range(parts)], dtype=np.uint64))
+        edges = [*edges.tolist(), len(held)]
         for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-            linked = node[a:b] != smallest[a:b]
-            rows.append((k, held[a:b][~linked], node[a:b][~linked], None))
-            rows.append((k, held[a:b][linked], smallest[a:b][linked], node[a:b][linked]))
-        return pieces_of(rows)
+            if b > a:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([k], pa.int32()),
+                     pa.array([pack(held[a:b])], pa.binary()), pa.array([node[a:b].tobytes()], pa.binary())],
+                    ["node", "n", "part", "shingles", "nodes"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, shingles, nodes, seen, size = known(), [], [], set(), 0
+        shingles, nodes, seen, size = [], [], set(), 0
         for whole in batches:
             for batch in slices(whole, "text"):
                 for s in sets_of(batch.column("text")):
                     node = node_of(s) if len(s) else None
                     if node is not None and node not in seen:
                         seen.add(node)
-                        shingles.append(prefix(s, levels, 0))
+                        shingles.append(first_by_hash(s))
                         nodes.append(np.full(len(shingles[-1]), node))
                 size += batch.nbytes
                 if size > BATCH_BYTES and shingles:
-                    yield link(shingles, nodes)
+                    yield from gather(shingles, nodes)
                     shingles, nodes, seen, size = [], [], set(), 0
         if shingles:
-            yield link(shingles, nodes)
-
-    return docs.select("doc_id", "text").mapInArrow(read, PIECES)
-
+            yield from gather(shingles, nodes)
 
-def link_part(pieces: pa.Table) -> pa.Table:
-    """All links of one part's shingles, within and between map tasks."""
-    rows = pieces.to_pylist()
-    held = [(unpack(r["shingles"]), np.frombuffer(r["a"], np.int64)) for r in rows if r["b"] is None]
-    shingles, node, smallest = stars(*(np.concatenate(x) for x in zip(*held)))
-    linked = node != smallest
-    links = [(r["part"], unpack(r["shingles"]), np.frombuffer(r["a"], np.int64), np.frombuffer(r["b"], np.int64))
-             for r in rows if r["b"]]
-    return pa.Table.from_batches([pieces_of([*links, (rows[0]["part"], shingles[linked], smallest[linked], node[linked])])])
+    def count(pieces: pa.Table) -> pa.Table:
+        held = np.concatenate([unpack(x) for x in pieces.column("shingles").to_pylist()])
+        node = np.concatenate([np.frombuffer(x, np.int64) for x in pieces.column("nodes").to_pylist()])
+        _, node, several = held_by_several(held, node)
+        return pa.table(list(tallies(node[several])), ["node", "n"])
 
-
-def link_rows(links: DataFrame, only: np.ndarray | None = None, by: str = "pair") -> DataFrame:
-    """``shingle, a, b`` of the links whose pair or shingle is in the filter; without one, distinct pairs."""
-    chosen = shared(links.sparkSession, only)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = chosen()
-        for batch in batches:
-            for row in batch.to_pylist():
-                shingles = unpack(row["shingles"])
-                a, b = np.frombuffer(row["a"], np.int64), np.frombuffer(row["b"], np.int64)
-                if bits is None:
-                    first = np.unique(pair_key(a, b), return_index=True)[1]
-                    shingles, a, b = np.zeros(len(first), np.uint64), a[first], b[first]
-                else:
-                    kept = holds(bits, pair_key(a, b) if by == "pair" else shingles.astype(np.int64))
-                    shingles, a, b = shingles[kept], a[kept], b[kept]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles.astype(np.int64)), pa.array(a), pa.array(b)], ["shingle", "a", "b"])
-
-    return links.mapInArrow(read, "shingle long, a long, b long")
+    sent = written(docs.select("doc_id", "text").mapInArrow(
+        read, "node long, n long, part int, shingles binary, nodes binary"), "first-shingles")
+    within = sent.filter("part is null").groupBy("node").agg(F.max("n").alias("n"))
+    between = sent.filter("part is not null").groupBy("part").applyInArrow(count, "node long, n long")
+    return within.unionByName(between).groupBy("node").agg(F.sum("n").alias("n"))
 
 
 def pair_key(a, b):
-    """A key for a pair of nodes; the same for NumPy arrays and Spark columns."""
+    """A key for a node and a document; the same for NumPy arrays and Spark columns."""
     return (a ^ (b >> 1)) if isinstance(a, np.ndarray) else a.bitwiseXOR(F.shiftright(b, 1))
 
 
@@ -241,7 +184,7 @@ def holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """``node, doc_id`` and the packed ``shingles`` of the documents whose node and id are in the filter."""
+    """``node`` and the packed ``shingles`` of the documents whose node and id are in the filter."""
     chosen = shared(docs.sparkSession, wanted)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,51 +194,93 @@ def wanted_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                 ids = batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
                 sets = sets_of(batch.column("text"))
                 nodes = np.array([node_of(s) if len(s) else 0 for s in sets], dtype=np.int64)
-                kept = np.flatnonzero(holds(bits, pair_key(nodes, ids)))
+                kept = np.flatnonzero(holds(bits, pair_key(nodes, ids)) & (nodes != 0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[kept]), pa.array(ids[kept]), pa.array([pack(sets[k]) for k in kept], pa.binary())],
-                    ["node", "doc_id", "shingles"])
+                    [pa.array(nodes[kept]), pa.array([pack(sets[k]) for k in kept], pa.binary())], ["node", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "node long, doc_id long, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(read, "node long, shingles binary")
 
 
-def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, levels: np.ndarray) -> DataFrame:
-    """The candidate pairs ``a, b`` of nodes whose sets are similar.
+def single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
 
-    Each node's set is read from one document and sent to the nodes it is compared with.
+    def exploded(rows: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        lengths = [len(r[2]) for r in rows]
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(np.repeat(np.array([r[k] for r in rows], np.int64), lengths)) for k in (0, 1)),
+             pa.array(np.concatenate([r[2] for r in rows]).astype(np.int64))], ["node", "size", "shingle"])
+
+    for batch in batches:
+        rows, held = [], 0
+        for node, size, packed in zip(*(batch.column(c).to_pylist() for c in ("node", "size", "shingles"))):
+            rows.append((node, size, unpack(packed)))
+            held += size
+            if held > ROW_SHINGLES:
+                yield exploded(rows)
+                rows, held = [], 0
+        if rows:
+            yield exploded(rows)
+
+
+def ranked_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles that several of the ``sets`` hold, with what lies behind them in two orders.
+
+    ``rest`` counts a set's shingles from this one on, rarest first; ``rest_by_hash`` does so in the
+    order of a hash.  Shingles of one set alone come first in both orders and are left out.
+    ``common`` tells how common the set's shingles are on average.
     """
-    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR).alias("blocks"))
-    routes = pairs.join(blocks, "a").select(F.col("b").alias("node"), "a", F.pmod("b", "blocks").alias("block"))
-    routes = routes.unionByName(blocks.select(
-        F.col("a").alias("node"), "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")))
-    ids = nodes.select("node", F.coalesce("smallest", F.lit(-1).cast("long")).alias("doc_id"))
-    routes = written(routes.join(ids, "node"), "set-routes")
-    keys = routes.select(pair_key(F.col("node"), F.col("doc_id")).alias("key"))
-    sent = wanted_sets(docs, key_filter(keys, "key")).join(routes, ["node", "doc_id"])
-    sent = sent.select("a", "block", "node", "shingles").repartition("a", "block")
-    known = shared(docs.sparkSession, levels)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, center, prefixes = known(), None, []
-        for batch in batches:
-            found = []
-            for a, node, packed in zip(*(batch.column(c).to_pylist() for c in ("a", "node", "shingles"))):
-                own = unpack(packed)
-                if node == a:
-                    center, prefixes = own, [prefix(own, levels, k) for k in range(1, ORDERS)]
-                elif all(np.isin(prefix(own, levels, k), p).any() for k, p in enumerate(prefixes, 1)) and is_similar(own, center):
-                    found.append((a, node))
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    # The set that the others are compared with comes first.
-    ordered = sent.sortWithinPartitions("a", "block", F.col("node") != F.col("a"))
-    return written(ordered.mapInArrow(verify, "a long, b long"), "links")
-
-
-def is_similar(x: np.ndarray, y: np.ndarray) -> bool:
-    both = np.sort(np.concatenate([x, y]))
-    common = int((both[1:] == both[:-1]).sum())
-    return 100 * common >= PERCENT * (len(x) + len(y) - common)
+    rows = written(sets.mapInArrow(single_shingles, "node long, size long, shingle long"), "set-shingles")
+    holders = rows.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    node = Window.partitionBy("node")
+    return rows.join(holders, "shingle").select(
+        "node", "size", "shingle",
+        F.row_number().over(node.orderBy(F.desc("holders"), F.desc("shingle"))).alias("rest"),
+        F.row_number().over(node.orderBy(F.xxhash64("shingle"), "shingle")).alias("rest_by_hash"),
+        (F.sum(F.log2("holders")).over(node) / F.col("size")).alias("common"))
+
+
+def in_prefix(rest: str) -> Column:
+    """Whether a set similar to this one may share nothing before this shingle."""
+    return 4 * F.col(rest) >= 3 * F.col("size")
+
+
+def enough(common: Column, size_a: Column, size_b: Column) -> Column:
+    """Whether sets of these sizes with so many common elements have a Jaccard similarity of 0.75."""
+    return 7 * common >= 3 * (size_a + size_b)
+
+
+def similar(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of nodes that share a first shingle by hash and whose sets are similar."""
+    firsts = ranked.filter(in_prefix("rest_by_hash"))
+
+    def common(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+        a = shingles.select(F.col("node").alias("a"), "shingle", F.col("size").alias("size_a"))
+        b = shingles.select(F.col("node").alias("b"), "shingle", F.col("size").alias("size_b"))
+        return pairs.join(a, "a").join(b, ["b", "shingle"])
+
+    pairs = written(common(pairs, firsts).select("a", "b").distinct(), "candidate-pairs")
+    counted = common(pairs, ranked).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common"))
+    return written(counted.filter(enough(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b"), "links")
+
+
+def between_components(firsts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of nodes of different components that may be similar by a first shingle.
+
+    A set can be similar only to sets up to a size (``reach``) that follows from what lies behind the
+    shingle.  Sets that reach no other of the shingle's sets drop out before any are paired.
+    """
+    reach = F.floor(7 * F.col("rest") / 3) - F.col("size")
+    left = firsts.join(roots, "node", "left").select(
+        "shingle", "node", "size", "rest", F.coalesce("root", "node").alias("root"), reach.alias("reach"))
+    for _ in range(2):
+        bounds = left.groupBy("shingle").agg(
+            F.min("size").alias("least"), F.max("reach").alias("furthest"), F.min("root").alias("low"), F.max("root").alias("high"))
+        left = left.join(bounds.filter("low <> high"), "shingle").filter("reach >= least and furthest >= size")
+        left = written(left.drop("least", "furthest", "low", "high"), "open-shingles")
+    a, b = (left.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "rest", "root"))) for s in "ab")
+    met = a.join(b, "shingle").filter(
+        (F.col("root_a") < F.col("root_b")) & enough(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b")))
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -308,49 +293,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     alone.  Null ids don't count as smallest unless there is no other.  Only ``doc_id`` and
     ``text`` are read.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    described = written(describe(docs), "text-sets")
-    tables = described.filter("segment is not null").select("segment", "counts").groupBy("segment")
-    segments = tables.applyInArrow(add_counts, "segment int, counts binary").orderBy("segment").collect()
-    levels = np.concatenate(
-        [np.frombuffer(s["counts"], np.uint8).reshape(ORDERS, -1) for s in segments] or [np.zeros((ORDERS, SLOTS), np.uint8)],
-        axis=1)
-    rows = described.filter("segment is null")
-    nodes = rows.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("smallest"), *(F.first(c).alias(c) for c in ("n_shingles", *WORDS_64)))
-    nodes = written(nodes.select("node", "smallest", F.struct("n_shingles", *WORDS_64).alias("sketch")), "nodes")
-    sketches = {s: nodes.select(F.col("node").alias(s), F.col("sketch").alias(f"sketch_{s}")) for s in ("a", "b")}
-
-    stars_ = prefix_stars(docs, levels, parts).groupBy("part").applyInArrow(link_part, PIECES)
-    stars_ = written(stars_, "prefix-links")
-    tried = written(link_rows(stars_).select("a", "b").distinct(), "tried-pairs")
-    pairs = tried.join(sketches["a"], "a").join(sketches["b"], "b").filter(may_be_similar("sketch_a", "sketch_b"))
-    links = similar(written(pairs.select("a", "b"), "candidate-pairs"), docs, nodes, levels)
+    rows = written(describe(docs), "text-sets")
+    nodes = written(rows.filter("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("size")), "nodes")
+    shingles = nodes.agg(F.sum("size")).first()[0] or 0
+    counts = shared_counts(docs, 1 + shingles // (3 * PART_SHINGLES))
+    met = written(nodes.join(counts, "node").filter(F.col("n") >= needed(F.col("size"))), "sets-met")
+    keys = met.select(pair_key(F.col("node"), F.coalesce("smallest", F.lit(-1).cast("long"))).alias("key"))
+    # Repeated rows send their set more than once.
+    sets = wanted_sets(docs, key_filter(keys, "key")).groupBy("node").agg(F.first("shingles").alias("shingles"))
+    ranked = written(ranked_shingles(sets.join(met.select("node", "size"), "node")), "ranked-shingles")
+
+    firsts = written(ranked.filter(in_prefix("rest")).drop("rest_by_hash"), "join-shingles")
+    center = firsts.groupBy("shingle").agg(F.max(F.struct("common", "node", "size", "rest")).alias("center"))
+    pairs = firsts.join(center, "shingle").filter(
+        (F.col("node") != F.col("center.node"))
+        & enough(F.least("rest", "center.rest"), F.col("size"), F.col("center.size")))
+    links = similar(pairs.select(F.col("node").alias("a"), F.col("center.node").alias("b")).distinct(), ranked)
     roots = written(components(links), "components")
-
-    # Shingles whose nodes are still in different components: compare the nodes between them.
-    of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in ("a", "b")}
-    apart = tried.join(of["a"], "a", "left").join(of["b"], "b", "left").filter(
-        F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-    apart = apart.select(pair_key(F.col("a"), F.col("b")).alias("pair"))
-    open_shingles = link_rows(stars_, key_filter(apart, "pair")).select("shingle").distinct()
-    members = link_rows(stars_, key_filter(open_shingles, "shingle"), "shingle")
-    members = members.select("shingle", F.explode(F.array("a", "b")).alias("node")).distinct()
-    members = members.join(roots, "node", "left").select("shingle", "node", F.coalesce("root", "node").alias("root"))
-    mixed = members.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = mixed.filter("n > 2 and low <> high").select("shingle", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    members = written(members.join(mixed, "shingle").join(nodes.select("node", "sketch"), "node"), "open-shingles")
-    left, right = (members.select("shingle", "blocks", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "sketch")))
-                   for s in ("a", "b"))
-    left = left.withColumn("block", F.pmod("node_a", "blocks")).drop("blocks")
-    right = right.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
-    more = left.join(right, ["shingle", "block"]).filter(
-        (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & may_be_similar("sketch_a", "sketch_b"))
-    more = more.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = similar(written(more, "candidate-pairs"), docs, nodes, levels)
+    more = similar(between_components(firsts, roots), ranked)
     if not more.isEmpty():
-        joined = links.unionByName(more)
-        roots = written(components(joined), "components")
+        roots = written(components(links.unionByName(more)), "components")
 
     named = nodes.join(roots, "node", "left").select("node", "smallest", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("smallest").alias("component_id"))
