@@ -52,16 +52,17 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Move documents laid out by source into eight shards of nearly equal bytes."""
+    """Move documents laid out by source into eight shards of nearly equal bytes.
+
+    The shards that change are written with their texts; sizes and checksums are those of the texts in the files.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long")
     rows = read_table(spark, sf_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64("source"), F.lit(8)).cast("int").alias("old_shard"),
-    )
-    return sharding.reshard(rows, "old_shard", "size").select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        "doc_id", "text", size.alias("size"), F.pmod(F.xxhash64("source"), F.lit(8)).cast("int").alias("old_shard"))
+    path = f"{checkpoint_root(spark)}/folioscope/llm/shards-{uuid.uuid4().hex}"
+    return sharding.rewritten(sharding.reshard(rows, "old_shard", "size"), "old_shard", path).select(
+        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard",
     )
 

@@ -122,10 +122,19 @@ def rewrite_affected(placed: DataFrame, old_shard: str, path: str) -> list[int]:
     moved = placed.filter(F.col(old_shard) != F.col("shard"))
     pairs = moved.select(old_shard, "shard").distinct().collect()  # at most old shards times new shards
     affected = sorted({s for pair in pairs for s in pair})
+    # The rows of a block are together already and have neighbouring slots, so the texts aren't shuffled again.
     (
         placed.filter(F.col("shard").isin(affected))
-        .repartitionByRange("shard", "slot")
         .sortWithinPartitions("shard", "slot")
-        .write.partitionBy("shard").parquet(path)
+        .write.option("compression", "zstd").partitionBy("shard").parquet(path)
     )
     return affected
+
+
+def rewritten(placed: DataFrame, old_shard: str, path: str, shards: int = 8) -> DataFrame:
+    """All rows of ``placed`` after :func:`rewrite_affected`: those of written shards come from their new files."""
+    affected = rewrite_affected(placed, old_shard, path)
+    stored = placed.sparkSession.read.schema(placed.schema).parquet(path).select(*placed.columns)
+    if set(range(shards)) <= set(affected):
+        return stored
+    return stored.unionByName(placed.filter(~F.col("shard").isin(affected)))

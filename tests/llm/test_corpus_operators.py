@@ -209,6 +209,23 @@ def test_resharding_moves_little_and_fills_shards_evenly(spark):
     assert placed[placed.old != placed.shard]["size"].sum() <= surplus + 1000
 
 
+def test_documents_come_back_from_the_shards_that_were_written(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = jobs.document_shards(spark, str(tmp_path))
+    assert placed.inputFiles() and all("/shard=" in path for path in placed.inputFiles())
+    rows = placed.toPandas()
+    sizes = sorted(len((r[1] or "").encode()) + 1 for r in made_up_rows())
+    assert sorted(rows["size"]) == sizes
+    assert all(sorted(g) == list(range(len(g))) for _, g in rows.groupby("shard")["slot"])
+
+
+def test_unchanged_shards_are_not_written(spark, tmp_path):
+    placed = spark.createDataFrame([(1, 0, 0, 0), (2, 1, 2, 0), (3, 2, 1, 0)], "doc_id long, old int, shard int, slot long")
+    now = sharding.rewritten(placed, "old", str(tmp_path / "shards"), 3)
+    assert sorted(now.collect()) == sorted(placed.collect())
+    assert sorted(p.name for p in (tmp_path / "shards").glob("shard=*")) == ["shard=1", "shard=2"]
+
+
 def test_cheapest_flow_reroutes():
     cost = np.array([[1.0, 2.0], [1.0, 9.0]])
     assert (cost * sharding.cheapest_flow([5, 5], [5, 5], cost)).sum() == 15
