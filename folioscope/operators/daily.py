@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.functions.columns import daily_hhi as hhi_expr
-from folioscope.operators.features import calendar_history, trading_history
+from folioscope.operators.features import calendar_history, excess_return, trading_history, trading_returns
 
 PANEL_CARRIED = ("aum", "num_positions", "top_holding_pct", "cash_pct", "unrealized_pnl", "margin_used")
 
@@ -32,16 +32,16 @@ def deposit_events(daily: DataFrame) -> DataFrame:
 
 def trading_day_returns(daily: DataFrame, bench: DataFrame) -> DataFrame:
     return (
-        trading_history(daily, bench)
+        trading_returns(daily, bench)
         .filter(F.col("is_trading"))
-        .select("user_id", "date", "trading_return", "from_zero", "excess_return", "downside",
+        .select("user_id", "date", "trading_return", "from_zero", excess_return().alias("excess_return"), "downside",
                 "benchmark_return", "product")
     )
 
 
 def daily_risk_series(daily: DataFrame, bench: DataFrame) -> DataFrame:
     return (
-        trading_history(daily, bench)
+        trading_history(daily.select("user_id", "date", "aum"), bench)
         .filter(F.col("is_trading"))
         .select("user_id", "date", "sharpe_ratio", "sortino_ratio", "portfolio_beta")
     )

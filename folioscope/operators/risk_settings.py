@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.columns import month_start
-from folioscope.operators.features import KEY, RiskSettings, last_non_null, trading_returns, with_risk_ratios
+from folioscope.operators.features import KEY, RETURN_COLUMNS, RiskSettings, last_non_null, trading_returns, with_risk_ratios
 from folioscope.operators.ranking import correlation, mean_rank, median, value_ranks
 from folioscope.operators.timeseries import benchmark_moments, benchmark_returns
 
@@ -34,8 +34,7 @@ def ratios_by_setting(daily: DataFrame, market: DataFrame, settings: dict[str, R
         for name, s in settings.items()]
     bench = reduce(lambda a, b: a.join(b.drop("benchmark_return"), "date"), moments)
     traded = trading_returns(daily.select("user_id", "date", "aum", month_start("date").alias("month")), bench)
-    for name, s in settings.items():
-        traded = with_risk_ratios(traded, s, f"_{name}")
+    traded = with_risk_ratios(traded, {f"_{name}": s for name, s in settings.items()}, RETURN_COLUMNS)
     monthly = traded.groupBy(*KEY).agg(*[last_non_null(f"{r}_{name}").alias(f"{r}_{name}") for r in RATIOS for name in settings])
     return monthly.select(*KEY, F.inline(F.array(*[
         F.struct(F.lit(name).alias("setting"), F.lit(r).alias("ratio"), F.col(f"{r}_{name}").alias("value"),

@@ -1,9 +1,13 @@
-"""What the plans of the daily series carry and shuffle."""
+"""Trailing statistics against a plain loop, and what the plans of the daily series carry and shuffle."""
 
 import datetime as dt
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
+from folioscope.functions.trailing import with_trailing_stats
+from folioscope.operators.risk_settings import COMPARED, ratios_by_setting
 from folioscope.sources.snapshots import prepare_snapshots
 
 SNAPSHOTS = ("user_id string, date date, aum double, num_positions long, top_holding_pct double, cash_pct double, "
@@ -23,6 +27,31 @@ def raw(spark):
         [("a", d, 100.0 + d.day, 3, 0.5, 0.1, 0.0, 0.0, 1, 0.0, dt.datetime(d.year, d.month, d.day, 23)) for d in days], SNAPSHOTS)
 
 
+def test_trailing_stats_equal_a_plain_loop(spark):
+    values = [1e9, None, 0.5, 0.25, None, None, None, 2.0, -1.0, 4.0]
+    rows = [(key, k, k % 4 != 3, v) for key in ("a", "b") for k, v in enumerate(values)]
+    found = with_trailing_stats(
+        spark.createDataFrame(rows, "key string, at long, counted boolean, value double").withColumn("row", F.col("at")),
+        "key", "at", "counted", {(stat, "value", 3) for stat in ("n", "mean", "sd")})
+    assert found.count() == len(rows)
+    counted = [k for k in range(len(values)) if k % 4 != 3]
+    for row in found.collect():
+        if row.row not in counted:
+            assert row.n_value_3 is None and row.mean_value_3 is None and row.sd_value_3 is None
+            continue
+        at = counted.index(row.row)
+        known = [values[k] for k in counted[max(0, at - 2): at + 1] if values[k] is not None]
+        assert row.n_value_3 == len(known)
+        assert row.mean_value_3 == (pytest.approx(statistics.fmean(known), rel=1e-12) if known else None)
+        assert row.sd_value_3 == (pytest.approx(statistics.stdev(known), rel=1e-12) if len(known) > 1 else None)
+
+
+def test_all_risk_settings_share_one_pass(spark, raw, capsys):
+    market = spark.createDataFrame([(dt.date(2024, 1, 1), "SPY", 1.0)], "date date, ticker string, close double")
+    text = plan(ratios_by_setting(prepare_snapshots(raw), market, COMPARED), capsys)
+    assert text.count("FlatMapGroupsInArrow") == 1 and "RangeFrame" not in text
+
+
 def test_readers_of_few_columns_carry_no_others(raw, capsys):
     text = plan(prepare_snapshots(raw).select("user_id", "date", "aum"), capsys)
     assert "max_by(aum" in text and "max_by(realized_pnl" not in text and "max_by(margin_used" not in text
