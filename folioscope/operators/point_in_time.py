@@ -39,6 +39,12 @@ OUTCOME_MONTHS = 3
 _VALUES = ["aum", "num_positions", "top_holding_pct", "cash_pct", "num_trades_today"]
 
 
+# Every close has a history of its own for each user.
+BY_CLOSE = ("user_id", "close")
+# Months that a row is used for, roughly: its rows multiply by it in the tasks that hold a user.
+CLOSES_PER_ROW = 6
+
+
 def close_that_knows(date: str = "date", loaded_at: str = "loaded_at") -> Column:
     """The first month whose close knows a row: not before its own month, nor before it was loaded."""
     return F.greatest(month_start(date), month_start(F.col(loaded_at) - F.expr("INTERVAL 1 DAY")))
@@ -69,7 +75,7 @@ def closing_ratios(traded: DataFrame, settings: RiskSettings) -> DataFrame:
     Only that row's window is worked out.  Counts of whole windows, which say
     which row it is, are differences of running counts.
     """
-    whole = Window.partitionBy("user_id")
+    whole = Window.partitionBy(*BY_CLOSE)
     running = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     index = F.col("trading_index")
 
@@ -83,7 +89,7 @@ def closing_ratios(traded: DataFrame, settings: RiskSettings) -> DataFrame:
         "_n_dn": filled("_downsides", settings.sharpe_window),
         "_n_beta": filled("_returns", settings.beta_window),
     })
-    own = F.col("is_trading") & (month_start("date") == F.col("user_id.close"))
+    own = F.col("is_trading") & (month_start("date") == F.col("close"))
     enough = F.col("_n") >= settings.sharpe_min_periods
     beta_known = (F.col("_n_beta") >= settings.beta_min_periods) & F.col("bench_mean").isNotNull() & F.col("bench_var").isNotNull()
     traded = traded.withColumns({
@@ -113,6 +119,9 @@ def windowed_features(versions: DataFrame, bench: DataFrame, settings: RiskSetti
     Each close is handled like a user of its own.  It gets the months back to the one with which the
     trading rows that every close knows fill the longest window.
     """
+    # Users stay together while their rows multiply, so these are spread over more tasks beforehand, not shuffled after.
+    tasks = CLOSES_PER_ROW * int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    versions = versions.repartition(tasks, "user_id")
     trading = bench.select("date", F.lit(1).alias("trading"))
     always = (F.col("known_from") == F.col("month")) & F.col("known_until").isNull() & F.col("trading").isNotNull()
     by_user = Window.partitionBy("user_id")
@@ -123,12 +132,12 @@ def windowed_features(versions: DataFrame, bench: DataFrame, settings: RiskSetti
     last = F.least(F.min("month").over(enough_after), F.add_months("known_until", -1), F.max("month").over(by_user))
     closes = rows.withColumn("last_close", last).filter(F.col("known_from") <= F.col("last_close")).withColumn(
         "close", F.explode(F.sequence("known_from", "last_close", F.expr("INTERVAL 1 MONTH"))))
-    seen = closes.select(F.struct("user_id", "close").alias("user_id"), "date", *_VALUES)
-    history = calendar_history(closing_ratios(trading_returns(seen, bench), settings))
-    own = history.filter(F.col("month") == F.col("user_id.close"))
-    features = summed_up(own.withColumn("deposit_regularity", F.lit(None).cast("double")))
-    return features.select(F.col("user_id.user_id").alias("user_id"), "month",
-                           *[c for c in FEATURE_COLUMNS if c != "deposit_regularity"])
+    # Earlier months only matter for their returns.
+    own_month = F.col("month") == F.col("close")
+    seen = closes.select(*BY_CLOSE, "date", "aum", *[F.when(own_month, F.col(c)).alias(c) for c in _VALUES if c != "aum"])
+    history = calendar_history(closing_ratios(trading_returns(seen, bench, BY_CLOSE), settings), BY_CLOSE)
+    own = history.filter(own_month).withColumn("deposit_regularity", F.lit(None).cast("double"))
+    return summed_up(own).select(*KEY, *[c for c in FEATURE_COLUMNS if c != "deposit_regularity"])
 
 
 def deposit_months(versions: DataFrame) -> DataFrame:

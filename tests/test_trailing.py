@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioscope.functions.trailing import with_trailing_stats
+from folioscope.operators.point_in_time import known_versions, windowed_features
 from folioscope.operators.risk_settings import COMPARED, ratios_by_setting
 from folioscope.sources.snapshots import prepare_snapshots
 
@@ -55,3 +56,10 @@ def test_all_risk_settings_share_one_pass(spark, raw, capsys):
 def test_readers_of_few_columns_carry_no_others(raw, capsys):
     text = plan(prepare_snapshots(raw).select("user_id", "date", "aum"), capsys)
     assert "max_by(aum" in text and "max_by(realized_pnl" not in text and "max_by(margin_used" not in text
+
+
+def test_rows_of_all_closes_stay_with_their_user(spark, raw, capsys):
+    bench = spark.createDataFrame([(dt.date(2024, 1, 2), 0.1, 0.1, 0.1)],
+                                  "date date, benchmark_return double, bench_mean double, bench_var double")
+    text = plan(windowed_features(known_versions(raw), bench), capsys)
+    assert "Exchange hashpartitioning" not in text[: text.index("Generate explode")]
