@@ -1,22 +1,23 @@
 """Scoring texts with a context-tree weighting model of lower-cased bytes.
 
-A byte is eight binary choices.  Each choice is predicted from the two to seven symbols before
-it in its word, by mixing the Krichevsky-Trofimov estimates of all these context lengths.  The
-first symbol of every word is the text's group, which is what its words most often begin with;
-it tells languages apart and is coded once at the start of the text.  The mixing weight of a context is
-the posterior probability that longer contexts don't help there, computed from the training
-counts over the whole tree.  Minus a text's log probability is its code length.
+A text is its lower-cased words with one blank between them, and an end.  Each of these bytes is
+eight binary choices.  A choice is predicted from the bytes before it, across words, by mixing the
+Krichevsky-Trofimov estimates of all context lengths from none to ``DEPTH``.  The mixing weight of
+a context is the posterior probability that longer contexts don't help there, computed from the
+training counts over the whole tree.  Minus a text's log probability is its code length.
 
 The corpus is read in chunks.  Each chunk lists its distinct words and byte n-grams once, with
 their training counts; the lists are split by key over the shuffle partitions, where the counts
 of all chunks meet and every key's value goes back to the chunks that asked for it.  So no task
-holds the whole vocabulary, and a frequent word costs one entry for each chunk.
+holds the whole vocabulary, and a frequent word costs one entry for each chunk.  A partition holds
+whole subtrees of two-byte contexts.  What these say about the shorter contexts, at most 65,280
+choices, is summed up beforehand and sent to every task.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,16 +25,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.llm.storage import written
-from folioscope.llm.text import flat, lower_table, mix, slices, span_hashes, word_spans
+from folioscope.llm.storage import shared, written
+from folioscope.llm.text import flat, lower_table, slices, span_hashes, word_spans
 
-DEPTH = 7  # symbols of context; with the predicted byte they fill a 64-bit key
-TOP = 2  # bytes of the shortest context; their subtree stays in one partition
+DEPTH = 6  # bytes of the longest context
+TOP = 2  # bytes of the shortest context whose subtree stays in one partition
 CHUNK_BYTES = 12_000_000
-END, GROUP = np.uint64(0), np.uint64(1)  # keys of the end of a text, a word without bytes, and of its group
+BLANK, END = 32, 10  # neither is part of a word
+SPREAD = np.uint64(0x9E35)  # scrambles two-byte contexts
+GATHER = np.uint64(pow(0x9E35, -1, 1 << 16))  # undoes it
 
 PIECES = "chunk string, kind string, part int, doc_id long, held_out boolean, data binary, counts binary"
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, known_log10 double, score double"
+BRANCHES = "bit int, node long, zeros double, ones double, longer double"
+SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, known_log10 double, score double, "
+          "bits_per_byte double")
+
+# For each bit and context length: sorted nodes, their zeros and ones, and the weight of stopping there.
+Nodes = dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -42,54 +50,85 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)]
 
 
-def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct values, where each occurs first, and the number of every value."""
-    place, keys = pd.factorize(values)
-    order = np.argsort(keys)
-    rank = np.empty(len(keys), dtype=np.int64)
-    rank[order] = np.arange(len(keys))
-    shown = np.empty(len(keys), dtype=np.int64)
-    shown[place[::-1]] = np.arange(len(values) - 1, -1, -1)
-    return keys[order], shown[order], rank[place]
+def unique(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting is much faster here than the hashing of ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
 
 
-def text_groups(begins: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A number from 1 to 255 for each text, from the most common beginning of its words.
+def united(lists: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted distinct keys of several sorted lists, and where those of each list are."""
+    keys = unique(np.concatenate(lists))
+    return keys, [np.searchsorted(keys, k) for k in lists]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """The array compressed, with the first bytes of all numbers together, then the second, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return np.int64(values.nbytes).tobytes() + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = int(np.frombuffer(packed, np.int64, 1)[0])
+    planes = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
-    ``begins`` holds the first two letters of every word as a 16-bit number, ``first`` the index
-    of each text's first word.  Of equally common ones the smallest counts.
-    """
-    groups = np.ones(len(first) - 1, dtype=np.uint8)
-    for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-        if b > a:
-            groups[k] = 1 + np.bincount(np.sort(begins[a:b])).argmax() * 40503 % 65536 % 255
-    return groups
 
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
 
-def word_grams(letters: np.ndarray, lengths: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for every byte of every word and for the word's end; the index of each word's first.
 
-    From the top, a key holds the symbols before the predicted byte, nearest first, then the
-    byte.  Before a word stand a space and its text's group; beyond six symbols, the group takes
-    the last place.  The two nearest symbols are scrambled, so that key ranges of equal width
-    hold similar numbers of keys.
+def running_text(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The texts one after another: lower-cased words with a blank between them, and an end."""
+    starts, ends, first = word_spans(data, offsets)
+    wordless = np.flatnonzero(np.diff(first) == 0)
+    starts, ends = (np.insert(x, first[wordless], 0) for x in (starts, ends))
+    last = np.cumsum(np.maximum(np.diff(first), 1)) - 1
+    lengths = ends - starts
+    line = np.full(int(lengths.sum()) + len(lengths), BLANK, dtype=np.uint8)
+    line[np.arange(lengths.sum()) + np.repeat(np.arange(len(lengths)), lengths)] = lower_table()[gather(data, starts, lengths)]
+    line[np.cumsum(lengths + 1)[last] - 1] = END
+    return line
+
+
+def word_keys(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every word and for every text's end, which is 0, and the index of each text's first."""
+    ends = np.flatnonzero((line == BLANK) | (line == END))
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    words = ends > starts
+    after = np.cumsum(words)[line[ends] == END]  # words up to each text's end
+    keys = np.maximum(span_hashes(line, starts[words], ends[words], lower=False), np.uint64(1))
+    return np.insert(keys, after, 0), np.concatenate([[0], after[:-1]]) + np.arange(len(after))
+
+
+def gram_keys(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every byte with the ``DEPTH`` bytes before it, and the index of each text's first.
+
+    From the top, a key holds the bytes before the predicted one, nearest first, then that byte.
+    Before a text stand ends.  The two nearest bytes are scrambled, so that key ranges of equal
+    width hold similar numbers of keys.
     """
-    room = lengths + DEPTH + 1
-    first = np.cumsum(room) - room
-    line = np.zeros(int(room.sum()), dtype=np.uint8)
-    line[first + DEPTH - 2] = groups
-    line[first + DEPTH - 1] = 32
-    line[first + DEPTH + lengths] = 32
-    before = np.cumsum(lengths) - lengths
-    line[np.arange(len(letters)) + np.repeat(first + DEPTH - before, lengths)] = letters
-    windows = np.ndarray((max(0, len(line) - DEPTH),), dtype="<u8", buffer=line.tobytes(), strides=(1,))
-    begin = np.cumsum(lengths + 1) - (lengths + 1)
-    keys = gather(windows, first, lengths + 1).astype(np.uint64)
-    deep = np.arange(len(keys)) - np.repeat(begin, lengths + 1) > DEPTH - 2
-    keys[deep] = (keys[deep] & ~np.uint64(255)) | np.repeat(groups, lengths + 1)[deep]
+    spaced = np.concatenate([np.full(7, END, dtype=np.uint8), line]).tobytes()
+    keys = np.ndarray((len(line),), dtype="<u8", buffer=spaced, strides=(1,)).astype(np.uint64)
     keys = (keys << np.uint64(8)) | (keys >> np.uint64(56))
-    near = (keys >> np.uint64(48)) * np.uint64(0x9E35) & np.uint64(0xFFFF)
-    return (near << np.uint64(48)) | (keys & np.uint64((1 << 48) - 1)), begin
+    first = np.concatenate([[0], np.flatnonzero(line == END)[:-1] + 1])
+    lengths = np.diff(first, append=len(line))
+    for k in range(DEPTH - 1):  # what stood before the text's last neighbour is not its context
+        place = first[lengths > k] + k
+        before = (1 << (56 - 8 * k)) - 256
+        keys[place] = (keys[place] & ~np.uint64(before)) | np.uint64(before // 255 * END)
+    keys &= ~np.uint64((1 << (64 - 8 * DEPTH)) - 256)
+    near = (keys >> np.uint64(48)) * SPREAD & np.uint64(0xFFFF)
+    return (near << np.uint64(48)) | (keys & np.uint64((1 << 48) - 1)), first
+
+
+KEYS = {"word": word_keys, "gram": gram_keys}
 
 
 def part_edges(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -107,117 +146,123 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - np.log(shift)
 
 
-def context_tree(keys: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
+def leaves(keys: np.ndarray, counts: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The longest contexts of a bit, each with the byte's earlier bits, and how often 0 and 1 followed."""
+    codes = (keys >> np.uint64(64 - 8 * DEPTH) << np.uint64(8)) | (keys & np.uint64(255))
+    nodes = codes >> np.uint64(8 - bit)
+    first = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
+    ones = ((codes >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
+    counts = counts.astype(np.float64)
+    return nodes[first], np.add.reduceat(np.where(ones, 0, counts), first), np.add.reduceat(np.where(ones, counts, 0), first)
+
+
+def shorter(context: np.ndarray, depth: int) -> np.ndarray:
+    """Contexts of ``depth`` bytes without their farthest byte."""
+    return (context * GATHER & np.uint64(0xFFFF) if depth == TOP else context) >> np.uint64(8)
+
+
+def weigh(bit: int, depth: int, least: int, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray,
+          longer: np.ndarray | None = None) -> tuple[Nodes, tuple[np.ndarray, ...]]:
+    """The tree's nodes for one bit from contexts of ``depth`` bytes up to ``least``, and sums for the next shorter ones.
+
+    ``longer`` is the log probability of the training data under the subtrees of longer contexts.
+    """
+    tree = {}
+    for length in range(depth, least - 1, -1):
+        total = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
+        stop = np.ones(len(nodes))
+        if longer is not None:
+            here = total + np.log(0.5)
+            total = np.logaddexp(here, longer + np.log(0.5))
+            stop = np.exp(here - total)
+        tree[length] = nodes, zeros, ones, stop
+        parents = (shorter(nodes >> np.uint64(bit), length) << np.uint64(bit)) | (nodes & np.uint64((1 << bit) - 1))
+        nodes = unique(parents)
+        place = np.searchsorted(nodes, parents)
+        zeros, ones, longer = (np.bincount(place, weights=x, minlength=len(nodes)) for x in (zeros, ones, total))
+    return tree, (nodes, zeros, ones, longer)
+
+
+def context_tree(keys: np.ndarray, counts: np.ndarray, asked: np.ndarray, top: list[Nodes] | None = None) -> np.ndarray:
     """log10 probability of the byte in each asked key, after training on ``keys``.
 
-    Both key arrays are sorted and distinct.  A context that training never saw is predicted
-    from its longest part that it saw; without any, each bit has probability one half.
+    Both key arrays are sorted and distinct.  If ``keys`` are only those of some two-byte contexts,
+    ``top`` holds each bit's nodes of shorter ones.  A context that training never saw is predicted
+    from its longest part that it saw.
     """
-    levels = {}
-    for depth in range(DEPTH, TOP - 1, -1):
-        context = keys >> np.uint64(64 - 8 * depth)
-        codes, place = np.unique((context << np.uint64(8)) | (keys & np.uint64(255)), return_inverse=True)
-        levels[depth] = codes, np.bincount(place, weights=counts, minlength=len(codes))
     result = np.zeros(len(asked))
     for bit in range(8):
-        nodes, below = {}, None
-        for depth in range(DEPTH, TOP - 1, -1):
-            codes, n = levels[depth]
-            ids, first = np.unique(codes >> np.uint64(8 - bit), return_index=True)
-            ones = ((codes >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-            n1 = np.add.reduceat(np.where(ones, n, 0), first)
-            n0 = np.add.reduceat(np.where(ones, 0, n), first)
-            here = log_gamma(n0 + 0.5) + log_gamma(n1 + 0.5) - np.log(np.pi) - log_gamma(n0 + n1 + 1)
-            if below is None:
-                total, stop = here, np.ones(len(ids))
-            else:
-                child, weight = below
-                low = np.uint64((1 << bit) - 1)
-                parent = ((child >> np.uint64(bit + 8)) << np.uint64(bit)) | (child & low)
-                longer = np.bincount(np.searchsorted(ids, parent), weights=weight, minlength=len(ids))
-                total = np.logaddexp(here, longer) + np.log(0.5)
-                stop = np.exp(here + np.log(0.5) - total)
-            below = ids, total
-            nodes[depth] = ids, n0, n1, stop
+        tree = {}
+        if len(keys):
+            tree, above = weigh(bit, DEPTH, TOP, *leaves(keys, counts, bit))
+        tree |= top[bit] if top else weigh(bit, TOP - 1, 0, *above)[0]
         chance = np.full(len(asked), np.nan)
         one = ((asked >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-        for depth in range(DEPTH, TOP - 1, -1):
-            ids, n0, n1, stop = nodes[depth]
-            context = asked >> np.uint64(64 - 8 * depth)
-            wanted = (context << np.uint64(bit)) | ((asked & np.uint64(255)) >> np.uint64(8 - bit))
-            place = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
-            seen = ids[place] == wanted
-            place = place[seen]
-            own = (np.where(one[seen], n1[place], n0[place]) + 0.5) / (n0[place] + n1[place] + 1)
-            deeper = chance[seen]
-            chance[seen] = np.where(np.isnan(deeper), own, stop[place] * own + (1 - stop[place]) * deeper)
+        context = asked >> np.uint64(64 - 8 * DEPTH)
+        for depth in range(DEPTH, -1, -1):
+            if depth in tree:
+                nodes, zeros, ones, stop = tree[depth]
+                wanted = (context << np.uint64(bit)) | ((asked & np.uint64(255)) >> np.uint64(8 - bit))
+                place = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
+                seen = nodes[place] == wanted
+                place = place[seen]
+                own = (np.where(one[seen], ones[place], zeros[place]) + 0.5) / (zeros[place] + ones[place] + 1)
+                deeper = chance[seen]
+                chance[seen] = np.where(np.isnan(deeper), own, stop[place] * own + (1 - stop[place]) * deeper)
+            context = shorter(context, depth)
         result += np.log10(np.where(np.isnan(chance), 0.5, chance))
     return result
 
 
-class Chunk:
-    """Words of the texts read so far, to be written as one chunk.
+def merged(lists: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of several such lists, with their counts added up."""
+    keys, places = united([k for k, _ in lists])
+    counts = np.zeros(len(keys), dtype=np.int64)
+    for place, (_, n) in zip(places, lists):
+        counts[place] += n
+    return keys, counts
 
-    Entries are words together with their text's group.  Each text is a list of entry numbers:
-    its group, its words and its end.
-    """
 
-    def __init__(self) -> None:
+class Chunk:
+    """Texts read so far, to be written as one chunk, with their distinct words and n-grams."""
+
+    def __init__(self, parts: int) -> None:
+        self.name = uuid.uuid4().hex
+        self.parts = parts
         self.size = 0
-        self.texts: list[tuple[int | None, bool, int, np.ndarray]] = []
-        self.entries: list[dict[str, np.ndarray]] = []
+        self.texts = 0
+        self.lists: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {kind: [] for kind in KEYS}
 
-    def add(self, batch: pa.RecordBatch) -> None:
+    def add(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Count the batch's words and n-grams; returns its texts as rows of the chunk."""
         data, offsets = flat(batch.column("text"))
+        line = running_text(data, offsets)
         held_out = np.array(batch.column("held_out").to_pylist(), dtype=bool)
-        starts, ends, first = word_spans(data, offsets)
-        words = np.maximum(span_hashes(data, starts, ends), np.uint64(2))
-        size = len(data)
-        data = np.concatenate([lower_table()[data], np.arange(256, dtype=np.uint8)])  # groups are read from the end
-        begins = data[starts].astype(np.int64) * 256 + np.where(ends - starts > 1, data[starts + 1], 32)
-        groups = text_groups(begins, first)
-        where = np.column_stack([first[:-1], first[1:]]).ravel()  # each text's group and end
-        spans = size + groups.astype(np.int64)
-        words = np.insert(words, where, np.tile([GROUP, END], len(groups)))
-        starts = np.insert(starts, where, np.column_stack([spans, 0 * spans]).ravel())
-        ends = np.insert(ends, where, np.column_stack([spans + 1, 0 * spans]).ravel())
-        first = first + 2 * np.arange(len(first))
-        groups = np.repeat(groups, np.diff(first))
-        groups[words == GROUP] = 0
-        trained = np.repeat(~held_out, np.diff(first))
-        keys, shown, place = distinct(mix(words) + groups)
-        lengths = (ends - starts)[shown]
-        for k, (doc_id, out) in enumerate(zip(batch.column("doc_id").to_pylist(), held_out.tolist())):
-            self.texts.append((doc_id, out, len(self.entries), place[first[k]: first[k + 1]].astype(np.uint32)))
-        self.entries.append({
-            "key": keys, "count": np.bincount(place, weights=trained), "word": words[shown], "group": groups[shown],
-            "length": lengths, "letters": gather(data, starts[shown], lengths),
-        })
-        self.size += size
-
-    def rows(self, parts: int) -> pa.RecordBatch:
-        chunk = uuid.uuid4().hex
-        joined = {name: np.concatenate([e[name] for e in self.entries]) for name in self.entries[0]}
-        _, shown, place = distinct(joined["key"])
-        counts = np.bincount(place, weights=joined["count"])
-        number = np.split(place.astype(np.uint32), np.cumsum([len(e["key"]) for e in self.entries])[:-1])
-        lengths, groups = joined["length"][shown], joined["group"][shown]
-        begin = np.cumsum(joined["length"]) - joined["length"]
-        letters = gather(joined["letters"], begin[shown], lengths)
-        words, _, of_entry = distinct(joined["word"][shown])
-        word_counts = np.bincount(of_entry, weights=counts)
-        word_counts[words == GROUP] = 0  # no word of the text
-        out = [(chunk, "text", 0, doc_id, held_out, number[s][text].tobytes(), None)
-               for doc_id, held_out, s, text in self.texts]
-        out.append((chunk, "letters", 0, None, None, letters.tobytes(), lengths.astype(np.uint32).tobytes()))
-        out.append((chunk, "entries", 0, None, None, groups.tobytes(), of_entry.astype(np.uint32).tobytes()))
-        grams, _, place = distinct(word_grams(letters, lengths, groups)[0])
-        gram_counts = np.bincount(place, weights=np.repeat(counts, lengths + 1))
-        for kind, k, n in (("word", words, word_counts), ("gram", grams, gram_counts)):
-            edges = part_edges(k, parts)
-            out += [(chunk, kind, p, None, None, k[a:b].tobytes(), n[a:b].astype(np.int64).tobytes())
-                    for p, (a, b) in enumerate(zip(edges[:-1], edges[1:]))]
-        return rows_of(out, PIECES)
+        for kind, keys_of in KEYS.items():
+            keys, first = keys_of(line)
+            out = np.repeat(held_out, np.diff(first, append=len(keys)))
+            lists = self.lists[kind]
+            lists.append(np.unique(keys[~out], return_counts=True))
+            unseen = unique(keys[out])
+            lists.append((unseen, np.zeros(len(unseen), np.int64)))
+            if len(lists) > 8:
+                self.lists[kind] = [merged(lists)]
+        self.size += len(line)
+        rows = [(self.name, "text", self.texts + k, doc_id, out, None, None)
+                for k, (doc_id, out) in enumerate(zip(batch.column("doc_id").to_pylist(), held_out.tolist()))]
+        rows.append((self.name, "line", self.texts, None, None, pack(line), None))
+        self.texts += len(held_out)
+        return rows_of(rows, PIECES)
+
+    def asked(self) -> pa.RecordBatch:
+        """The keys whose values the chunk needs, split by partition."""
+        rows = []
+        for kind, lists in self.lists.items():
+            keys, counts = merged(lists)
+            edges = part_edges(keys, self.parts)
+            rows += [(self.name, kind, p, None, None, pack_sorted(keys[a:b]), pack(counts[a:b]))
+                     for p, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+        return rows_of(rows, PIECES)
 
 
 def rows_of(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -230,87 +275,134 @@ def rows_of(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def cut_corpus(docs: DataFrame, parts: int) -> DataFrame:
-    """The texts as word numbers, with each chunk's lists of words and n-grams."""
+    """The running texts in chunks, with each chunk's lists of words and n-grams."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = Chunk()
+        chunk = Chunk(parts)
         for whole in batches:
             for batch in slices(whole, "text"):
-                chunk.add(batch)
+                yield chunk.add(batch)
                 if chunk.size >= CHUNK_BYTES:
-                    yield chunk.rows(parts)
-                    chunk = Chunk()
-        if chunk.texts:
-            yield chunk.rows(parts)
+                    yield chunk.asked()
+                    chunk = Chunk(parts)
+        if chunk.size:
+            yield chunk.asked()
 
     return docs.select("doc_id", "text", "held_out").mapInArrow(cut, PIECES)
 
 
-def answer(pieces: pa.Table) -> pa.Table:
-    """Values of one partition's keys for every chunk that asked: counts, or byte probabilities."""
-    kind, part = pieces.column("kind")[0].as_py(), pieces.column("part")[0].as_py()
-    asked = [np.frombuffer(k.as_py(), np.uint64) for k in pieces.column("data")]
-    counts = np.concatenate([np.frombuffer(n.as_py(), np.int64) for n in pieces.column("counts")])
-    keys, _, place = distinct(np.concatenate(asked))
-    totals = np.bincount(place, weights=counts, minlength=len(keys))
-    if kind == "word":
-        values = totals.astype(np.int64)
-    else:
+def trained_keys(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """One partition's sorted distinct keys with their training counts, and where each chunk's keys are."""
+    asked = [unpack_sorted(k.as_py()) for k in pieces.column("data")]
+    keys, places = united(asked)
+    totals = np.zeros(len(keys), dtype=np.int64)
+    for place, n in zip(places, pieces.column("counts")):
+        totals[place] += unpack(n.as_py(), np.int64)
+    return keys, totals, places
+
+
+def branches(pieces: pa.Table) -> pa.Table:
+    """What one partition's n-grams say about contexts too short for it."""
+    keys, counts, _ = trained_keys(pieces)
+    keys, counts = keys[counts > 0], counts[counts > 0]
+    columns = []
+    for bit in range(8 if len(keys) else 0):
+        _, (nodes, zeros, ones, longer) = weigh(bit, DEPTH, TOP, *leaves(keys, counts, bit))
+        columns.append(pd.DataFrame({"bit": np.int32(bit), "node": nodes.astype(np.int64), "zeros": zeros, "ones": ones,
+                                     "longer": longer}))
+    if not columns:
+        return pa.Table.from_batches([rows_of([], BRANCHES)])
+    return pa.Table.from_pandas(pd.concat(columns), preserve_index=False)
+
+
+def tree_top(grams: DataFrame) -> list[Nodes]:
+    """Each bit's nodes of contexts shorter than ``TOP``, at most 65,280 in all."""
+    found = grams.groupBy("part").applyInArrow(branches, BRANCHES)
+    sums = found.groupBy("bit", "node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toPandas()
+    top = []
+    for bit in range(8):
+        own = sums[sums["bit"] == bit].sort_values("node")
+        values = [own[c].to_numpy() for c in ("zeros", "ones", "longer")]
+        top.append(weigh(bit, TOP - 1, 0, own["node"].to_numpy().astype(np.uint64), *values)[0] if len(own) else {})
+    return top
+
+
+def answers(top: Callable[[], list[Nodes]]) -> Callable[[pa.Table], pa.Table]:
+    """A function for the values of one partition's keys for every chunk that asked: counts, or byte probabilities.
+
+    Logarithms of probabilities are rounded to half precision, by less than 0.05%.
+    """
+
+    def answer(pieces: pa.Table) -> pa.Table:
+        kind, part = pieces.column("kind")[0].as_py(), pieces.column("part")[0].as_py()
+        keys, totals, places = trained_keys(pieces)
         seen = totals > 0
-        values = context_tree(keys[seen], totals[seen], keys) if seen.any() else np.full(len(keys), 8 * np.log10(0.5))
-        values = values.astype(np.float32)
-    back = np.split(values[place], np.cumsum([len(k) for k in asked])[:-1])
-    rows = [(chunk.as_py(), kind, part, None, None, v.tobytes(), None) for chunk, v in zip(pieces.column("chunk"), back)]
-    if kind == "word":
-        sums = np.array([totals.sum(), (totals > 0).sum()], dtype=np.int64)
-        rows.append(("", "sums", part, None, None, sums.tobytes(), None))
-    return pa.Table.from_batches([rows_of(rows, PIECES)])
+        if kind == "word":
+            values = totals
+        else:
+            values = context_tree(keys[seen], totals[seen], keys, top()).astype(np.float16)
+        rows = [(chunk.as_py(), kind, part, None, None, pack(values[own]), None)
+                for chunk, own in zip(pieces.column("chunk"), places)]
+        if kind == "word":
+            sums = np.array([totals.sum(), seen.sum()], dtype=np.int64)
+            rows.append(("", "sums", part, None, None, sums.tobytes(), None))
+        return pa.Table.from_batches([rows_of(rows, PIECES)])
+
+    return answer
 
 
 def score_chunk(pieces: pa.Table) -> pa.Table:
     """Scores of one chunk's texts from its words' counts and its n-grams' probabilities."""
     rows = sorted(pieces.to_pylist(), key=lambda r: r["part"])
-    letters, entries = (next(r for r in rows if r["kind"] == kind) for kind in ("letters", "entries"))
-    lengths = np.frombuffer(letters["counts"], np.uint32).astype(np.int64)
-    groups = np.frombuffer(entries["data"], np.uint8)
-    counts = np.concatenate([np.frombuffer(r["data"], np.int64) for r in rows if r["kind"] == "word"])
-    chances = np.concatenate([np.frombuffer(r["data"], np.float32) for r in rows if r["kind"] == "gram"])
-    grams, begin = word_grams(np.frombuffer(letters["data"], np.uint8), lengths, groups)
-    place = distinct(grams)[2]
-    of_word = np.add.reduceat(chances[place].astype(np.float64), begin)
-    counts = counts[np.frombuffer(entries["counts"], np.uint32)]
-    known = np.log10(counts + 0.1)
-    out = []
-    for row in rows:
-        if row["kind"] == "text":
-            words = np.frombuffer(row["data"], np.uint32)
-            own = words[1:]  # without the group
-            out.append((row["doc_id"], row["held_out"], len(own), int((counts[own] > 0).sum()),
-                        float(known[own].sum()), float(of_word[words].sum())))
-    return pa.Table.from_batches([rows_of(out, SCORES)])
+    texts = [(r["doc_id"], r["held_out"]) for r in rows if r["kind"] == "text"]
+    lines = [unpack(r["data"], np.uint8) for r in rows if r["kind"] == "line"]
+    sums = {}
+    for kind, number in (("word", np.int64), ("gram", np.float16)):
+        values = np.concatenate([unpack(r["data"], number) for r in rows if r["kind"] == kind])
+        found, firsts = [], []
+        for line in lines:
+            keys, first = KEYS[kind](line)
+            place, keys = pd.factorize(keys)
+            found.append((place.astype(np.int32), keys))
+            firsts.append(first)
+        every = unique(np.concatenate([keys for _, keys in found]))
+        sums[kind] = []
+        for (place, keys), first in zip(found, firsts):
+            own, order = np.empty(len(keys)), np.argsort(keys)
+            own[order] = values[np.searchsorted(every, keys[order])]  # sorted, keys are found much faster
+            measures = (own > 0, np.log10(own + 0.1)) if kind == "word" else (own,)
+            sums[kind].append((np.diff(first, append=len(place)), *[
+                np.add.reduceat(m.astype(np.float64)[place], first) for m in measures]))
+    tokens, known, known_log10 = (np.concatenate(m) for m in zip(*sums["word"]))
+    size, score = (np.concatenate(m) for m in zip(*sums["gram"]))
+    bits = -score * np.log2(10) / size
+    out = zip(*zip(*texts), tokens.astype(np.int64), known.astype(np.int64), known_log10, score, bits)
+    return pa.Table.from_batches([rows_of([*out], SCORES)])
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """log10 probability of every whole text under a model of the texts not held out.
 
     ``docs`` holds ``doc_id``, ``text`` and boolean ``held_out``; other columns are not read.
-    A text is its group, its lower-cased words, each with its end, and the end of the text.  Null
-    texts count as empty, which leaves the end alone.  ``base_score`` is the score of single
-    words with additive smoothing, to compare with: ``n_tokens`` words (the text's end is one),
-    ``n_known`` of them seen in the ``train_tokens`` words of training.  Repeated rows stay
+    Null texts count as empty, which leaves the text's end alone.  ``bits_per_byte`` is the code
+    length of ``score`` for each byte of the running text and its end.  ``base_score`` is the score
+    of single words with additive smoothing, to compare with: ``n_tokens`` words (the text's end is
+    one), ``n_known`` of them seen in the ``train_tokens`` words of training.  Repeated rows stay
     repeated; an empty table gives an empty result.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = written(cut_corpus(docs, parts), "corpus-pieces")
+    top = shared(spark, tree_top(pieces.filter("kind = 'gram'").select("part", "data", "counts")))
     asked = pieces.filter(F.col("kind").isin("word", "gram"))
-    answers = written(asked.groupBy("kind", "part").applyInArrow(answer, PIECES), "corpus-counts")
+    values = written(asked.groupBy("kind", "part").applyInArrow(answers(top), PIECES), "corpus-counts")
     # Two numbers for each partition.
-    sums = [np.frombuffer(r["data"], np.int64) for r in answers.filter("kind = 'sums'").select("data").collect()]
+    sums = [np.frombuffer(r["data"], np.int64) for r in values.filter("kind = 'sums'").select("data").collect()]
     tokens, distinct = (int(x) for x in np.sum(sums, axis=0)) if sums else (0, 0)
-    own = pieces.filter(F.col("kind").isin("text", "letters", "entries")).unionByName(answers.filter("kind <> 'sums'"))
+    own = pieces.filter(F.col("kind").isin("text", "line")).unionByName(values.filter("kind <> 'sums'"))
     scores = own.groupBy("chunk").applyInArrow(score_chunk, SCORES)
     return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("known_log10") - F.col("n_tokens") * F.lit(float(np.log10(tokens + 0.1 * (distinct + 1))))).alias("base_score"),
-        "score",
+        "score", "bits_per_byte",
     )

@@ -186,6 +186,26 @@ def test_context_tree_is_a_distribution_and_beats_single_words(docs, no_docs):
     assert context_tree.score_documents(held_out.limit(0)).count() == 0
 
 
+def test_context_tree_mixes_all_context_lengths_over_running_text(spark):
+    # One bit after contexts that training never saw is predicted by the estimates without context.
+    line = np.frombuffer(b"abab\n", np.uint8)
+    keys, counts = np.unique(context_tree.gram_keys(line)[0], return_counts=True)
+    unseen = context_tree.gram_keys(np.frombuffer(b"zza\n", np.uint8))[0][2:3]
+    after_end = context_tree.gram_keys(np.frombuffer(b"a\n", np.uint8))[0][:1]
+    known, rare = (10 ** context_tree.context_tree(keys, counts.astype(float), k)[0] for k in (after_end, unseen))
+    assert 1 / 256 < rare < known
+
+    words = [WORDS["en"][i % 17] for i in range(51)]
+    mixed = random.Random(2).sample(words, len(words))
+    rows = [(i, " ".join(words), False) for i in range(20)] + [(100, "  ".join(words).upper(), True), (101, " ".join(mixed), True)]
+    found = context_tree.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).toPandas()
+    found = found.set_index("doc_id")
+    assert np.isclose(found.base_score[100], found.base_score[101]) and found.score[100] > found.score[101] + 5
+    assert np.isclose(found.score[100], found.score[0])
+    sizes = len(" ".join(words)) + 1
+    assert np.allclose(found.bits_per_byte, -found.score * np.log2(10) / sizes)
+
+
 def test_url_rules_match_a_plain_scan(spark):
     rules = [*url_filter.EXAMPLE_RULES, url_filter.Rule("allow", "a.example.org", "/es/x/")]
     urls = [f"{s}{h}{p}" for s in ("http://", "") for h in ("a.Example.org", "example.org", "xorg", "b.com", "")
