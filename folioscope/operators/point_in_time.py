@@ -56,7 +56,9 @@ def known_versions(raw: DataFrame) -> DataFrame:
     ``known_until`` is null for a version that nothing has replaced.  A version
     is replaced by a broken or conflicting one too; the user-day is then unknown.
     """
-    versions = snapshot_versions(raw.withColumn("known_from", close_that_knows()), "known_from")
+    # Rows are brought together by user-day once: neither the versions nor the window below move them again.
+    rows = raw.withColumn("known_from", close_that_knows()).repartition("user_id", "date")
+    versions = snapshot_versions(rows, "known_from")
     by_day = Window.partitionBy("user_id", "date").orderBy("known_from")
     return (
         versions.withColumn("known_until", F.lead("known_from").over(by_day))
@@ -151,10 +153,11 @@ def deposit_months(versions: DataFrame) -> DataFrame:
         "state", F.explode(F.filter("changes", lambda at: _is_known(
             F.struct("known_from", "known_until"), at))))
     until = F.array_min(F.filter("changes", lambda at: at > F.col("state")))
-    days = states.select(F.struct("user_id", "month", "state", until.alias("until")).alias("user_id"), "date", "aum",
+    days = states.select("user_id", F.col("month").alias("own_month"), "state", until.alias("until"), "date", "aum",
                          "num_trades_today")
+    by = ("user_id", "own_month", "state")  # begins like the window above, so that no row moves again
     deposit_row = F.when(F.col("deposit"), F.col("row_number"))
-    return calendar_history(days).groupBy("user_id").agg(
+    return calendar_history(days, by).groupBy(*by, "until").agg(
         F.count("*").alias("rows"),
         F.min_by("aum", "date").alias("first_aum"),
         F.max_by("aum", "date").alias("last_aum"),
@@ -163,8 +166,8 @@ def deposit_months(versions: DataFrame) -> DataFrame:
         F.count("gap_rows").alias("gaps"),
         F.coalesce(F.sum("gap_rows"), F.lit(0)).alias("total"),
         F.coalesce(F.sum(F.col("gap_rows") * F.col("gap_rows")), F.lit(0)).alias("squares"),
-    ).select("user_id.user_id", "user_id.month", F.col("user_id.state").alias("known_from"),
-             F.col("user_id.until").alias("known_until"), *[
+    ).select("user_id", F.col("own_month").alias("month"), F.col("state").alias("known_from"),
+             F.col("until").alias("known_until"), *[
                  "rows", "first_aum", "last_aum", "first_deposit", "last_deposit", "gaps", "total", "squares"])
 
 

@@ -85,3 +85,14 @@ def test_outcomes_on_hand_worked_labels(spark):
     assert found[("b", 1)] == ("active", "active", None, None)
     assert found[("b", 3)] == (None, "active", None, None)
     assert found[("b", 4)] == ("active", None, None, None)
+
+
+def test_daily_rows_are_shuffled_once_for_versions_and_once_for_deposits(spark):
+    row = ("U1", dt.date(2023, 1, 2), 5.0, 2, 0.5, 0.1, 0.0, 0.0, 1, 0.0, dt.datetime(2023, 1, 3))
+    raw = spark.createDataFrame([row], "user_id string, date date, aum double, num_positions long, top_holding_pct double, "
+                                       "cash_pct double, realized_pnl double, unrealized_pnl double, num_trades_today long, "
+                                       "margin_used double, loaded_at timestamp_ntz")
+    versions = pit.known_versions(raw)
+    stored = spark.createDataFrame(pit.known_versions(raw).collect(), versions.schema)
+    for rows in (versions, pit.deposit_months(stored)):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
