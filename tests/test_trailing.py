@@ -6,7 +6,8 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from folioscope.functions.trailing import with_trailing_stats
+from folioscope.functions.trailing import LastFrame, with_last_frames, with_trailing_stats
+from folioscope.operators.features import monthly_features
 from folioscope.operators.point_in_time import known_versions, windowed_features
 from folioscope.operators.risk_settings import COMPARED, ratios_by_setting
 from folioscope.sources.snapshots import prepare_snapshots
@@ -47,6 +48,31 @@ def test_trailing_stats_equal_a_plain_loop(spark):
         assert row.sd_value_3 == (pytest.approx(statistics.stdev(known), rel=1e-12) if len(known) > 1 else None)
 
 
+def test_a_period_takes_its_last_frame_with_enough_known_values(spark):
+    values = [1e9, None, 0.5, 0.25, None, None, None, 2.0, -1.0, 4.0, None]
+    rows = [(key, k // 4, k, v if key == "a" else v and v + 1) for key in ("a", "b") for k, v in enumerate(values)]
+    entries = spark.createDataFrame([*rows, ("c", 0, 0, 7.0)], "key string, period long, at long, value double")
+    periods = entries.groupBy("key", "period").agg(F.collect_list(F.struct("at", "value")).alias("rows"))
+    series = periods.groupBy("key").agg(F.collect_list(F.struct("period", "rows")).alias("periods"))
+    found = with_last_frames(series, "periods", "rows", "at", {
+        "last": LastFrame((("value", 3, 2),), (("mean", "value", 3), ("sd", "value", 3)))}).collect()
+    assert len(found) == 7
+    for row in found:
+        own = [v for key, _, _, v in rows if key == row.key]
+        frames = [[v for v in own[max(0, k - 2): k + 1] if v is not None] for k in range(len(own)) if k // 4 == row.period]
+        known = next((f for f in reversed(frames) if len(f) >= 2), None)
+        assert row.last_mean_value == (pytest.approx(statistics.fmean(known), rel=1e-12) if known else None)
+        assert row.last_sd_value == (pytest.approx(statistics.stdev(known), rel=1e-12) if known else None)
+
+
+def test_daily_rows_are_summed_up_before_their_ratios(spark, raw, capsys):
+    bench = spark.createDataFrame([(dt.date(2024, 1, 2), 0.1, 0.1, 0.1)],
+                                  "date date, benchmark_return double, bench_mean double, bench_var double")
+    text = plan(monthly_features(prepare_snapshots(raw), bench), capsys)
+    assert "FlatMapGroupsInArrow" not in text and text.count("MapInArrow") == 1
+    assert "Aggregate(keys=[user_id" in text[text.index("MapInArrow"): text.index("Exchange hashpartitioning")]
+
+
 def test_all_risk_settings_share_one_pass(spark, raw, capsys):
     market = spark.createDataFrame([(dt.date(2024, 1, 1), "SPY", 1.0)], "date date, ticker string, close double")
     text = plan(ratios_by_setting(prepare_snapshots(raw), market, COMPARED), capsys)
