@@ -30,6 +30,8 @@ LEAST_SHARE = 5e-6
 # and that are at least this common against the language where they are most common.
 LEAST_RATIO = 0.4
 UNDECIDED = "und"
+# Text bytes handled at once.  Every byte begins an n-gram with several 64-bit hashes, so a task's memory follows this.
+TEXT_BYTES = 500_000
 
 
 class LanguageFilter(NamedTuple):
@@ -70,7 +72,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, dict[str, np.ndarray]] = {}
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", TEXT_BYTES):
                 langs = batch.column("lang")
                 for lang in langs.unique().to_pylist():
                     own = batch.column("text").filter(pa.compute.equal(langs, lang))
@@ -132,7 +134,7 @@ def label(docs: DataFrame, learned: LanguageFilter, column: str, score: str = "l
         languages, slots, chance = learned_filter()
         letter = regex.compile(r"\p{L}")
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", TEXT_BYTES):
                 texts = batch.column("text")
                 values, first = grams(*flat(texts))
                 places = probes(values)
