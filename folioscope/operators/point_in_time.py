@@ -41,10 +41,18 @@ _VALUES = ["aum", "num_positions", "top_holding_pct", "cash_pct", "num_trades_to
 
 # Every close has a history of its own for each user.
 BY_CLOSE = ("user_id", "close")
+# Rows that a task takes at most, roughly, so that it sorts them in memory however large the table is.
+ROWS_PER_TASK = 200_000
 # Months that a row is used for, roughly: its rows multiply by it in the tasks that hold a user.
 CLOSES_PER_ROW = 6
 
 
+def brought_together(rows: DataFrame, *by: str, most: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` shuffled by some columns into tasks with about ``most`` rows each, which are counted first."""
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // most))
+    return rows.repartition(tasks, *by)
+
+
 def close_that_knows(date: str = "date", loaded_at: str = "loaded_at") -> Column:
     """The first month whose close knows a row: not before its own month, nor before it was loaded."""
     return F.greatest(month_start(date), month_start(F.col(loaded_at) - F.expr("INTERVAL 1 DAY")))
@@ -122,8 +130,7 @@ def windowed_features(versions: DataFrame, bench: DataFrame, settings: RiskSetti
     trading rows that every close knows fill the longest window.
     """
     # Users stay together while their rows multiply, so these are spread over more tasks beforehand, not shuffled after.
-    tasks = CLOSES_PER_ROW * int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    versions = versions.repartition(tasks, "user_id")
+    versions = brought_together(versions, "user_id", most=ROWS_PER_TASK // CLOSES_PER_ROW)
     trading = bench.select("date", F.lit(1).alias("trading"))
     always = (F.col("known_from") == F.col("month")) & F.col("known_until").isNull() & F.col("trading").isNotNull()
     by_user = Window.partitionBy("user_id")

@@ -96,3 +96,9 @@ def test_daily_rows_are_shuffled_once_for_versions_and_once_for_deposits(spark):
     stored = spark.createDataFrame(pit.known_versions(raw).collect(), versions.schema)
     for rows in (versions, pit.deposit_months(stored)):
         assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_larger_tables_are_spread_over_more_tasks(spark):
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert pit.brought_together(spark.range(1000), "id", most=10).rdd.getNumPartitions() == 100
+    assert pit.brought_together(spark.range(1000), "id").rdd.getNumPartitions() == few
