@@ -65,7 +65,7 @@ def known_versions(raw: DataFrame) -> DataFrame:
     is replaced by a broken or conflicting one too; the user-day is then unknown.
     """
     # Rows are brought together by user-day once: neither the versions nor the window below move them again.
-    rows = raw.withColumn("known_from", close_that_knows()).repartition("user_id", "date")
+    rows = brought_together(raw.withColumn("known_from", close_that_knows()), "user_id", "date")
     versions = snapshot_versions(rows, "known_from")
     by_day = Window.partitionBy("user_id", "date").orderBy("known_from")
     return (
