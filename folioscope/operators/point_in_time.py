@@ -217,7 +217,7 @@ def deposit_regularity(versions: DataFrame) -> DataFrame:
         seen = F.filter("months", lambda m: (m["month"] <= own["month"]) & _is_known(m, own["month"]))
         return F.struct(own["month"].alias("month"), F.aggregate(seen, start, _then, spread).alias("deposit_regularity"))
 
-    months = deposit_months(versions)
+    months = deposit_months(brought_together(versions, "user_id"))
     users = months.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct(*[c for c in months.columns if c != "user_id"]))).alias("months"))
     own = F.filter("months", lambda m: m["month"] == m["known_from"])
