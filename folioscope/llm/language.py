@@ -30,8 +30,8 @@ LEAST_SHARE = 5e-6
 # and that are at least this common against the language where they are most common.
 LEAST_RATIO = 0.4
 UNDECIDED = "und"
-# Text bytes handled at once.  Every byte begins an n-gram with several 64-bit hashes, so a task's memory follows this.
-TEXT_BYTES = 500_000
+# N-grams looked up at once: each takes several 64-bit hashes, so a task's memory follows this.
+GRAMS_AT_ONCE = 1 << 18
 
 
 class LanguageFilter(NamedTuple):
@@ -47,7 +47,8 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """
     n = len(offsets) - 1
     spaced = np.full(len(data) + GRAM * n, 32, dtype=np.uint8)
-    places = np.arange(len(data)) + np.repeat(np.arange(n) * GRAM + GRAM // 2, np.diff(offsets))
+    places = np.repeat(np.arange(n) * GRAM + GRAM // 2, np.diff(offsets))
+    places += np.arange(len(data))
     spaced[places] = lower_table()[data]
     if len(spaced) < GRAM:
         return np.empty(0, np.uint32), np.zeros(n + 1, np.int64)
@@ -66,13 +67,25 @@ def probes(values: np.ndarray) -> list[np.ndarray]:
     return [((hashes >> np.uint64(bits * k)) & np.uint64(SLOTS - 1)).astype(np.int64) for k in range(PROBES)]
 
 
+def holders(masks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The languages of one block that hold each n-gram, as one bit each."""
+    held = np.empty(len(values), np.uint64)
+    for start in range(0, len(values), GRAMS_AT_ONCE):
+        part = held[start: start + GRAMS_AT_ONCE]
+        first, *others = probes(values[start: start + GRAMS_AT_ONCE])
+        part[:] = masks[first]
+        for place in others:
+            part &= masks[place]
+    return held
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """How often each n-gram occurs in the texts of each language: ``lang, gram, n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, dict[str, np.ndarray]] = {}
         for whole in batches:
-            for batch in slices(whole, "text", TEXT_BYTES):
+            for batch in slices(whole, "text"):
                 langs = batch.column("lang")
                 for lang in langs.unique().to_pylist():
                     own = batch.column("text").filter(pa.compute.equal(langs, lang))
@@ -134,17 +147,14 @@ def label(docs: DataFrame, learned: LanguageFilter, column: str, score: str = "l
         languages, slots, chance = learned_filter()
         letter = regex.compile(r"\p{L}")
         for whole in batches:
-            for batch in slices(whole, "text", TEXT_BYTES):
+            for batch in slices(whole, "text"):
                 texts = batch.column("text")
                 values, first = grams(*flat(texts))
-                places = probes(values)
                 hits = np.zeros((len(languages), batch.num_rows))
                 for block, masks in enumerate(slots):
-                    held = masks[places[0]]
-                    for place in places[1:]:
-                        held &= masks[place]
+                    held = holders(masks, values)
                     for i in range(64 * block, min(len(languages), 64 * block + 64)):
-                        bit = ((held >> np.uint64(i % 64)) & np.uint64(1)).astype(np.uint8)
+                        bit = (held & np.uint64(1 << (i % 64)) != 0).view(np.uint8)
                         hits[i] = np.add.reduceat(bit, first[:-1], dtype=np.int64)
                 share = np.maximum(0, (hits / np.maximum(1, np.diff(first)) - chance[:, None]) / (1 - chance[:, None]))
                 total = share.sum(axis=0)
